@@ -11,10 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: an optional sign, then ASCII digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# ``\z`` is the true end of the text; Java's ``$`` would also match before
+# a final carriage return or newline.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # An access-log time: d/M/yyyy:H:m:s with one- or two-digit parts.
-ACCESS_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+ACCESS_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def strict_integer(field: Column, sql_type: str = "bigint") -> Column:
