@@ -5,10 +5,8 @@ A sliding window of ``size`` starting every ``slide`` puts each row in
 every raw row that many times is what ``F.window`` does; at high overlap it
 multiplies the data by hundreds before the shuffle. Instead rows are first
 counted per *pane* (a slice of ``gcd(size, slide)``) with a map-side combined
-aggregate, and only the pane partials are spread over their windows and
-summed (panes, Li et al. 2005). The spread runs on pane partials that are
-co-located per key and block of panes, so the partial aggregate after the
-spread already merges most window rows before the final shuffle.
+aggregate (panes, Li et al. 2005), and window values are swept from the pane
+partials as running sums, so no row is expanded before the last step.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import duration_ms
@@ -61,32 +59,61 @@ def sliding_sum(
     Output columns: ``window_start``, ``window_end`` (timestamps), the keys,
     and one column per measure (default ``cnt``, the number of rows). Only
     windows holding at least one row appear.
+
+    Plan: pane partials (one map-side combined aggregate), then a sweep over
+    window starts. A pane of index ``p`` belongs to the windows starting at
+    panes ``p - k + 1 .. p`` (``k`` panes per window), so it adds its value
+    where it enters that range and removes it after it leaves. The sweep runs
+    per key and block of ``k`` window starts; a block needs only its own
+    panes and those of the next block, so each pane is sent to two blocks and
+    every group holds at most ``2k`` panes however heavy the key. A running
+    sum over the sorted change points gives each window's value, and the
+    window rows are generated last, with no aggregate after them.
     """
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     if size_ms % unit_ms or slide_ms % unit_ms:
         raise ValueError("window size and slide must be whole time units")
+    measures = dict(measures or {"cnt": F.count(F.lit(1))})
+    measures["_rows"] = F.count(F.lit(1))
     parts, width = pane_partials(df, time_col, keys, size_ms, slide_ms, unit_ms, measures)
-    names = list((measures or {"cnt": None}).keys())
+    names = [n for n in measures if n != "_rows"]
+    vals = names + ["_rows"]
     size_u, slide_u = size_ms // unit_ms, slide_ms // unit_ms
-    lo = F.col("pane") * F.lit(width)
-    # window starts s (multiples of slide) with s <= pane start and pane end <= s + size
-    first = F.ceil((lo + F.lit(width) - F.lit(size_u)) / F.lit(slide_u)).cast("bigint") * F.lit(slide_u)
-    last = F.floor(lo / F.lit(slide_u)).cast("bigint") * F.lit(slide_u)
-    per_block = max(1, size_u // width)
-    spread = (
-        parts.repartition(*keys, F.floor(F.col("pane") / F.lit(per_block)))
-        if keys
-        else parts.repartition(F.floor(F.col("pane") / F.lit(per_block)))
-    )
-    spread = spread.select(
-        *keys, *names, F.explode(F.sequence(first, last, F.lit(slide_u))).alias("_start")
+    k, r = size_u // width, slide_u // width  # panes per window, panes per slide
+
+    pane = F.col("pane")
+    own = F.floor(pane / F.lit(k)).cast("bigint")
+    sent = parts.select(*keys, "pane", *vals, F.explode(F.array(own, own - 1)).alias("_blk"))
+    blk = F.col("_blk")
+    lo, hi = blk * F.lit(k), blk * F.lit(k) + F.lit(k)  # window starts [lo, hi) of the block
+
+    def change(at: Column, sign: int) -> Column:
+        return F.struct(at.alias("at"), *[(F.col(v) * F.lit(sign)).alias(v) for v in vals])
+
+    in_own = F.floor(pane / F.lit(k)) == blk
+    changes = F.when(in_own, F.array(change(lo, 1), change(pane + F.lit(1), -1))).otherwise(
+        F.array(change(pane - F.lit(k - 1), 1)))
+    points = sent.select(*keys, "_blk", F.explode(changes).alias("c")).select(
+        *keys, "_blk", "c.*").where(F.col("at") < hi)
+
+    order = Window.partitionBy(*keys, "_blk").orderBy("at")
+    running = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = points.select(
+        *keys, "_blk", "at",
+        *[F.sum(v).over(running).alias(v) for v in vals],
+        F.lead("at").over(order).alias("_next"),
     )
-    out = spread.groupBy("_start", *keys).agg(*[F.sum(n).alias(n) for n in names])
+    stop = F.coalesce(F.col("_next"), hi) - F.lit(1)
+    first = F.ceil(F.col("at") / F.lit(r)).cast("bigint") * F.lit(r)
+    last = F.floor(stop / F.lit(r)).cast("bigint") * F.lit(r)
+    starts = F.when((F.col("_rows") > 0) & (first <= last), F.sequence(first, last, F.lit(r)))
+    out = swept.select(*keys, *names, F.explode(starts).alias("_start"))
     to_ts = (lambda c: F.timestamp_seconds(c)) if unit_ms == 1000 else (
         lambda c: F.timestamp_millis(c * F.lit(unit_ms)))
+    start_u = F.col("_start") * F.lit(width)
     return out.select(
-        to_ts(F.col("_start")).alias("window_start"),
-        to_ts(F.col("_start") + F.lit(size_u)).alias("window_end"),
+        to_ts(start_u).alias("window_start"),
+        to_ts(start_u + F.lit(size_u)).alias("window_end"),
         *keys,
         *[F.col(n).cast("bigint").alias(n) for n in names],
     )
