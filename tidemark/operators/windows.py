@@ -20,31 +20,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import duration_ms
 
 
-def pane_partials(
-    df: DataFrame,
-    time_col: str,
-    keys: Sequence[str],
-    size_ms: int,
-    slide_ms: int,
-    unit_ms: int,
-    measures: dict[str, Column] | None = None,
-) -> tuple[DataFrame, int]:
-    """Count rows (or other additive measures) per pane and key.
-
-    ``time_col`` holds integers in units of ``unit_ms`` milliseconds
-    (1000 for epoch seconds, 1 for epoch ms). Returns the partials with a
-    ``pane`` column (pane index) and the pane width in time units.
-    """
-    g = math.gcd(size_ms, slide_ms)
-    if g % unit_ms:
-        raise ValueError("window size and slide must be whole time units")
-    width = g // unit_ms
-    measures = measures or {"cnt": F.count(F.lit(1))}
-    pane = F.floor(F.col(time_col) / F.lit(width)).cast("bigint").alias("pane")
-    parts = df.groupBy(pane, *keys).agg(*[m.alias(n) for n, m in measures.items()])
-    return parts, width
-
-
 def sliding_sum(
     df: DataFrame,
     time_col: str,
@@ -53,48 +28,72 @@ def sliding_sum(
     slide: str | int,
     unit_ms: int = 1000,
     measures: dict[str, Column] | None = None,
+    min_end: Column | None = None,
 ) -> DataFrame:
     """Per key and epoch-aligned half-open sliding window, additive measures.
 
     Output columns: ``window_start``, ``window_end`` (timestamps), the keys,
     and one column per measure (default ``cnt``, the number of rows). Only
-    windows holding at least one row appear.
-
-    Plan: pane partials (one map-side combined aggregate), then a sweep over
-    window starts. A pane of index ``p`` belongs to the windows starting at
-    panes ``p - k + 1 .. p`` (``k`` panes per window), so it adds its value
-    where it enters that range and removes it after it leaves. The sweep runs
-    per key and block of ``k`` window starts; a block needs only its own
-    panes and those of the next block, so each pane is sent to two blocks and
-    every group holds at most ``2k`` panes however heavy the key. A running
-    sum over the sorted change points gives each window's value, and the
-    window rows are generated last, with no aggregate after them.
+    windows holding at least one counted row appear.
+
+    ``min_end``, in the units of ``time_col``, is the earliest window end a
+    row may still count in (for lateness rules); null means no limit. A row
+    too late for all its windows counts nowhere.
+
+    Plan: rows are combined per key, pane (a slice of ``gcd(size, slide)``)
+    and earliest allowed window start, with one map-side combined aggregate.
+    A pane ``p`` belongs to the windows starting at panes ``p - k + 1 .. p``
+    (``k`` panes per window), so each partial adds its value where its range
+    of window starts begins and removes it after the range ends. The sweep
+    runs per key and block of ``k`` window starts; a range touches at most
+    two blocks, so every group holds at most ``2k`` change points per
+    distinct start, however heavy the key. A running sum over the sorted
+    change points gives each window's value, and window rows are generated
+    last, with no aggregate after them.
     """
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     if size_ms % unit_ms or slide_ms % unit_ms:
         raise ValueError("window size and slide must be whole time units")
-    measures = dict(measures or {"cnt": F.count(F.lit(1))})
-    measures["_rows"] = F.count(F.lit(1))
-    parts, width = pane_partials(df, time_col, keys, size_ms, slide_ms, unit_ms, measures)
-    names = [n for n in measures if n != "_rows"]
-    vals = names + ["_rows"]
+    g = math.gcd(size_ms, slide_ms)
+    if g % unit_ms:
+        raise ValueError("window size and slide must be whole time units")
+    width = g // unit_ms
     size_u, slide_u = size_ms // unit_ms, slide_ms // unit_ms
     k, r = size_u // width, slide_u // width  # panes per window, panes per slide
 
-    pane = F.col("pane")
-    own = F.floor(pane / F.lit(k)).cast("bigint")
-    sent = parts.select(*keys, "pane", *vals, F.explode(F.array(own, own - 1)).alias("_blk"))
-    blk = F.col("_blk")
-    lo, hi = blk * F.lit(k), blk * F.lit(k) + F.lit(k)  # window starts [lo, hi) of the block
+    measures = dict(measures or {"cnt": F.count(F.lit(1))})
+    names = list(measures)
+    measures["_rows"] = F.count(F.lit(1))
+    vals = names + ["_rows"]
 
-    def change(at: Column, sign: int) -> Column:
-        return F.struct(at.alias("at"), *[(F.col(v) * F.lit(sign)).alias(v) for v in vals])
+    pane = F.floor(F.col(time_col) / F.lit(width)).cast("bigint")
+    lo = pane - F.lit(k - 1)
+    if min_end is not None:
+        # window start s (in panes) ends at s * width + size_u >= min_end
+        s_min = F.ceil((min_end - F.lit(size_u)) / F.lit(width)).cast("bigint")
+        lo = F.greatest(lo, F.coalesce(s_min, lo))
+    parts = (
+        df.select(*keys, pane.alias("pane"), lo.alias("lo"), *[F.col(c) for c in _inputs(df, keys, time_col)])
+        .where(F.col("lo") <= F.col("pane"))
+        .groupBy(*keys, "pane", "lo")
+        .agg(*[m.alias(n) for n, m in measures.items()])
+    )
 
-    in_own = F.floor(pane / F.lit(k)) == blk
-    changes = F.when(in_own, F.array(change(lo, 1), change(pane + F.lit(1), -1))).otherwise(
-        F.array(change(pane - F.lit(k - 1), 1)))
-    points = sent.select(*keys, "_blk", F.explode(changes).alias("c")).select(
-        *keys, "_blk", "c.*").where(F.col("at") < hi)
+    def change(blk: Column, at: Column, sign: int) -> Column:
+        return F.struct(blk.alias("_blk"), at.alias("at"), *[(F.col(v) * F.lit(sign)).alias(v) for v in vals])
+
+    lo_blk = F.floor(F.col("lo") / F.lit(k)).cast("bigint")
+    hi_blk = F.floor(F.col("pane") / F.lit(k)).cast("bigint")
+    changes = F.when(
+        lo_blk == hi_blk,
+        F.array(change(lo_blk, F.col("lo"), 1), change(hi_blk, F.col("pane") + F.lit(1), -1)),
+    ).otherwise(F.array(
+        change(lo_blk, F.col("lo"), 1),
+        change(hi_blk, hi_blk * F.lit(k), 1),
+        change(hi_blk, F.col("pane") + F.lit(1), -1),
+    ))
+    points = parts.select(*keys, F.explode(changes).alias("c")).select(*keys, "c.*").where(
+        F.col("at") < (F.col("_blk") + F.lit(1)) * F.lit(k))
 
     order = Window.partitionBy(*keys, "_blk").orderBy("at")
     running = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -103,7 +102,7 @@ def sliding_sum(
         *[F.sum(v).over(running).alias(v) for v in vals],
         F.lead("at").over(order).alias("_next"),
     )
-    stop = F.coalesce(F.col("_next"), hi) - F.lit(1)
+    stop = F.coalesce(F.col("_next"), (F.col("_blk") + F.lit(1)) * F.lit(k)) - F.lit(1)
     first = F.ceil(F.col("at") / F.lit(r)).cast("bigint") * F.lit(r)
     last = F.floor(stop / F.lit(r)).cast("bigint") * F.lit(r)
     starts = F.when((F.col("_rows") > 0) & (first <= last), F.sequence(first, last, F.lit(r)))
@@ -119,6 +118,11 @@ def sliding_sum(
     )
 
 
+def _inputs(df: DataFrame, keys: Sequence[str], time_col: str) -> list[str]:
+    """Columns other than keys and time that measures may read."""
+    return [c for c in df.columns if c not in set(keys) and c != time_col]
+
+
 def tumbling_end(time_col: str, size: str | int, unit_ms: int = 1000) -> Column:
     """Exclusive end timestamp of the epoch-aligned tumbling window of a row."""
     size_ms = duration_ms(size)

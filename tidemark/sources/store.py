@@ -1,0 +1,56 @@
+"""Versioned Parquet tables for upserts that may be retried.
+
+Every commit writes a complete new version under ``root/v=<n>`` and then a
+log row ``(version, increment)`` under ``root/_log``. Readers take the highest
+version that has a log row, so a half-written version is never read. An
+increment id already in the log is skipped, which makes a retried merge of
+the same increment a no-op.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark, self.root, self.schema = spark, root, schema
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("version BIGINT, increment STRING").parquet(os.path.join(self.root, "_log"))
+        except AnalysisException:
+            return None
+
+    def _state(self) -> tuple[int, set[str]]:
+        log = self._log()
+        if log is None:
+            return 0, set()
+        rows = log.agg(F.max("version"), F.collect_set("increment")).first()
+        return int(rows[0] or 0), set(rows[1] or [])
+
+    def version(self) -> int:
+        return self._state()[0]
+
+    def has(self, increment: str) -> bool:
+        return increment in self._state()[1]
+
+    def current(self) -> DataFrame:
+        v = self.version()
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(os.path.join(self.root, f"v={v}"))
+
+    def commit(self, df: DataFrame, increment: str) -> bool:
+        """Write ``df`` as the next version for ``increment``; False if already merged."""
+        v, done = self._state()
+        if increment in done:
+            return False
+        df.write.mode("overwrite").parquet(os.path.join(self.root, f"v={v + 1}"))
+        self.spark.createDataFrame([(v + 1, increment)], "version BIGINT, increment STRING") \
+            .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_log"))
+        return True
