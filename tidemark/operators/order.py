@@ -45,20 +45,34 @@ def prior_max(
     one arrival). Null values are ignored; a row with no earlier value gets
     ``carry`` (a literal, e.g. the maximum of an earlier increment), or null.
     """
+    return prior_extreme(df, order_col, value_col, out_col, "max", width, carry)
+
+
+def prior_extreme(
+    df: DataFrame,
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    how: str = "max",
+    width: int | None = None,
+    carry: Column | None = None,
+) -> DataFrame:
+    """Largest (``how="max"``) or smallest value among rows with a smaller order."""
+    agg, pick = (F.max, F.greatest) if how == "max" else (F.min, F.least)
     w = _bucket_width(df, order_col, width)
     staged = df.withColumn("_bkt", F.floor(F.col(order_col) / F.lit(w)).cast("bigint"))
-    per_bucket = staged.groupBy("_bkt").agg(F.max(value_col).alias("_bmax"))
+    per_bucket = staged.groupBy("_bkt").agg(agg(value_col).alias("_bval"))
     # Prefix over buckets: at most MAX_BUCKETS rows, so one small task.
     prefix = per_bucket.select(
         "_bkt",
-        F.max("_bmax").over(Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        agg("_bval").over(Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
     frame = Window.partitionBy("_bkt").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
-    within = staged.withColumn("_inside", F.max(value_col).over(frame))
+    within = staged.withColumn("_inside", agg(value_col).over(frame))
     joined = within.join(F.broadcast(prefix), "_bkt", "left")
-    best = F.greatest(F.col("_before"), F.col("_inside"))
+    best = pick(F.col("_before"), F.col("_inside"))
     if carry is not None:
-        best = F.greatest(best, carry)
+        best = pick(best, carry)
     return joined.withColumn(out_col, best).drop("_bkt", "_before", "_inside")
 
 
