@@ -20,65 +20,68 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import duration_ms
 
 
-def sliding_sum(
+class PaneSpec:
+    """Window geometry in panes: ``k`` panes per window, ``r`` panes per slide."""
+
+    def __init__(self, size: str | int, slide: str | int, unit_ms: int = 1000):
+        size_ms, slide_ms = duration_ms(size), duration_ms(slide)
+        g = math.gcd(size_ms, slide_ms)
+        if size_ms % unit_ms or slide_ms % unit_ms or g % unit_ms:
+            raise ValueError("window size and slide must be whole time units")
+        self.unit_ms = unit_ms
+        self.width = g // unit_ms
+        self.size_u, self.slide_u = size_ms // unit_ms, slide_ms // unit_ms
+        self.k, self.r = self.size_u // self.width, self.slide_u // self.width
+
+    def to_ts(self, c: Column) -> Column:
+        return F.timestamp_seconds(c) if self.unit_ms == 1000 else F.timestamp_millis(c * F.lit(self.unit_ms))
+
+
+def pane_partials(
     df: DataFrame,
     time_col: str,
     keys: Sequence[str],
-    size: str | int,
-    slide: str | int,
-    unit_ms: int = 1000,
+    spec: PaneSpec,
     measures: dict[str, Column] | None = None,
     min_end: Column | None = None,
 ) -> DataFrame:
-    """Per key and epoch-aligned half-open sliding window, additive measures.
-
-    Output columns: ``window_start``, ``window_end`` (timestamps), the keys,
-    and one column per measure (default ``cnt``, the number of rows). Only
-    windows holding at least one counted row appear.
+    """Additive partials per key, pane and earliest window start a row may count in.
 
-    ``min_end``, in the units of ``time_col``, is the earliest window end a
-    row may still count in (for lateness rules); null means no limit. A row
-    too late for all its windows counts nowhere.
-
-    Plan: rows are combined per key, pane (a slice of ``gcd(size, slide)``)
-    and earliest allowed window start, with one map-side combined aggregate.
-    A pane ``p`` belongs to the windows starting at panes ``p - k + 1 .. p``
-    (``k`` panes per window), so each partial adds its value where its range
-    of window starts begins and removes it after the range ends. The sweep
-    runs per key and block of ``k`` window starts; a range touches at most
-    two blocks, so every group holds at most ``2k`` change points per
-    distinct start, however heavy the key. A running sum over the sorted
-    change points gives each window's value, and window rows are generated
-    last, with no aggregate after them.
+    Columns: the keys, ``pane``, ``lo`` (both in panes), one column per
+    measure (default ``cnt``) and ``_rows``. Partials of the same
+    ``(keys, pane, lo)`` add up, so partials of increments can be merged by
+    summing them.
     """
-    size_ms, slide_ms = duration_ms(size), duration_ms(slide)
-    if size_ms % unit_ms or slide_ms % unit_ms:
-        raise ValueError("window size and slide must be whole time units")
-    g = math.gcd(size_ms, slide_ms)
-    if g % unit_ms:
-        raise ValueError("window size and slide must be whole time units")
-    width = g // unit_ms
-    size_u, slide_u = size_ms // unit_ms, slide_ms // unit_ms
-    k, r = size_u // width, slide_u // width  # panes per window, panes per slide
-
     measures = dict(measures or {"cnt": F.count(F.lit(1))})
-    names = list(measures)
     measures["_rows"] = F.count(F.lit(1))
-    vals = names + ["_rows"]
-
-    pane = F.floor(F.col(time_col) / F.lit(width)).cast("bigint")
-    lo = pane - F.lit(k - 1)
+    pane = F.floor(F.col(time_col) / F.lit(spec.width)).cast("bigint")
+    lo = pane - F.lit(spec.k - 1)
     if min_end is not None:
         # window start s (in panes) ends at s * width + size_u >= min_end
-        s_min = F.ceil((min_end - F.lit(size_u)) / F.lit(width)).cast("bigint")
+        s_min = F.ceil((min_end - F.lit(spec.size_u)) / F.lit(spec.width)).cast("bigint")
         lo = F.greatest(lo, F.coalesce(s_min, lo))
-    parts = (
+    return (
         df.select(*keys, pane.alias("pane"), lo.alias("lo"), *[F.col(c) for c in _inputs(df, keys, time_col)])
         .where(F.col("lo") <= F.col("pane"))
         .groupBy(*keys, "pane", "lo")
         .agg(*[m.alias(n) for n, m in measures.items()])
     )
 
+
+def sweep_partials(parts: DataFrame, keys: Sequence[str], spec: PaneSpec, names: Sequence[str]) -> DataFrame:
+    """Window values from pane partials, one row per key and window with counted rows.
+
+    A pane ``p`` belongs to the windows starting at panes ``p - k + 1 .. p``,
+    so each partial adds its value where its range of window starts begins
+    and removes it after the range ends. The sweep runs per key and block of
+    ``k`` window starts; a range touches at most two blocks, so every group
+    holds at most ``2k`` change points per distinct start, however heavy
+    the key. A running sum over the sorted change points gives each
+    window's value, and window rows are generated last.
+    """
+    k, r = spec.k, spec.r
+    vals = list(names) + ["_rows"]
+
     def change(blk: Column, at: Column, sign: int) -> Column:
         return F.struct(blk.alias("_blk"), at.alias("at"), *[(F.col(v) * F.lit(sign)).alias(v) for v in vals])
 
@@ -107,17 +110,46 @@ def sliding_sum(
     last = F.floor(stop / F.lit(r)).cast("bigint") * F.lit(r)
     starts = F.when((F.col("_rows") > 0) & (first <= last), F.sequence(first, last, F.lit(r)))
     out = swept.select(*keys, *names, F.explode(starts).alias("_start"))
-    to_ts = (lambda c: F.timestamp_seconds(c)) if unit_ms == 1000 else (
-        lambda c: F.timestamp_millis(c * F.lit(unit_ms)))
-    start_u = F.col("_start") * F.lit(width)
+    start_u = F.col("_start") * F.lit(spec.width)
     return out.select(
-        to_ts(start_u).alias("window_start"),
-        to_ts(start_u + F.lit(size_u)).alias("window_end"),
+        spec.to_ts(start_u).alias("window_start"),
+        spec.to_ts(start_u + F.lit(spec.size_u)).alias("window_end"),
         *keys,
         *[F.col(n).cast("bigint").alias(n) for n in names],
     )
 
 
+def sliding_sum(
+    df: DataFrame,
+    time_col: str,
+    keys: Sequence[str],
+    size: str | int,
+    slide: str | int,
+    unit_ms: int = 1000,
+    measures: dict[str, Column] | None = None,
+    min_end: Column | None = None,
+) -> DataFrame:
+    """Per key and epoch-aligned half-open sliding window, additive measures.
+
+    Output columns: ``window_start``, ``window_end`` (timestamps), the keys,
+    and one column per measure (default ``cnt``, the number of rows). Only
+    windows holding at least one counted row appear.
+
+    ``min_end``, in the units of ``time_col``, is the earliest window end a
+    row may still count in (for lateness rules); null means no limit. A row
+    too late for all its windows counts nowhere.
+
+    Plan: rows are combined per key, pane (a slice of ``gcd(size, slide)``)
+    and earliest allowed window start with one map-side combined aggregate
+    (:func:`pane_partials`); window values are swept from the partials
+    (:func:`sweep_partials`), so no row is expanded before the last step.
+    """
+    spec = PaneSpec(size, slide, unit_ms)
+    names = list(measures or {"cnt": None})
+    parts = pane_partials(df, time_col, keys, spec, measures, min_end)
+    return sweep_partials(parts, keys, spec, names)
+
+
 def _inputs(df: DataFrame, keys: Sequence[str], time_col: str) -> list[str]:
     """Columns other than keys and time that measures may read."""
     return [c for c in df.columns if c not in set(keys) and c != time_col]

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import day_of_s, seconds_to_ts
+from tidemark.functions.time import day_of_s, duration_s, floor_to, seconds_to_ts
+from tidemark.operators.order import prior_max
 from tidemark.operators.ranking import top_n
 from tidemark.operators.reports import ITEM_LABEL, leaderboard
 from tidemark.operators.windows import sliding_sum
@@ -96,6 +97,37 @@ def item_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+
+def with_newest_before(events: DataFrame, time_col: str = "ts_s", out_col: str = "newest_before") -> DataFrame:
+    """Add the largest event time among all rows that arrived earlier (smaller ``seq``)."""
+    return prior_max(events, "seq", time_col, out_col)
+
+
+def arrival_item_counts(events: DataFrame, key: str = "item_id", size="1 hour", slide="5 minutes") -> DataFrame:
+    """Item counts per window when time only moves forward in arrival order.
+
+    A page view counts in a window ending at ``e`` only if every earlier
+    arrival has an event time before ``e``: windows already passed by the
+    newest earlier event are closed to it.
+    """
+    pv = page_view_rows(with_newest_before(events)).select(key, "ts_s", "newest_before")
+    return sliding_sum(pv, "ts_s", [key], size, slide, min_end=F.col("newest_before") + F.lit(1))
+
+
+def hot_items_in_arrival_order(spark: SparkSession, folder: str, size="1 hour", slide="5 minutes",
+                               n: int = 5) -> DataFrame:
+    """Final hot-items ranking per window with windows closing in arrival order."""
+    return rank_in_windows(arrival_item_counts(behavior_events(spark, folder), "item_id", size, slide), "item_id", n)
+
+
+def late_behavior_events(spark: SparkSession, folder: str, size="1 hour", slide="5 minutes") -> DataFrame:
+    """Page views that arrive after every window holding them has closed, for audit."""
+    size_s, slide_s = duration_s(size), duration_s(slide)
+    pv = page_view_rows(with_newest_before(behavior_events(spark, folder)))
+    last_end = floor_to("ts_s", slide_s) + F.lit(size_s)
+    return pv.where(F.col("newest_before") >= last_end).select(
+        "seq", "user_id", "item_id", "ts_s", (F.col("newest_before") - F.col("ts_s")).alias("behind_s"))
+
 # The hot-items ranking as one SQL statement over a named view of behaviour
 # events with an event-time column ``ts``.
 HOT_ITEMS_STATEMENT = """
@@ -185,3 +217,27 @@ SELECT CAST(DATE '1970-01-01' + CAST(ts_s // 86400 AS INTEGER) AS DATE) AS day,
        count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS viewers
 FROM user_behavior GROUP BY ALL
 """
+
+# Largest ts_s among rows with a smaller seq, per row.
+_NEWEST_BEFORE = """
+WITH s AS (SELECT seq, max(ts_s) AS m FROM user_behavior GROUP BY seq),
+p AS (SELECT seq, max(m) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before FROM s)
+SELECT b.*, p.newest_before FROM user_behavior b JOIN p USING (seq)
+"""
+
+LATE_BEHAVIOR_EVENTS_SQL = f"""
+SELECT seq, user_id, item_id, ts_s, newest_before - ts_s AS behind_s
+FROM ({_NEWEST_BEFORE}) WHERE behavior = 'pv' AND newest_before >= ts_s // 300 * 300 + 3600
+"""
+
+STREAM_HOT_ITEMS_SQL = f"""
+WITH c AS (
+  SELECT make_timestamp(((ts_s // 300 - i) * 300 + 3600) * 1000000) AS window_end, item_id, count(*) AS cnt
+  FROM ({_NEWEST_BEFORE}), range(0, 12) t(i)
+  WHERE behavior = 'pv' AND (newest_before IS NULL OR newest_before < (ts_s // 300 - i) * 300 + 3600)
+  GROUP BY ALL
+)
+SELECT window_end, item_id, cnt,
+       CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS INTEGER) AS row_num
+FROM c QUALIFY row_num <= 5
+"""

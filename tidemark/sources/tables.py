@@ -30,10 +30,21 @@ def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def stream_source_path(path: str) -> str:
+    """A path a file stream can watch: a folder as it is, one file as a glob matching only it.
+
+    A file stream watches a folder for new files; a single landed file is
+    given as a pattern whose last character is a one-letter class.
+    """
+    if os.path.isfile(path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
+
+
 def stream_log(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """Read one raw log as an unbounded stream of Parquet files as they land."""
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(table_path(folder, name))
+        .parquet(stream_source_path(table_path(folder, name)))
     )

@@ -1,0 +1,272 @@
+"""Streaming jobs in arrival order, run as Structured Streaming micro-batches.
+
+Each job reads an unbounded source (``spark.readStream``), and a
+``foreachBatch`` handler folds every micro-batch into state kept in shared
+storage (:mod:`tidemark.streaming.state`). Time only moves forward: a row's
+``newest_before`` is the largest event time among all rows that arrived
+before it, in earlier batches (the stored ``newest``) or earlier in the same
+batch (an arrival-order scan of the batch), and windows that the newest
+event time has passed are closed to later rows.
+
+A window is emitted once, in the batch after which no later row can change
+it; the rest is emitted when the input ends (:meth:`IncrementalJob.flush`).
+Spark's checkpoint replays an unfinished batch after a stop, and the
+stored state skips a batch already folded in, so no row is lost or counted
+twice.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.operators.order import prior_max
+from tidemark.operators.ranking import top_n
+from tidemark.operators.windows import PaneSpec, pane_partials, sweep_partials
+from tidemark.streaming.state import FLUSH_BATCH, BatchState, read_output, write_output
+
+
+class IncrementalJob:
+    """A micro-batch job with stored state parts and named outputs."""
+
+    parts: dict[str, str] = {}
+    outputs: dict[str, str] = {}
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.state_root = os.path.join(root, "state")
+        self.out_root = os.path.join(root, "out")
+
+    def state(self) -> BatchState:
+        return BatchState(self.spark, self.state_root, self.parts)
+
+    def step(self, batch: DataFrame | None, st: BatchState) -> tuple[dict, int | None, dict]:
+        """Fold ``batch`` (None at end of input) into new parts.
+
+        Returns ``(parts, newest, outputs)``: the next state parts, the newest
+        event time so far, and outputs that come straight from the batch.
+        """
+        raise NotImplementedError
+
+    def emit(self, parts: dict[str, DataFrame], st: BatchState, newest: int | None,
+             final: bool) -> tuple[dict, int | None]:
+        """Outputs that the new state makes final, and the new emitted bound."""
+        return {}, st.emitted_to
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        st = self.state()
+        if st.done(batch_id):
+            return
+        batch.persist()
+        try:
+            self._run(batch, st, batch_id, final=False)
+        finally:
+            batch.unpersist()
+
+    def flush(self) -> None:
+        """End of input: emit everything that is still open."""
+        st = self.state()
+        if st.done(FLUSH_BATCH):
+            return
+        self._run(None, st, FLUSH_BATCH, final=True)
+
+    def _run(self, batch: DataFrame | None, st: BatchState, batch_id: int, final: bool) -> None:
+        parts, newest, outs = self.step(batch, st)
+        staged = st.stage(parts)
+        more, emitted_to = self.emit(staged, st, newest, final)
+        for name, df in {**outs, **more}.items():
+            write_output(df, self.out_root, name, batch_id)
+        st.commit(batch_id, newest, emitted_to)
+
+    def output(self, name: str) -> DataFrame:
+        return read_output(self.spark, self.out_root, name, self.outputs[name]).drop("batch")
+
+    def output_with_batch(self, name: str) -> DataFrame:
+        return read_output(self.spark, self.out_root, name, self.outputs[name])
+
+
+def run(job: IncrementalJob, stream: DataFrame, checkpoint: str, until_end: bool = True,
+        processing_time: str | None = None):
+    """Start ``job`` on ``stream``.
+
+    With ``until_end`` the query handles everything available, stops, and
+    the job flushes its open windows (a bounded run); otherwise the query
+    keeps running on new input every ``processing_time`` and is returned.
+    """
+    writer = stream.writeStream.foreachBatch(job.handle).option("checkpointLocation", checkpoint)
+    if until_end:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        job.flush()
+        return None
+    return writer.trigger(processingTime=processing_time or "10 seconds").start()
+
+
+def with_newest_before(batch: DataFrame, time_col: str, carry: int | None) -> DataFrame:
+    """Add ``newest_before`` from earlier rows of the batch and earlier batches."""
+    return prior_max(batch, "seq", time_col, "newest_before",
+                     carry=None if carry is None else F.lit(carry).cast("bigint"))
+
+
+def newest_of(batch: DataFrame, time_col: str, carry: int | None) -> int | None:
+    top = batch.agg(F.max(time_col)).first()[0]
+    vals = [v for v in (carry, top) if v is not None]
+    return max(vals) if vals else None
+
+
+class WindowCountJob(IncrementalJob):
+    """Counts per key and sliding window with windows closing in arrival order.
+
+    A counted row enters a window ending at ``e`` only if its
+    ``newest_before`` is at most ``e - close_after``: ``close_after = 1``
+    closes a window as soon as an event at or after its end has arrived;
+    a negative value keeps windows open that much longer (allowed
+    lateness). Stored state is the pane partials of windows not yet final.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], time_col: str,
+                 size: str | int, slide: str | int, unit_ms: int = 1000, close_after: int = 1,
+                 select_rows: Callable[[DataFrame], DataFrame] | None = None,
+                 key_schema: str = "", rank: tuple[int, Sequence[str]] | None = None,
+                 late_rows: Sequence[str] | None = None, late_schema: str = "",
+                 revisions_after: int | None = None):
+        super().__init__(spark, root)
+        self.keys, self.time_col = list(keys), time_col
+        self.spec = PaneSpec(size, slide, unit_ms)
+        self.close_after = close_after
+        self.select_rows = select_rows or (lambda df: df)
+        self.rank = rank
+        self.late_rows = late_rows
+        self.revisions_after = revisions_after
+        ks = (key_schema + ", ") if key_schema else ""
+        self.parts = {"panes": f"{ks}pane BIGINT, lo BIGINT, cnt BIGINT, _rows BIGINT"}
+        counts = f"window_start TIMESTAMP, window_end TIMESTAMP, {ks}cnt BIGINT"
+        self.outputs = {"counts": counts}
+        if rank:
+            self.outputs["ranking"] = f"window_end TIMESTAMP, {ks}cnt BIGINT, row_num INT"
+            if revisions_after is not None:
+                self.outputs["revisions"] = self.outputs["ranking"]
+        if late_rows:
+            self.outputs["late"] = late_schema
+
+    def _live(self, panes: DataFrame, emitted_to: int | None) -> DataFrame:
+        if emitted_to is None:
+            return panes
+        last_end = F.col("pane") * F.lit(self.spec.width) + F.lit(self.spec.size_u)
+        return panes.where(last_end > F.lit(emitted_to))
+
+    def step(self, batch, st):
+        old = self._live(st.part("panes"), st.emitted_to)
+        if batch is None:
+            self._touched = None
+            return {"panes": old}, st.newest, {}
+        carry = st.newest
+        rows = with_newest_before(batch, self.time_col, carry)
+        newest = newest_of(batch, self.time_col, carry)
+        counted = self.select_rows(rows)
+        min_end = F.col("newest_before") + F.lit(self.close_after)
+        new = pane_partials(counted.select(*self.keys, self.time_col, "newest_before"), self.time_col,
+                            self.keys, self.spec, min_end=min_end)
+        self._touched = new
+        merged = old.unionByName(new).groupBy(*self.keys, "pane", "lo").agg(
+            F.sum("cnt").alias("cnt"), F.sum("_rows").alias("_rows"))
+        outs = {}
+        if self.late_rows:
+            last_end = (F.floor(F.col(self.time_col) / F.lit(self.spec.slide_u)).cast("bigint")
+                        * F.lit(self.spec.slide_u) + F.lit(self.spec.size_u))
+            outs["late"] = counted.where(F.col("newest_before") + F.lit(self.close_after) > last_end) \
+                .select(*self.late_rows)
+        return {"panes": merged}, newest, outs
+
+    def _end_u(self) -> Column:
+        if self.spec.unit_ms == 1000:
+            return F.unix_seconds("window_end")
+        return F.unix_millis("window_end") / F.lit(self.spec.unit_ms)
+
+    def _ranked(self, counts: DataFrame) -> DataFrame:
+        n, tie = self.rank
+        return top_n(counts, ["window_end"], "cnt", list(tie), n).select(
+            "window_end", *self.keys, "cnt", "row_num")
+
+    def emit(self, parts, st, newest, final):
+        windows = sweep_partials(parts["panes"], self.keys, self.spec, ["cnt"])
+        end = self._end_u()
+        prev = st.emitted_to
+        bound = None if final or newest is None else newest + self.close_after - 1
+        sel = F.lit(True)
+        if prev is not None:
+            sel = sel & (end > F.lit(prev))
+        if bound is not None:
+            sel = sel & (end <= F.lit(bound))
+        done = windows.where(sel)
+        outs = {"counts": done}
+        if self.rank:
+            outs["ranking"] = self._ranked(done)
+            if self.revisions_after is not None:
+                outs["revisions"] = self._revisions(windows, st, newest, prev, final)
+        return outs, bound if bound is not None else prev
+
+    def _revisions(self, windows: DataFrame, st: BatchState, newest, prev, final) -> DataFrame:
+        """Rankings of fired windows that this batch fired first or changed."""
+        end = self._end_u()
+        open_ = F.lit(True) if prev is None else end > F.lit(prev)
+        if final:
+            fired = windows.where(open_)
+        else:
+            fire_to = newest - self.revisions_after
+            touched = sweep_partials(self._touched, self.keys, self.spec, ["cnt"]).select("window_end").distinct()
+            fired_before = None if st.newest is None else st.newest - self.revisions_after
+            newly = F.lit(True) if fired_before is None else end > F.lit(fired_before)
+            cand = windows.where(open_ & (end <= F.lit(fire_to)))
+            changed = cand.join(touched, "window_end", "left_semi")
+            fired = cand.where(newly).unionByName(changed).distinct()
+        return self._ranked(fired)
+
+
+class DistinctPerHourJob(IncrementalJob):
+    """Exact distinct ``user_id`` per tumbling window, windows closing in arrival order.
+
+    Stored state is the distinct ``(window end, user)`` pairs of windows not
+    yet final, so a user seen in several batches counts once; pairs are
+    shuffled by window and user together, so one busy hour spreads over
+    all tasks.
+    """
+
+    parts = {"seen": "end_s BIGINT, user_id BIGINT"}
+    outputs = {"counts": "window_end TIMESTAMP, uv BIGINT"}
+
+    def __init__(self, spark: SparkSession, root: str, time_col: str = "ts_s", size_s: int = 3600,
+                 select_rows: Callable[[DataFrame], DataFrame] | None = None):
+        super().__init__(spark, root)
+        self.time_col, self.size_s = time_col, size_s
+        self.select_rows = select_rows or (lambda df: df)
+
+    def step(self, batch, st):
+        old = st.part("seen")
+        if st.emitted_to is not None:
+            old = old.where(F.col("end_s") > F.lit(st.emitted_to))
+        if batch is None:
+            return {"seen": old}, st.newest, {}
+        carry = st.newest
+        rows = with_newest_before(batch, self.time_col, carry)
+        newest = newest_of(batch, self.time_col, carry)
+        end_s = F.floor(F.col(self.time_col) / F.lit(self.size_s)).cast("bigint") * F.lit(self.size_s) \
+            + F.lit(self.size_s)
+        counted = self.select_rows(rows).withColumn("end_s", end_s).where(
+            F.col("newest_before").isNull() | (F.col("newest_before") < F.col("end_s")))
+        new = counted.select("end_s", "user_id")
+        return {"seen": old.unionByName(new).distinct()}, newest, {}
+
+    def emit(self, parts, st, newest, final):
+        prev = st.emitted_to
+        bound = None if final or newest is None else newest
+        sel = F.lit(True)
+        if prev is not None:
+            sel = sel & (F.col("end_s") > F.lit(prev))
+        if bound is not None:
+            sel = sel & (F.col("end_s") <= F.lit(bound))
+        done = parts["seen"].where(sel).groupBy("end_s").agg(F.count(F.lit(1)).alias("uv")).select(
+            F.timestamp_seconds("end_s").alias("window_end"), "uv")
+        return {"counts": done}, bound if bound is not None else prev

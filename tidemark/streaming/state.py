@@ -1,0 +1,91 @@
+"""State and outputs of an incremental job, kept in shared storage.
+
+A job handles its input in micro-batches. After each batch it writes a new
+version of its state parts under ``root/v=<n>/<part>`` and then one log row
+``(version, batch, newest, emitted_to)`` under ``root/_log``. Readers use the
+highest logged version, so a half-written version is never read, and a
+batch id already logged is skipped, which makes a retried batch a no-op.
+
+Outputs go to ``out/<name>/batch=<id>`` and are overwritten by a retry of
+the same batch, so every row is written exactly once whatever fails.
+Everything lives in shared storage; no state is held by the driver or an
+executor between batches, so a lost executor only costs a retried task.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "version BIGINT, batch BIGINT, newest BIGINT, emitted_to BIGINT"
+FLUSH_BATCH = (1 << 62)
+
+
+class BatchState:
+    def __init__(self, spark: SparkSession, root: str, parts: dict[str, str]):
+        self.spark, self.root, self.parts = spark, root, parts
+        self._last = None
+
+    def _read_log(self) -> tuple | None:
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(os.path.join(self.root, "_log"))
+        except AnalysisException:
+            return None
+        row = log.orderBy(F.col("version").desc()).limit(1).collect()
+        return tuple(row[0]) if row else None
+
+    def last(self) -> tuple | None:
+        """``(version, batch, newest, emitted_to)`` of the latest committed batch."""
+        if self._last is None:
+            self._last = self._read_log() or (0, -1, None, None)
+        return self._last
+
+    def done(self, batch_id: int) -> bool:
+        return batch_id <= self.last()[1]
+
+    @property
+    def newest(self) -> int | None:
+        return self.last()[2]
+
+    @property
+    def emitted_to(self) -> int | None:
+        return self.last()[3]
+
+    def part(self, name: str) -> DataFrame:
+        v = self.last()[0]
+        if v == 0:
+            return self.spark.createDataFrame([], self.parts[name])
+        return self.spark.read.schema(self.parts[name]).parquet(os.path.join(self.root, f"v={v}", name))
+
+    def stage(self, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write the next version's parts (not yet visible) and read them back."""
+        v = self.last()[0] + 1
+        staged = {}
+        for name, df in parts.items():
+            path = os.path.join(self.root, f"v={v}", name)
+            df.write.mode("overwrite").parquet(path)
+            staged[name] = self.spark.read.schema(self.parts[name]).parquet(path)
+        return staged
+
+    def commit(self, batch_id: int, newest: int | None, emitted_to: int | None) -> None:
+        """Make the staged version current for ``batch_id``."""
+        v = self.last()[0] + 1
+        self.spark.createDataFrame([(v, batch_id, newest, emitted_to)], LOG_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_log"))
+        self._last = (v, batch_id, newest, emitted_to)
+
+
+def write_output(df: DataFrame, out_root: str, name: str, batch_id: int) -> None:
+    """Write one batch's rows of output ``name``; a retry replaces them."""
+    df.write.mode("overwrite").parquet(os.path.join(out_root, name, f"batch={batch_id}"))
+
+
+def read_output(spark: SparkSession, out_root: str, name: str, schema: str) -> DataFrame:
+    """Every row written to output ``name`` so far, with the batch that wrote it."""
+    try:
+        return spark.read.schema(schema + ", batch BIGINT").parquet(os.path.join(out_root, name))
+    except AnalysisException:
+        return spark.createDataFrame([], schema + ", batch BIGINT")
