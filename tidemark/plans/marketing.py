@@ -83,3 +83,11 @@ CHANNEL_UNIQUE_USERS_HOURLY_SQL = """
 SELECT make_timestamp((ts_ms // 3600000 * 3600000 + 3600000) * 1000) AS window_end, channel,
        count(*) AS events, count(DISTINCT user_id) AS users
 FROM market_events WHERE behavior IS DISTINCT FROM 'uninstall' GROUP BY ALL"""
+STREAM_MARKETING_BY_CHANNEL_SQL = """
+WITH s AS (SELECT seq, max(ts_ms) AS m FROM market_events GROUP BY seq),
+p AS (SELECT seq, max(m) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before FROM s),
+w AS (SELECT channel, behavior, newest_before, (ts_ms // 5000 - i) * 5000 AS s
+      FROM market_events JOIN p USING (seq), range(0, 720) t(i) WHERE behavior IS DISTINCT FROM 'uninstall')
+SELECT make_timestamp(s * 1000) AS window_start, make_timestamp((s + 3600000) * 1000) AS window_end,
+       channel, behavior, count(*) AS cnt
+FROM w WHERE newest_before IS NULL OR newest_before < s + 3600000 GROUP BY ALL"""

@@ -104,3 +104,17 @@ WITH c AS (SELECT {_HOUR} AS window_end, user_id, count(*) AS cnt FROM user_beha
 SELECT window_end, user_id, cnt,
        CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, user_id) AS INTEGER) AS row_num
 FROM c QUALIFY row_num <= 10"""
+
+# Largest ts_s among rows with a smaller seq, per behaviour row.
+_NEWEST_BEFORE = """
+WITH s AS (SELECT seq, max(ts_s) AS m FROM user_behavior GROUP BY seq),
+p AS (SELECT seq, max(m) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before FROM s)
+SELECT b.*, p.newest_before FROM user_behavior b JOIN p USING (seq)
+"""
+_COUNTED_IN_HOUR = f"""
+SELECT *, ts_s // 3600 * 3600 + 3600 AS end_s FROM ({_NEWEST_BEFORE})
+WHERE behavior = 'pv' AND (newest_before IS NULL OR newest_before < ts_s // 3600 * 3600 + 3600)
+"""
+STREAM_PAGE_VIEWS_SQL = f"SELECT make_timestamp(end_s * 1000000) AS window_end, count(*) AS cnt FROM ({_COUNTED_IN_HOUR}) GROUP BY 1"
+STREAM_UNIQUE_VISITORS_SQL = (
+    f"SELECT make_timestamp(end_s * 1000000) AS window_end, count(DISTINCT user_id) AS uv FROM ({_COUNTED_IN_HOUR}) GROUP BY 1")
