@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import duck, canon, rows_of
-from tidemark.plans import items, live
+from tidemark.plans import items, live, pages
+from tidemark.sources.store import VersionedTable, seq_increments
 from tidemark.sources.tables import read_log, stream_log
 from tidemark.streaming.jobs import run
 
@@ -92,3 +93,36 @@ def test_retried_batch_is_a_no_op(spark, sf0001, work):
     job.flush()
     _same(job.output("ranking"), sf0001, items.STREAM_HOT_ITEMS_SQL)
     assert before <= job.output("ranking").count()
+
+
+def _cuts_of(spark, folder, name, n):
+    qs = read_log(spark, folder, name).approxQuantile("seq", [i / n for i in range(1, n)], 0.0)
+    return [int(q) for q in qs]
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_hot_pages_over_many_batches(spark, data_dir, work, which):
+    src = os.path.join(data_dir, which)
+    landed = _land_in_parts(spark, src, "access_lines", os.path.join(work, "in"),
+                            _cuts_of(spark, src, "access_lines", 4))
+    job = live.run_hot_pages(spark, landed, root=os.path.join(work, "job"))
+    _same(job.output("ranking"), src, pages.STREAM_HOT_PAGES_SQL)
+    _same(job.output("late"), src, pages.LATE_PAGE_EVENTS_SQL)
+    # The last ranking printed for a window is its final ranking.
+    rev = job.output_with_batch("revisions")
+    last = rev.groupBy("window_end").agg(F.max("batch").alias("batch"))
+    final_printed = rev.join(last, ["window_end", "batch"]).drop("batch")
+    assert sorted(map(tuple, final_printed.collect())) == sorted(map(tuple, job.output("ranking").collect()))
+
+
+def test_page_window_counts_retried_increment(spark, sf0001, work):
+    root = os.path.join(work, "table")
+    first = pages.page_window_counts(spark, sf0001, root=root)
+    _same(first, sf0001, pages.PAGE_WINDOW_COUNTS_SQL)
+    table = VersionedTable(spark, root, pages.WINDOW_COUNTS_SCHEMA)
+    version = table.version()
+    events = pages.access_events(spark, sf0001)
+    inc_id, inc = seq_increments(events, 4)[-1]
+    assert not pages.merge_window_counts(table, inc, inc_id, None)
+    assert table.version() == version
+    _same(table.current(), sf0001, pages.PAGE_WINDOW_COUNTS_SQL)

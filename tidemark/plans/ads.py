@@ -17,7 +17,7 @@ from tidemark.operators.order import prior_max
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import sliding_sum, tumbling_end
 from tidemark.session import scratch_dir
-from tidemark.sources.store import VersionedTable
+from tidemark.sources.store import VersionedTable, seq_increments
 from tidemark.sources.tables import read_log
 
 STORED = ["seq", "user_id", "ad_id", "province", "city", "ts_s"]
@@ -86,19 +86,6 @@ def late_ad_clicks(spark: SparkSession, folder: str, size="1 hour", slide="5 sec
         "seq", "user_id", "ad_id", "province", "ts_s", (F.col("_p") - F.col("ts_s")).alias("behind_s"))
 
 
-def blacklist_increments(clicks: DataFrame, parts: int) -> list[tuple[str, DataFrame]]:
-    """Cut clicks into ``parts`` increments of consecutive arrival numbers."""
-    lo, hi = clicks.agg(F.min("seq"), F.max("seq")).first()
-    if lo is None:
-        return []
-    step = -(-(int(hi) - int(lo) + 1) // parts)
-    out = []
-    for i in range(parts):
-        a, b = int(lo) + i * step, int(lo) + (i + 1) * step
-        out.append((f"seq-{a}-{b}", clicks.where((F.col("seq") >= a) & (F.col("seq") < b))))
-    return out
-
-
 def merge_into_blacklist(table: VersionedTable, increment: DataFrame, increment_id: str,
                          cap: int = 100, zone_hours: float = 8) -> bool:
     """Upsert one increment of clicks into the stored blacklist; a retry is a no-op."""
@@ -112,7 +99,7 @@ def ad_blacklist_table(spark: SparkSession, folder: str, cap: int = 100, zone_ho
                        increments: int = 4, root: str | None = None) -> DataFrame:
     """The stored daily blacklist after merging the click log increment by increment."""
     table = VersionedTable(spark, root or scratch_dir(spark, "blacklist"), caps.BLACKLIST_SCHEMA)
-    for inc_id, inc in blacklist_increments(ad_clicks(spark, folder), increments):
+    for inc_id, inc in seq_increments(ad_clicks(spark, folder), increments):
         merge_into_blacklist(table, inc, inc_id, cap, zone_hours)
     return caps.blacklist_view(table.current(), cap)
 

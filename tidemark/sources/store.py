@@ -54,3 +54,21 @@ class VersionedTable:
         self.spark.createDataFrame([(v + 1, increment)], "version BIGINT, increment STRING") \
             .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_log"))
         return True
+
+
+def seq_increments(rows: DataFrame, parts: int) -> list[tuple[str, DataFrame]]:
+    """Cut rows into ``parts`` increments of consecutive arrival numbers (``seq``).
+
+    Each increment is a filter of the same scan on a ``seq`` range, so it
+    reaches the Parquet reader as a pushed filter; the id names the range,
+    so a retried increment is recognised.
+    """
+    lo, hi = rows.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None:
+        return []
+    step = -(-(int(hi) - int(lo) + 1) // parts)
+    out = []
+    for i in range(parts):
+        a, b = int(lo) + i * step, int(lo) + (i + 1) * step
+        out.append((f"seq-{a}-{b}", rows.where((F.col("seq") >= a) & (F.col("seq") < b))))
+    return out
