@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import duck, canon, rows_of
-from tidemark.plans import items, live, pages
+from tidemark.plans import ads, items, live, pages
 from tidemark.sources.store import VersionedTable, seq_increments
 from tidemark.sources.tables import read_log, stream_log
 from tidemark.streaming.jobs import run
@@ -126,3 +126,12 @@ def test_page_window_counts_retried_increment(spark, sf0001, work):
     assert not pages.merge_window_counts(table, inc, inc_id, None)
     assert table.version() == version
     _same(table.current(), sf0001, pages.PAGE_WINDOW_COUNTS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_ad_statistics_over_many_batches(spark, data_dir, work, which):
+    src = os.path.join(data_dir, which)
+    landed = _land_in_parts(spark, src, "ad_clicks", os.path.join(work, "in"), _cuts_of(spark, src, "ad_clicks", 4))
+    job = live.run_ad_statistics(spark, landed, root=os.path.join(work, "job"))
+    _same(job.output("counts"), src, ads.STREAM_AD_CLICKS_BY_PROVINCE_SQL)
+    _same(job.output("warnings"), src, ads.AD_BLACKLIST_WARNINGS_SQL)

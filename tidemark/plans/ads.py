@@ -138,6 +138,17 @@ SELECT seq, user_id, ad_id, province, ts_s, p - ts_s AS behind_s
 FROM (SELECT *, CAST(row_number() OVER (PARTITION BY user_id, ad_id, day ORDER BY seq) AS INTEGER) AS click_no
       FROM (SELECT *, {_DAY8} AS day, {_PRIOR} AS p FROM ad_clicks))
 WHERE click_no <= 100 AND p >= ts_s // 5 * 5 + 3600"""
+_KEPT_WITH_PRIOR = f"""
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id, ad_id, day ORDER BY seq) AS INTEGER) AS click_no
+  FROM (SELECT *, {_DAY8} AS day, {_PRIOR} AS p FROM ad_clicks))
+WHERE click_no <= 100"""
+STREAM_AD_CLICKS_BY_PROVINCE_SQL = f"""
+SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 3600) * 1000000) AS window_end,
+       province, count(*) AS cnt
+FROM (SELECT province, p, (ts_s // 5 - i) * 5 AS s FROM ({_KEPT_WITH_PRIOR}), range(0, 720) t(i))
+WHERE p IS NULL OR p < s + 3600
+GROUP BY ALL"""
 AD_BLACKLIST_TABLE_SQL = f"""
 SELECT user_id, ad_id, day, count(*) AS clicks, count(*) - 100 AS dropped,
        max(CASE WHEN click_no = 101 THEN seq END) AS first_blocked_seq, max(ts_s) AS last_ts_s

@@ -23,6 +23,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import caps
 from tidemark.operators.order import prior_max
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import PaneSpec, pane_partials, sweep_partials
@@ -157,28 +158,36 @@ class WindowCountJob(IncrementalJob):
         last_end = F.col("pane") * F.lit(self.spec.width) + F.lit(self.spec.size_u)
         return panes.where(last_end > F.lit(emitted_to))
 
+    def counted(self, rows: DataFrame, st: BatchState) -> tuple[DataFrame, dict, dict]:
+        """Rows of a batch that count, extra next-state parts, and extra outputs."""
+        return self.select_rows(rows), {}, {}
+
+    def carried(self, st: BatchState) -> dict:
+        """Extra state parts carried unchanged when the input ends."""
+        return {}
+
     def step(self, batch, st):
         old = self._live(st.part("panes"), st.emitted_to)
         if batch is None:
             self._touched = None
-            return {"panes": old}, st.newest, {}
+            return {"panes": old, **self.carried(st)}, st.newest, {}
         carry = st.newest
         rows = with_newest_before(batch, self.time_col, carry)
         newest = newest_of(batch, self.time_col, carry)
-        counted = self.select_rows(rows)
+        counted, more_parts, outs = self.counted(rows, st)
         min_end = F.col("newest_before") + F.lit(self.close_after)
         new = pane_partials(counted.select(*self.keys, self.time_col, "newest_before"), self.time_col,
                             self.keys, self.spec, min_end=min_end)
         self._touched = new
         merged = old.unionByName(new).groupBy(*self.keys, "pane", "lo").agg(
             F.sum("cnt").alias("cnt"), F.sum("_rows").alias("_rows"))
-        outs = {}
+        outs = dict(outs)
         if self.late_rows:
             last_end = (F.floor(F.col(self.time_col) / F.lit(self.spec.slide_u)).cast("bigint")
                         * F.lit(self.spec.slide_u) + F.lit(self.spec.size_u))
             outs["late"] = counted.where(F.col("newest_before") + F.lit(self.close_after) > last_end) \
                 .select(*self.late_rows)
-        return {"panes": merged}, newest, outs
+        return {"panes": merged, **more_parts}, newest, outs
 
     def _end_u(self) -> Column:
         if self.spec.unit_ms == 1000:
@@ -225,6 +234,53 @@ class WindowCountJob(IncrementalJob):
         return self._ranked(fired)
 
 
+class CappedClickJob(WindowCountJob):
+    """Kept ad clicks per province and sliding window, behind the daily click cap.
+
+    The cap numbers each ``(user_id, ad_id, day)`` key's clicks in arrival
+    order across micro-batches: stored state holds every open key's count so
+    far (held at ``cap + 1`` once reached). Within a batch only the first
+    ``cap + 1`` clicks of a key are numbered (``row_number`` with a limit,
+    applied before the shuffle), so a key clicked a million times in one
+    batch moves at most ``cap + 1`` rows per map task. The click numbered
+    ``cap + 1`` raises the key's one warning. A day's counts are freed once
+    the newest event time is ``retention_s`` past the end of that day; by
+    then its clicks are too late for every window, and only a click later
+    still would be numbered against a fresh count.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, size: str | int = "1 hour", slide: str | int = "5 seconds",
+                 cap: int = 100, zone_hours: float = 8, retention_s: int | None = 86400):
+        super().__init__(spark, root, ["province"], "ts_s", size, slide, close_after=1, key_schema="province STRING")
+        self.cap, self.zone_hours, self.retention_s = cap, zone_hours, retention_s
+        self.parts = {**self.parts, "caps": "user_id BIGINT, ad_id BIGINT, day DATE, n BIGINT"}
+        self.outputs = {**self.outputs,
+                        "warnings": "user_id BIGINT, ad_id BIGINT, day DATE, seq BIGINT, warning_msg STRING"}
+
+    def _open_caps(self, st: BatchState) -> DataFrame:
+        counts = st.part("caps")
+        if st.newest is None or self.retention_s is None:
+            return counts
+        day_end_s = (F.unix_date("day").cast("bigint") + F.lit(1)) * F.lit(86400) - F.lit(int(self.zone_hours * 3600))
+        return counts.where(day_end_s + F.lit(self.retention_s) > F.lit(st.newest))
+
+    def carried(self, st):
+        return {"caps": self._open_caps(st)}
+
+    def counted(self, rows, st):
+        prior = self._open_caps(st)
+        firsts = caps.first_clicks(rows, self.cap + 1, self.zone_hours)
+        numbered = firsts.join(prior, caps.KEY, "left").withColumn(
+            "click_no", F.coalesce(F.col("n"), F.lit(0)) + F.col("click_no"))
+        kept = numbered.where(F.col("click_no") <= self.cap)
+        warned = numbered.where(F.col("click_no") == self.cap + 1).select(
+            *caps.KEY, "seq", F.format_string(caps.WARNING_TEMPLATE, F.lit(self.cap)).alias("warning_msg"))
+        in_batch = caps.with_day(rows, self.zone_hours).groupBy(*caps.KEY).agg(F.count(F.lit(1)).alias("n"))
+        counts = prior.unionByName(in_batch).groupBy(*caps.KEY).agg(
+            F.least(F.sum("n"), F.lit(self.cap + 1)).cast("bigint").alias("n"))
+        return kept, {"caps": counts}, {"warnings": warned}
+
+
 class DistinctPerHourJob(IncrementalJob):
     """Exact distinct ``user_id`` per tumbling window, windows closing in arrival order.
 
