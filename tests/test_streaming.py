@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import duck, canon, rows_of
-from tidemark.plans import ads, items, live, pages
+from tidemark.plans import ads, items, live, logins, pages
 from tidemark.sources.store import VersionedTable, seq_increments
 from tidemark.sources.tables import read_log, stream_log
 from tidemark.streaming.jobs import run
@@ -135,3 +135,17 @@ def test_ad_statistics_over_many_batches(spark, data_dir, work, which):
     job = live.run_ad_statistics(spark, landed, root=os.path.join(work, "job"))
     _same(job.output("counts"), src, ads.STREAM_AD_CLICKS_BY_PROVINCE_SQL)
     _same(job.output("warnings"), src, ads.AD_BLACKLIST_WARNINGS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_login_fail_over_many_batches(spark, data_dir, work, which):
+    src = os.path.join(data_dir, which)
+    landed = _land_in_parts(spark, src, "logins", os.path.join(work, "in"), _cuts_of(spark, src, "logins", 4))
+    job = live.run_login_fail(spark, landed, root=os.path.join(work, "job"))
+    got = sorted(map(tuple, job.output_with_batch("warnings").drop("batch").collect()))
+    want = sorted(map(tuple, logins.login_fail_warnings(spark, src).select(*job.columns).collect()))
+    assert got == want
+    assert len(got) > 0
+    # A resumed run over the same input emits nothing twice.
+    job = live.run_login_fail(spark, landed, root=os.path.join(work, "job"))
+    assert sorted(map(tuple, job.output("warnings").collect())) == want

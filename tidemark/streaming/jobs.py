@@ -23,7 +23,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import caps
+from tidemark.operators import bursts, caps
 from tidemark.operators.order import prior_max
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import PaneSpec, pane_partials, sweep_partials
@@ -326,3 +326,38 @@ class DistinctPerHourJob(IncrementalJob):
         done = parts["seen"].where(sel).groupBy("end_s").agg(F.count(F.lit(1)).alias("uv")).select(
             F.timestamp_seconds("end_s").alias("window_end"), "uv")
         return {"counts": done}, bound if bound is not None else prev
+
+
+class LoginBurstJob(IncrementalJob):
+    """Failed-login bursts per user by the arrival-order timer rule, across micro-batches.
+
+    Stored state is each user's open burst (first failure, last failure,
+    count and the event time at which the watermark closes it) and the
+    largest event time so far; a burst is emitted once, in the batch where
+    the watermark passes it, and bursts still open are closed at the end
+    of input.
+    """
+
+    parts = {"open": bursts.OPEN_BURSTS_SCHEMA}
+    outputs = {"warnings": "user_id BIGINT, first_seq BIGINT, first_fail_time BIGINT, last_fail_time BIGINT, "
+                           "fail_count BIGINT, warning_msg STRING"}
+    columns = ["user_id", "first_seq", "first_fail_time", "last_fail_time", "fail_count", "warning_msg"]
+
+    def __init__(self, spark: SparkSession, root: str, within: int = 2, delay: int = 3, min_count: int = 2):
+        super().__init__(spark, root)
+        self.within, self.delay, self.min_count = within, delay, min_count
+
+    def step(self, batch, st):
+        open_ = st.part("open")
+        if batch is None:
+            return {"open": open_}, st.newest, {}
+        closed, still_open = bursts.arrival_bursts_increment(
+            batch, open_, st.newest, self.within, self.delay, self.min_count)
+        newest = newest_of(batch, "ts_s", st.newest)
+        return {"open": still_open}, newest, {"warnings": bursts.with_message(closed).select(*self.columns)}
+
+    def emit(self, parts, st, newest, final):
+        if not final:
+            return {}, st.emitted_to
+        ending = parts["open"].where(F.col("fail_count") >= F.lit(self.min_count))
+        return {"warnings": bursts.with_message(ending).select(*self.columns)}, st.emitted_to
