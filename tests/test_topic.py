@@ -1,0 +1,37 @@
+"""Publishing landed lines to a topic and ingesting the topic as a stream."""
+
+import os
+import shutil
+import tempfile
+
+import pytest
+
+from tests.oracle import assert_same
+from tidemark.plans import landing
+from tidemark.sources.topic import FileTopic
+
+
+@pytest.fixture()
+def work():
+    d = tempfile.mkdtemp(prefix="tidemark-topic-test-")
+    yield d
+    shutil.rmtree(d)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_publish_and_ingest(spark, data_dir, work, which):
+    src = os.path.join(data_dir, which)
+    topic = FileTopic(spark, os.path.join(work, "topics"), landing.BEHAVIOR_TOPIC)
+    assert landing.publish_behavior_lines(spark, src, topic, "run-1")
+    # A retried run with the same id publishes nothing more.
+    assert not landing.publish_behavior_lines(spark, src, topic, "run-1")
+    assert_same(topic.read("run-1").select("value"), src, landing.PUBLISH_BEHAVIOR_LOG_SQL)
+    assert topic.read("run-1").where("key IS NOT NULL").count() == 0
+    out = os.path.join(work, "ingested")
+    events, rejected = landing.ingest_topic(spark, topic, out)
+    assert_same(events, src, landing.BEHAVIOR_TOPIC_INGEST_SQL)
+    parsed_n, rejected_n = events.count(), rejected.count()
+    assert parsed_n + rejected_n == topic.read().count()
+    # Rerunning the ingest handles no record twice.
+    events, rejected = landing.ingest_topic(spark, topic, out)
+    assert (events.count(), rejected.count()) == (parsed_n, rejected_n)

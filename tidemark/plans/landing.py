@@ -6,10 +6,17 @@ projection of one scan; the reject output is the quarantine table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.ingest import ADCLICK, BEHAVIOR, LOGIN, LineFormat, landed_of, parse_lines, rejected_landed_lines
+from tidemark.session import scratch_dir
 from tidemark.sources.tables import read_log
+from tidemark.sources.topic import FileTopic
+
+BEHAVIOR_TOPIC = "user-behavior"
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +47,47 @@ def ingest_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_landed_lines(landed_lines(spark, folder))
 
 
+def publish_behavior_lines(spark: SparkSession, folder: str, topic: FileTopic, publish_id: str) -> bool:
+    """Publish every landed ``behavior/`` line, malformed and empty ones too, as one unkeyed record."""
+    lines = landed_of(landed_lines(spark, folder), BEHAVIOR).select(F.col("line").alias("value"))
+    return topic.publish(lines, publish_id)
+
+
+def publish_behavior_log(spark: SparkSession, folder: str, root: str | None = None,
+                         publish_id: str = "landed") -> DataFrame:
+    """Publish the landed behaviour lines to the behaviour topic; the records written, one row each."""
+    topic = FileTopic(spark, root or scratch_dir(spark, "topics"), BEHAVIOR_TOPIC)
+    publish_behavior_lines(spark, folder, topic, publish_id)
+    return topic.read(publish_id).select("value")
+
+
+def ingest_topic(spark: SparkSession, topic: FileTopic, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the behaviour topic as a stream into typed events, malformed records set aside.
+
+    Runs until the records available now are handled; the file sinks and
+    their checkpoints under ``out`` make a rerun pick up only records not
+    yet handled. Returns ``(events, rejected)`` as written so far.
+    """
+    parsed, rejected = parse_lines(topic.stream().select(F.col("value").alias("line")), BEHAVIOR, keys=())
+    for name, df in (("events", parsed), ("rejected", rejected)):
+        (df.writeStream.format("parquet")
+         .option("path", os.path.join(out, name))
+         .option("checkpointLocation", os.path.join(out, "_checkpoints", name))
+         .trigger(availableNow=True).start().awaitTermination())
+    events = spark.read.schema("user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts_s BIGINT") \
+        .parquet(os.path.join(out, "events"))
+    bad = spark.read.schema("line STRING, reason STRING").parquet(os.path.join(out, "rejected"))
+    return events, bad
+
+
+def behavior_topic_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the landed behaviour lines, then read the topic as a stream into typed events."""
+    root = root or scratch_dir(spark, "topic-ingest")
+    topic = FileTopic(spark, os.path.join(root, "topics"), BEHAVIOR_TOPIC)
+    publish_behavior_lines(spark, folder, topic, "landed")
+    return ingest_topic(spark, topic, os.path.join(root, "ingested"))[0]
+
+
 _INT = "regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS {t}) IS NOT NULL"
 
 
@@ -75,3 +123,5 @@ SELECT file, line_no, line, reason FROM (
       ELSE 'format' END AS reason
   FROM (SELECT *, string_split(line, ',') AS p FROM log_lines)
 ) WHERE reason IS NOT NULL"""
+PUBLISH_BEHAVIOR_LOG_SQL = "SELECT line AS value FROM log_lines WHERE starts_with(file, 'behavior/')"
+BEHAVIOR_TOPIC_INGEST_SQL = f"SELECT user_id, item_id, category_id, behavior, ts_s FROM ({INGEST_BEHAVIOR_SQL})"
