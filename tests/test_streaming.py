@@ -149,3 +149,13 @@ def test_login_fail_over_many_batches(spark, data_dir, work, which):
     # A resumed run over the same input emits nothing twice.
     job = live.run_login_fail(spark, landed, root=os.path.join(work, "job"))
     assert sorted(map(tuple, job.output("warnings").collect())) == want
+
+
+def test_hot_items_changelog_folds_to_ranking(spark, sf0001, work):
+    landed = _land_in_parts(spark, sf0001, "user_behavior", os.path.join(work, "in"), _seq_cuts(spark, sf0001, 4))
+    changes = live.hot_items_changelog(spark, landed, root=os.path.join(work, "job"))
+    assert changes.select("batch").distinct().count() > 1
+    sign = F.when(F.col("op") == "+", 1).otherwise(-1)
+    net = changes.groupBy("window_end", "item_id", "cnt", "row_num").agg(F.sum(sign).alias("net"))
+    assert net.where("net NOT IN (0, 1)").count() == 0
+    _same(net.where("net = 1").drop("net"), sf0001, items.HOT_ITEMS_SQL)

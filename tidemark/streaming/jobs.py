@@ -361,3 +361,55 @@ class LoginBurstJob(IncrementalJob):
             return {}, st.emitted_to
         ending = parts["open"].where(F.col("fail_count") >= F.lit(self.min_count))
         return {"warnings": bursts.with_message(ending).select(*self.columns)}, st.emitted_to
+
+
+class RankingChangelogJob(IncrementalJob):
+    """A top-``n`` ranking per sliding window as a stream of retractions and additions.
+
+    Every row counts however late (no window ever closes), as in the batch
+    SQL ranking. Stored state is the pane partials and the current ranking
+    of every window. Per micro-batch only the windows the batch touched are
+    re-ranked: pane partials are filtered to the panes those windows cover
+    before the sweep, and the new ranking of a touched window is compared
+    with its stored one; rows that left are emitted as ``-``, rows that
+    entered as ``+``. Applying all changes in batch order gives the batch
+    ranking over everything read so far.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, key_type: str, time_col: str,
+                 size: str | int, slide: str | int, n: int,
+                 select_rows: Callable[[DataFrame], DataFrame] | None = None):
+        super().__init__(spark, root)
+        self.key, self.time_col, self.n = key, time_col, n
+        self.spec = PaneSpec(size, slide)
+        self.select_rows = select_rows or (lambda df: df)
+        ranking = f"window_end TIMESTAMP, {key} {key_type}, cnt BIGINT, row_num INT"
+        self.parts = {"panes": f"{key} {key_type}, pane BIGINT, lo BIGINT, cnt BIGINT, _rows BIGINT",
+                      "ranking": ranking}
+        self.outputs = {"changes": "op STRING, " + ranking}
+
+    def step(self, batch, st):
+        panes, ranking = st.part("panes"), st.part("ranking")
+        if batch is None:
+            return {"panes": panes, "ranking": ranking}, st.newest, {}
+        rows = self.select_rows(batch).select(self.key, self.time_col)
+        new = pane_partials(rows, self.time_col, [self.key], self.spec)
+        merged = panes.unionByName(new).groupBy(self.key, "pane", "lo").agg(
+            F.sum("cnt").alias("cnt"), F.sum("_rows").alias("_rows"))
+        touched = sweep_partials(new, [self.key], self.spec, ["cnt"]).select("window_end").distinct()
+        lo_end, hi_end = touched.agg(F.min(F.unix_seconds("window_end")), F.max(F.unix_seconds("window_end"))).first()
+        newest = newest_of(batch, self.time_col, st.newest)
+        if lo_end is None:
+            return {"panes": merged, "ranking": ranking}, newest, {}
+        w, size, k = self.spec.width, self.spec.size_u, self.spec.k
+        covering = merged.where(
+            (F.col("pane") * F.lit(w) + F.lit(size) >= F.lit(lo_end))
+            & ((F.col("pane") - F.lit(k - 1)) * F.lit(w) + F.lit(size) <= F.lit(hi_end)))
+        counts = sweep_partials(covering, [self.key], self.spec, ["cnt"]).join(touched, "window_end", "left_semi")
+        fresh = top_n(counts, ["window_end"], "cnt", [self.key], self.n).select(
+            "window_end", self.key, "cnt", "row_num")
+        before = ranking.join(touched, "window_end", "left_semi")
+        changes = before.exceptAll(fresh).select(F.lit("-").alias("op"), "*").unionByName(
+            fresh.exceptAll(before).select(F.lit("+").alias("op"), "*"))
+        kept = ranking.join(touched, "window_end", "left_anti").unionByName(fresh)
+        return {"panes": merged, "ranking": kept}, newest, {"changes": changes}
