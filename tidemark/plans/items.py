@@ -14,7 +14,7 @@ from tidemark.functions.time import day_of_s, duration_s, floor_to, seconds_to_t
 from tidemark.operators.order import prior_max
 from tidemark.operators.ranking import top_n
 from tidemark.operators.reports import ITEM_LABEL, leaderboard
-from tidemark.operators.windows import sliding_sum
+from tidemark.operators.windows import PaneSpec, sliding_sum
 from tidemark.sources.tables import read_log
 
 
@@ -98,6 +98,40 @@ def item_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def hot_items_approx(spark: SparkSession, folder: str, size="1 hour", slide="5 minutes", n: int = 5,
+                     error: float = 0.001) -> DataFrame:
+    """Approximate top ``n`` items per sliding window, each estimate within ``error`` times the window's views.
+
+    Views are counted per item and pane (``gcd(size, slide)``). In each pane
+    only items with at least ``error`` times the pane's views survive, plus
+    the pane's own top ``n``, so at most ``1 / error + n`` partials per pane
+    reach the window sweep, however many distinct items the log holds. An
+    item loses fewer than ``error * N_pane`` views in each pane where it is
+    dropped, so adding ``floor(error * N)`` (``N`` the window's views) to its
+    surviving count gives ``est_cnt`` with ``c <= est_cnt <= c + error * N``.
+    The pane's top ``n`` keeps every window with at least ``n`` items at
+    ``n`` ranked rows.
+    """
+    spec = PaneSpec(size, slide)
+    pv = page_view_rows(behavior_events(spark, folder)).select(
+        "item_id", F.floor(F.col("ts_s") / F.lit(spec.width)).cast("bigint").alias("pane"))
+    per_item = pv.groupBy("pane", "item_id").agg(F.count(F.lit(1)).alias("c"))
+    per_pane = per_item.groupBy("pane").agg(F.sum("c").alias("n_pane"))
+    heavy = per_item.join(per_pane, "pane").where(F.col("c") >= F.col("n_pane") * F.lit(error)).drop("n_pane")
+    top = top_n(per_item, ["pane"], "c", ["item_id"], n).select("pane", "item_id", "c")
+    kept = heavy.unionByName(top).distinct()
+
+    def at_pane_start(df: DataFrame) -> DataFrame:
+        return df.withColumn("t", F.col("pane") * F.lit(spec.width)).drop("pane")
+
+    counts = sliding_sum(at_pane_start(kept), "t", ["item_id"], size, slide, measures={"f": F.sum("c")})
+    totals = sliding_sum(at_pane_start(per_pane), "t", [], size, slide, measures={"views": F.sum("n_pane")})
+    est = counts.join(totals.select("window_end", "views"), "window_end").select(
+        "window_end", "item_id",
+        (F.col("f") + F.floor(F.col("views") * F.lit(error))).cast("bigint").alias("est_cnt"))
+    return top_n(est, ["window_end"], "est_cnt", ["item_id"], n).select("window_end", "item_id", "est_cnt", "row_num")
+
+
 def with_newest_before(events: DataFrame, time_col: str = "ts_s", out_col: str = "newest_before") -> DataFrame:
     """Add the largest event time among all rows that arrived earlier (smaller ``seq``)."""
     return prior_max(events, "seq", time_col, out_col)
