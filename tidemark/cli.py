@@ -3,8 +3,12 @@
 ``--input`` is a folder of raw logs (files may keep landing there while a
 job runs with ``--follow``); ``--output`` is the job's own folder in shared
 storage, holding its state, its outputs (``out/<name>/batch=<id>``) and the
-stream checkpoint. Rerunning a job with the same ``--output`` resumes after
-the last committed micro-batch: no row is lost or counted twice.
+stream checkpoint. With ``--follow`` the job keeps running on newly landed
+files; stopped and started again with the same ``--output``, it resumes
+after the last committed micro-batch, so no row is lost or counted twice.
+Without ``--follow`` the job handles the files present, then closes every
+open window and burst as the end of its input; rerunning such a finished
+job changes nothing.
 """
 
 from __future__ import annotations
