@@ -13,6 +13,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from tidemark.llm.words import Words, pieces
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, slice int, nth long"
 #: Words whose ids a task remembers at a time.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 
 
 class WordEncoder:
@@ -70,11 +71,17 @@ class WordEncoder:
         return self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], count)], ends[words.first]
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per Python worker: what it learned in one task serves the next."""
+    return WordEncoder(path)
+
+
 def cut_pieces(tokenizer: str, size: int, end_id: int):
     """A task that turns documents into pieces of at most ``size`` ids, numbered per length within the task."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, task = WordEncoder(tokenizer), Counter(), TaskContext.get().partitionId()
+        encoder, seen, task = word_encoder(tokenizer), Counter(), TaskContext.get().partitionId()
         for batch in pieces(batches):
             ids, first = encoder.encode(batch.column("text"))
             rows = []
