@@ -14,6 +14,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,13 +24,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored, table
-from tidemark.llm.words import Words, pieces
+from tidemark.llm.words import pieces
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, slice int, nth long"
 #: Words whose ids a task remembers at a time.
 KNOWN_WORDS = 600_000
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordEncoder:
     """Token ids of texts by a tokenizer that never joins characters across white space, each word encoded once."""
 
@@ -42,7 +51,7 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.number = Numbers()
         self.ids, self.first = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def learn(self, words: list[bytes]) -> None:
@@ -55,20 +64,20 @@ class WordEncoder:
             counts.append(np.diff(np.searchsorted([a for a, _ in found.offsets], begins)))
             ids.append(np.array(found.ids, np.uint32))
         self.ids, self.first = np.concatenate(ids), np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate([self.first[:0], *counts]))])
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column's texts, one after the other, and where each text's begin (one more for the end)."""
-        words = Words(column)
-        data = words.data.tobytes()
-        found = [data[a:b] for a, b in zip(words.start.tolist(), words.end.tolist(), strict=True)]
         if len(self.number) > KNOWN_WORDS:
             self.forget()
-        self.learn([w for w in dict.fromkeys(found) if w not in self.number])
+        found, first, known = [], [0], len(self.number)
+        for text in column.cast(pa.binary()).to_pylist():
+            found += (text or b"").split()
+            first.append(len(found))
         number = np.fromiter(map(self.number.__getitem__, found), np.int64, len(found))
+        self.learn([*islice(self.number, known, None)])
         begin, count = self.first[number], self.first[number + 1] - self.first[number]
         ends = np.concatenate([[0], np.cumsum(count)])
-        return self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], count)], ends[words.first]
+        return self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], count)], ends[first]
 
 
 @cache
