@@ -28,7 +28,7 @@ from tidemark.llm.words import pieces
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, slice int, nth long"
 #: Words whose ids a task remembers at a time.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 500_000
 
 
 class Numbers(dict):

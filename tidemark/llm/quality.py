@@ -20,7 +20,7 @@ from tidemark.llm.words import Words, pieces
 
 PASSAGE_WORDS = 64
 #: Kinds of bytes: lower case, upper case, digit, blank, line end, sentence mark, other ASCII, beyond ASCII.
-KIND = np.full(256, 6)
+KIND = np.full(256, 6, np.uint16)
 for kind, members in enumerate([range(97, 123), range(65, 91), range(48, 58), (9, 32), (10, 11, 12, 13), b".,;:?!'-", (), range(128, 256)]):
     KIND[list(members)] = kind
 FEATURES = 8 * 8 + 4

@@ -65,7 +65,7 @@ def spans(size: int, marked: np.ndarray):
     """The words of all windows of each marked anchor, as 32-bit codes; ``n`` counts alike ones, at the first of them."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=4 << 20):  # large, to meet many copies
             words = Words(batch.column("text"))
             hashes = words.hashes()
             text, anchor, start, count = owned_windows(words, hashes, size)

@@ -101,7 +101,7 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``size`` bytes of text each, to bound memory; a longer text comes alone."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
