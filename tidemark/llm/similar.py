@@ -150,6 +150,12 @@ def can_be_similar(x: str, y: str, percent: int) -> Column:
     return (F.lit(100 + percent) * (1 + F.least(size(x) - pos(x), size(y) - pos(y)) - 1) >= needed) & (100 * F.least(size(x), size(y)) >= percent * F.greatest(size(x), size(y)))
 
 
+def can_overlap(x: str, y: str, percent: int) -> Column:
+    """Suffix filter: whether the overlap is large enough if all parts of two sets overlap as far as their sizes allow."""
+    bound = F.aggregate(F.zip_with(f"{x}.parts", f"{y}.parts", lambda a, b: F.least(a, b).cast("int")), F.lit(0), lambda a, b: a + b)
+    return (100 + percent) * bound >= percent * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+
+
 def near_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """For each row of ``docs`` (doc_id, text) the group of documents that links connect.
 
@@ -175,10 +181,9 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (x, y) that are similar; each pair's sets are compared once."""
-        part = nodes.select("node", "size", "parts")
-        bound = F.aggregate(F.zip_with("parts_x", "parts_y", lambda a, b: F.least(a, b).cast("int")), F.lit(0), lambda a, b: a + b)
-        of = lambda x: part.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("parts").alias(f"parts_{x}"))
-        close = stored(pairs.distinct().join(of("x"), "x").join(of("y"), "y").where((100 + percent) * bound >= percent * (F.col("size_x") + F.col("size_y"))).select("x", "y"), "pairs")
+        part = nodes.select("node", F.struct("size", "parts").alias("set"))
+        of = lambda x: part.select(F.col("node").alias(x), F.col("set").alias(f"of_{x}"))
+        close = stored(pairs.distinct().join(of("x"), "x").join(of("y"), "y").where(can_overlap("of_x", "of_y", percent)).select("x", "y"), "pairs")
         wanted = close.select(F.col("x").alias("node")).unionAll(close.select("y")).distinct().join(nodes.select("node", "text_of.*"), "node")
         texts = rows.join(wanted, ["key_a", "key_b"]).dropDuplicates(["node"]).select("node", "text")
         hashes = stored(texts.mapInArrow(full_sets(n), "node long, hashes binary"), "hashes")
@@ -193,8 +198,8 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     label = F.coalesce("label", "node")
     apart = grams.join(labels, "node", "left").select("gram", "node", "size", "pos", label.alias("label"))
-    apart = stored(apart.withColumn("mixed", F.min("label").over(sharing) != F.max("label").over(sharing)).where("mixed"), "apart")
-    rest = apart.alias("x").join(apart.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (x < y) & (F.col("x.label") != F.col("y.label")) & can_be_similar("x", "y", percent))
+    apart = stored(apart.withColumn("mixed", F.min("label").over(sharing) != F.max("label").over(sharing)).where("mixed").join(nodes.select("node", "parts"), "node"), "apart")
+    rest = apart.alias("x").join(apart.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (x < y) & (F.col("x.label") != F.col("y.label")) & can_be_similar("x", "y", percent) & can_overlap("x", "y", percent))
     more = links(rest.select(x.alias("x"), y.alias("y")).distinct().join(central, ["x", "y"], "left_anti"))
     labels = components(found.unionAll(more))
 
