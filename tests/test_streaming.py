@@ -11,7 +11,7 @@ from tests.oracle import duck, canon, rows_of
 from tidemark.plans import ads, items, live, logins, pages
 from tidemark.sources.store import VersionedTable, seq_increments
 from tidemark.sources.tables import read_log, stream_log
-from tidemark.streaming.jobs import run
+from tidemark.streaming.jobs import CappedClickJob, run
 
 
 def _land_in_parts(spark, src_folder, name, dest_root, cuts):
@@ -151,6 +151,37 @@ def test_login_fail_over_many_batches(spark, data_dir, work, which):
     assert sorted(map(tuple, job.output("warnings").collect())) == want
 
 
+def test_files_in_any_order_and_later_rows(spark, sf0001, work):
+    """A table that Spark wrote as many files, handled in two runs, gives what one run over one file gives."""
+    rows = read_log(spark, sf0001, "user_behavior")
+    half = _seq_cuts(spark, sf0001, 2)[0]
+    folder, root = os.path.join(work, "in"), os.path.join(work, "job")
+    table = os.path.join(folder, "user_behavior.parquet")
+    rows.where(F.col("seq") < half).repartition(5).write.parquet(table)
+    for build in (live.stream_hot_items, live.stream_page_views, live.stream_unique_visitors):
+        build(spark, folder, root=os.path.join(root, build.__name__))
+    rows.where(F.col("seq") >= half).repartition(5).write.mode("append").parquet(table)
+    for build in (live.stream_hot_items, live.stream_page_views, live.stream_unique_visitors):
+        again = build(spark, folder, root=os.path.join(root, build.__name__))
+        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, build(spark, sf0001).collect()))
+
+
+def test_first_batch_without_readable_lines(spark, work):
+    job = live.hot_pages_job(spark, os.path.join(work, "job"))
+    job.handle(live.access_rows(spark.createDataFrame([(1, "cut off")], "seq long, line string")), 0)
+    assert job.output("revisions").count() == 0
+
+
+def test_misdated_click_repeats_no_warning(spark, work):
+    """Made-up clicks: one key over the cap in two batches, a click dated ten days ahead between them."""
+    job = CappedClickJob(spark, os.path.join(work, "job"))
+    schema = "seq long, user_id long, ad_id long, province string, city string, ts_s long"
+    clicks = lambda low, high, at: spark.createDataFrame([(i, 1, None, "x", "y", at + i) for i in range(low, high)], schema)
+    for i, batch in enumerate((clicks(0, 150, 1_750_000_000), clicks(150, 151, 1_750_864_000), clicks(151, 300, 1_750_000_000))):
+        job.handle(batch.unionByName(clicks(0, 0, 0)), i)
+    assert job.output("warnings").where("seq < 300").groupBy("day").count().where("count > 1").isEmpty()
+
+
 def test_hot_items_changelog_folds_to_ranking(spark, sf0001, work):
     landed = _land_in_parts(spark, sf0001, "user_behavior", os.path.join(work, "in"), _seq_cuts(spark, sf0001, 4))
     changes = live.hot_items_changelog(spark, landed, root=os.path.join(work, "job"))

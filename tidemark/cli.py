@@ -6,9 +6,10 @@ storage, holding its state, its outputs (``out/<name>/batch=<id>``) and the
 stream checkpoint. With ``--follow`` the job keeps running on newly landed
 files; stopped and started again with the same ``--output``, it resumes
 after the last committed micro-batch, so no row is lost or counted twice.
-Without ``--follow`` the job handles the files present, then closes every
-open window and burst as the end of its input; rerunning such a finished
-job changes nothing.
+Without ``--follow`` the job handles the rows present in arrival order and
+emits open windows and bursts as they stand; run again after more rows have
+landed, it goes on where it stopped. Jobs named ``...-table`` compute one
+table over the whole log and write it to ``--output``, a new folder.
 """
 
 from __future__ import annotations
@@ -16,25 +17,30 @@ from __future__ import annotations
 import argparse
 import os
 
-from tidemark.plans import landing, live
+from tidemark.plans import items, landing, live, marketing, traffic
 from tidemark.session import build_session
-from tidemark.sources.tables import stream_log
+from tidemark.sources.tables import read_log, stream_log
 from tidemark.sources.topic import FileTopic
 from tidemark.streaming import jobs
 
 
+def given(value, default):
+    """``value`` unless it was left out; zero counts as given."""
+    return default if value is None else value
+
+
 def _window_job(args, spark):
     if args.job == "hot-items":
-        return live.hot_items_job(spark, args.output, args.size or "1 hour", args.slide or "5 minutes", args.top or 5), \
+        return live.hot_items_job(spark, args.output, args.size or "1 hour", args.slide or "5 minutes", given(args.top, 5)), \
             "user_behavior"
     if args.job == "hot-pages":
         return live.hot_pages_job(spark, args.output, args.size or "10 minutes", args.slide or "5 seconds",
-                                  args.top or 3, args.lateness if args.lateness is not None else 60), None
+                                  given(args.top, 3), given(args.lateness, 60)), None
     if args.job == "ad-statistics":
         return jobs.CappedClickJob(spark, args.output, args.size or "1 hour", args.slide or "5 seconds",
-                                   args.cap or 100), "ad_clicks"
+                                   given(args.cap, 100)), "ad_clicks"
     if args.job == "login-fail":
-        return jobs.LoginBurstJob(spark, args.output, args.within or 2, args.delay or 3), "logins"
+        return jobs.LoginBurstJob(spark, args.output, given(args.within, 2), given(args.delay, 3)), "logins"
     if args.job == "page-views":
         return live.page_views_job(spark, args.output), "user_behavior"
     if args.job == "unique-visitors":
@@ -44,7 +50,7 @@ def _window_job(args, spark):
             "market_events"
     if args.job == "hot-items-changelog":
         return live.hot_items_changelog_job(spark, args.output, args.size or "1 hour", args.slide or "5 minutes",
-                                            args.top or 5), "user_behavior"
+                                            given(args.top, 5)), "user_behavior"
     raise ValueError(args.job)
 
 
@@ -52,9 +58,19 @@ STREAM_JOBS = ["hot-items", "hot-pages", "ad-statistics", "login-fail", "page-vi
                "marketing", "hot-items-changelog"]
 
 
+# Jobs over the whole stored log, with the parameters that each takes. Late rows count in full.
+BATCH_JOBS = {
+    "hot-items-table": (items.hot_items, ("size", "slide", "top")),
+    "hot-items-sql-table": (items.hot_items_sql, ()),
+    "page-views-table": (traffic.page_views, ()),
+    "unique-visitors-table": (traffic.unique_visitors, ()),
+    "marketing-table": (marketing.marketing_by_channel, ("size", "slide")),
+}
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
-    p.add_argument("job", choices=STREAM_JOBS + ["publish-behavior", "topic-ingest"])
+    p.add_argument("job", choices=[*STREAM_JOBS, *BATCH_JOBS, "publish-behavior", "topic-ingest"])
     p.add_argument("--input", required=True, help="folder of raw logs (or of landed lines)")
     p.add_argument("--output", required=True, help="the job's folder in shared storage")
     p.add_argument("--master", default=None, help="Spark master; default: as configured by spark-submit")
@@ -66,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--topic-root", help="folder of topics (publish-behavior, topic-ingest)")
     p.add_argument("--publish-id", default="landed", help="id of a publish run; a retried id publishes nothing")
     args = p.parse_args(argv)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
 
     if args.job in ("publish-behavior", "topic-ingest"):
         topic = FileTopic(spark, args.topic_root or os.path.join(args.output, "topics"), landing.BEHAVIOR_TOPIC)
@@ -78,15 +94,21 @@ def main(argv: list[str] | None = None) -> None:
             print("events", events.count(), "rejected", rejected.count())
         return
 
+    if args.job in BATCH_JOBS:
+        build, names = BATCH_JOBS[args.job]
+        chosen = {"n" if name == "top" else name: getattr(args, name) for name in names if getattr(args, name) is not None}
+        build(spark, args.input, **chosen).write.mode("errorifexists").parquet(args.output)
+        return
+
     job, table = _window_job(args, spark)
-    stream = live.access_stream(spark, args.input) if table is None else stream_log(spark, args.input, table)
-    query = jobs.run(job, stream, os.path.join(args.output, "source"),
-                     until_end=not args.follow, processing_time=args.every)
-    if query is not None:
-        query.awaitTermination()
+    if not args.follow:
+        rows = live.access_rows(read_log(spark, args.input, "access_lines")) if table is None else read_log(spark, args.input, table)
+        jobs.run_stored(job, rows)
+        for name in job.outputs:
+            print(name, job.output(name).count(), "rows under", os.path.join(args.output, "out", name))
         return
-    for name in job.outputs:
-        print(name, job.output(name).count(), "rows under", os.path.join(args.output, "out", name))
+    stream = live.access_rows(stream_log(spark, args.input, "access_lines")) if table is None else stream_log(spark, args.input, table)
+    jobs.run(job, stream, os.path.join(args.output, "source"), until_end=False, processing_time=args.every).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import day_of_s
-from tidemark.operators.order import number_within
+from tidemark.operators.order import join_null_safe, number_within
 
 KEY = ["user_id", "ad_id", "day"]
 WARNING_TEMPLATE = "Click ad over %d times today"
@@ -75,8 +75,8 @@ def merge_blacklist(old: DataFrame, increment: DataFrame, cap: int = 100, zone_h
     )
     totals = with_day(increment, zone_hours).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("_n"), F.max("ts_s").alias("_last"))
-    inc = totals.join(firsts, KEY)
-    merged = old.join(inc, KEY, "full")
+    inc = join_null_safe(totals, firsts, KEY)
+    merged = join_null_safe(old, inc, KEY, "full")
     before = F.coalesce(F.col("clicks"), F.lit(0))
     pos = F.lit(cap + 1) - before  # position of click cap+1 within the increment
     blocked_now = F.when((pos >= 1) & (pos <= F.size("_first")), F.element_at("_first", pos.cast("int")))

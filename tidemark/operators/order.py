@@ -12,6 +12,9 @@ are spread, so no task holds more than that.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +24,22 @@ MAX_BUCKETS = 200_000
 DEFAULT_WIDTH = 1 << 16
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null; each key appears once, as with a join on names."""
+    other = right.select(*(F.col(k).alias(f"_right_{k}") for k in keys), *(c for c in right.columns if c not in keys))
+    on = reduce(and_, (left[k].eqNullSafe(other[f"_right_{k}"]) for k in keys))
+    rest = [c for c in (*left.columns, *other.columns) if c not in keys and not c.startswith("_right_")]
+    return left.join(other, on, how).select(*(F.coalesce(k, f"_right_{k}").alias(k) for k in keys), *rest)
+
+
 def _bucket_width(df: DataFrame, order_col: str, width: int | None) -> int:
     if width:
         return width
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
+    # The range that nearly all rows lie in: a few outlying values only add a few buckets.
+    ends = df.approxQuantile(order_col, [0.005, 0.995], 0.001)
+    if not ends:
         return DEFAULT_WIDTH
-    span = int(hi) - int(lo) + 1
+    span = int(ends[1]) - int(ends[0]) + 1
     return max(DEFAULT_WIDTH, -(-span // MAX_BUCKETS))
 
 
@@ -101,7 +113,7 @@ def number_within(
     local = Window.partitionBy(*keys, "_bkt").orderBy(order_col)
     numbered = staged.withColumn("_local", F.row_number().over(local))
     return (
-        numbered.join(offsets, [*keys, "_bkt"])
+        join_null_safe(numbered, offsets, [*keys, "_bkt"])
         .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_bkt", "_local", "_offset")
     )

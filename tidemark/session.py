@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidemark") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "tidemark") -> SparkSession:
     """A session configured the way every job expects it.
 
     Event times are instants; the session zone is pinned to UTC so that
-    rendered window bounds and dates read the same on every machine.
+    rendered window bounds and dates read the same on every machine. Master
+    and partition count stay as ``spark-submit`` set them unless given.
     """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
@@ -35,11 +40,13 @@ def pin_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. When it is unset (a
-    local run or a test) a fresh folder is made for this session and set.
+    On a cluster this must be set to shared storage, or an error says so. When it
+    is unset on a local master a fresh folder is made for this session and set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not current and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="tidemark-ckpt-")
     if sc.getCheckpointDir() is None:

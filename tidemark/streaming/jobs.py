@@ -9,10 +9,11 @@ batch (an arrival-order scan of the batch), and windows that the newest
 event time has passed are closed to later rows.
 
 A window is emitted once, in the batch after which no later row can change
-it; the rest is emitted when the input ends (:meth:`IncrementalJob.flush`).
-Spark's checkpoint replays an unfinished batch after a stop, and the
-stored state skips a batch already folded in, so no row is lost or counted
-twice.
+it; what is open where the input ends is emitted for the time being
+(:meth:`IncrementalJob.flush`) and replaced when more rows have landed.
+Stored tables are fed in ranges of ``seq`` (:func:`run_stored`), streams as their
+files land (:func:`run`); rows that reach back behind those already handled are an
+error. A batch already folded in is skipped, so no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -24,11 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import bursts, caps
-from tidemark.operators.order import prior_max
+from tidemark.operators.order import join_null_safe, prior_max
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import PaneSpec, pane_partials, sweep_partials
 from tidemark.streaming.state import FLUSH_BATCH, BatchState, read_output, write_output
 
+#: Clicks that a micro-batch needs for its median event time to count as the time of day.
+CLOCK_ROWS = 1000
+
 
 class IncrementalJob:
     """A micro-batch job with stored state parts and named outputs."""
@@ -37,7 +41,7 @@ class IncrementalJob:
     outputs: dict[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+        self.spark, self.root, self._resumed = spark, root, False
         self.state_root = os.path.join(root, "state")
         self.out_root = os.path.join(root, "out")
 
@@ -63,16 +67,21 @@ class IncrementalJob:
             return
         batch.persist()
         try:
+            first, last = batch.agg(F.min("seq"), F.max("seq")).first()
+            if None not in (first, st.seq) and first <= st.seq:
+                raise ValueError(f"rows from arrival number {first} on came after {st.seq} was handled; feed rows in arrival order")
+            self._seq = st.seq if last is None else last
+            if st.last()[0] and not self._resumed:
+                for name, schema in self.outputs.items():
+                    write_output(self.spark.createDataFrame([], schema), self.out_root, name, FLUSH_BATCH)
+            self._resumed = True
             self._run(batch, st, batch_id, final=False)
         finally:
             batch.unpersist()
 
     def flush(self) -> None:
-        """End of input: emit everything that is still open."""
-        st = self.state()
-        if st.done(FLUSH_BATCH):
-            return
-        self._run(None, st, FLUSH_BATCH, final=True)
+        """End of the input for now: emit what is still open, leaving the state as it is for rows to come."""
+        self._run(None, self.state(), FLUSH_BATCH, final=True)
 
     def _run(self, batch: DataFrame | None, st: BatchState, batch_id: int, final: bool) -> None:
         parts, newest, outs = self.step(batch, st)
@@ -80,7 +89,8 @@ class IncrementalJob:
         more, emitted_to = self.emit(staged, st, newest, final)
         for name, df in {**outs, **more}.items():
             write_output(df, self.out_root, name, batch_id)
-        st.commit(batch_id, newest, emitted_to)
+        if not final:
+            st.commit(batch_id, newest, emitted_to, self._seq)
 
     def output(self, name: str) -> DataFrame:
         return read_output(self.spark, self.out_root, name, self.outputs[name]).drop("batch")
@@ -89,6 +99,25 @@ class IncrementalJob:
         return read_output(self.spark, self.out_root, name, self.outputs[name])
 
 
+def run_stored(job: IncrementalJob, table: DataFrame, batches: int = 3) -> None:
+    """Feed ``job`` a stored table in arrival order, whatever files it lies in, then flush.
+
+    The rows beyond the highest ``seq`` handled are cut into ``batches`` ranges of about equal size. Run again
+    after a stop or after more rows have landed, the job goes on behind that ``seq``, so one run over
+    everything and several runs over parts end alike. Rows without ``seq`` come first, on the first run.
+    """
+    st = job.state()
+    done, seq = st.seq, F.col("seq")
+    todo = table if done is None else table.where(seq > F.lit(done))
+    cuts = todo.approxQuantile("seq", [i / batches for i in range(1, batches)] + [1.0], 0.01)
+    cuts = sorted({int(c) for c in cuts[:-1]} | {todo.agg(F.max("seq")).first()[0]} - {None}) if cuts else []
+    for i, high in enumerate(cuts):
+        low = cuts[i - 1] if i else done
+        rows = table.where((seq <= F.lit(high)) & (F.lit(True) if low is None else seq > F.lit(low)))
+        job.handle(rows.unionByName(table.where(seq.isNull())) if low is None else rows, st.last()[1] + 1 + i)
+    job.flush()
+
+
 def run(job: IncrementalJob, stream: DataFrame, checkpoint: str, until_end: bool = True,
         processing_time: str | None = None):
     """Start ``job`` on ``stream``.
@@ -221,13 +250,15 @@ class WindowCountJob(IncrementalJob):
         """Rankings of fired windows that this batch fired first or changed."""
         end = self._end_u()
         open_ = F.lit(True) if prev is None else end > F.lit(prev)
+        fired_before = None if st.newest is None else st.newest - self.revisions_after
+        newly = F.lit(True) if fired_before is None else end > F.lit(fired_before)
         if final:
-            fired = windows.where(open_)
+            fired = windows.where(open_ & newly)
+        elif newest is None:
+            fired = windows.where(F.lit(False))
         else:
             fire_to = newest - self.revisions_after
             touched = sweep_partials(self._touched, self.keys, self.spec, ["cnt"]).select("window_end").distinct()
-            fired_before = None if st.newest is None else st.newest - self.revisions_after
-            newly = F.lit(True) if fired_before is None else end > F.lit(fired_before)
             cand = windows.where(open_ & (end <= F.lit(fire_to)))
             changed = cand.join(touched, "window_end", "left_semi")
             fired = cand.where(newly).unionByName(changed).distinct()
@@ -244,33 +275,33 @@ class CappedClickJob(WindowCountJob):
     applied before the shuffle), so a key clicked a million times in one
     batch moves at most ``cap + 1`` rows per map task. The click numbered
     ``cap + 1`` raises the key's one warning. A day's counts are freed once
-    the newest event time is ``retention_s`` past the end of that day; by
-    then its clicks are too late for every window, and only a click later
-    still would be numbered against a fresh count.
+    the median event time of a micro-batch is ``retention_s`` past the end of
+    that day. Micro-batches of fewer than ``CLOCK_ROWS`` clicks free nothing, so a few
+    misdated clicks can't; only a click later still would be numbered afresh.
     """
 
     def __init__(self, spark: SparkSession, root: str, size: str | int = "1 hour", slide: str | int = "5 seconds",
-                 cap: int = 100, zone_hours: float = 8, retention_s: int | None = 86400):
+                 cap: int = 100, zone_hours: float = 8, retention_s: int | None = 7 * 86400):
         super().__init__(spark, root, ["province"], "ts_s", size, slide, close_after=1, key_schema="province STRING")
         self.cap, self.zone_hours, self.retention_s = cap, zone_hours, retention_s
         self.parts = {**self.parts, "caps": "user_id BIGINT, ad_id BIGINT, day DATE, n BIGINT"}
         self.outputs = {**self.outputs,
                         "warnings": "user_id BIGINT, ad_id BIGINT, day DATE, seq BIGINT, warning_msg STRING"}
 
-    def _open_caps(self, st: BatchState) -> DataFrame:
-        counts = st.part("caps")
-        if st.newest is None or self.retention_s is None:
+    def _open_caps(self, counts: DataFrame, rows: DataFrame) -> DataFrame:
+        size, now = rows.agg(F.count("ts_s"), F.percentile_approx("ts_s", 0.5)).first()
+        if size < CLOCK_ROWS or self.retention_s is None:
             return counts
         day_end_s = (F.unix_date("day").cast("bigint") + F.lit(1)) * F.lit(86400) - F.lit(int(self.zone_hours * 3600))
-        return counts.where(day_end_s + F.lit(self.retention_s) > F.lit(st.newest))
+        return counts.where(day_end_s + F.lit(self.retention_s) > F.lit(now))
 
     def carried(self, st):
-        return {"caps": self._open_caps(st)}
+        return {"caps": st.part("caps")}
 
     def counted(self, rows, st):
-        prior = self._open_caps(st)
+        prior = st.part("caps")
         firsts = caps.first_clicks(rows, self.cap + 1, self.zone_hours)
-        numbered = firsts.join(prior, caps.KEY, "left").withColumn(
+        numbered = join_null_safe(firsts, prior, caps.KEY, "left").withColumn(
             "click_no", F.coalesce(F.col("n"), F.lit(0)) + F.col("click_no"))
         kept = numbered.where(F.col("click_no") <= self.cap)
         warned = numbered.where(F.col("click_no") == self.cap + 1).select(
@@ -278,7 +309,7 @@ class CappedClickJob(WindowCountJob):
         in_batch = caps.with_day(rows, self.zone_hours).groupBy(*caps.KEY).agg(F.count(F.lit(1)).alias("n"))
         counts = prior.unionByName(in_batch).groupBy(*caps.KEY).agg(
             F.least(F.sum("n"), F.lit(self.cap + 1)).cast("bigint").alias("n"))
-        return kept, {"caps": counts}, {"warnings": warned}
+        return kept, {"caps": self._open_caps(counts, rows)}, {"warnings": warned}
 
 
 class DistinctPerHourJob(IncrementalJob):

@@ -2,7 +2,7 @@
 
 A job handles its input in micro-batches. After each batch it writes a new
 version of its state parts under ``root/v=<n>/<part>`` and then one log row
-``(version, batch, newest, emitted_to)`` under ``root/_log``. Readers use the
+``(version, batch, newest, emitted_to, seq)`` under ``root/_log``. Readers use the
 highest logged version, so a half-written version is never read, and a
 batch id already logged is skipped, which makes a retried batch a no-op.
 
@@ -20,7 +20,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version BIGINT, batch BIGINT, newest BIGINT, emitted_to BIGINT"
+LOG_SCHEMA = "version BIGINT, batch BIGINT, newest BIGINT, emitted_to BIGINT, seq BIGINT"
+# Outputs of windows that are still open where the input ends for now. They are
+# written anew by each run and are no part of the state, so the input can go on.
 FLUSH_BATCH = (1 << 62)
 
 
@@ -38,9 +40,9 @@ class BatchState:
         return tuple(row[0]) if row else None
 
     def last(self) -> tuple | None:
-        """``(version, batch, newest, emitted_to)`` of the latest committed batch."""
+        """``(version, batch, newest, emitted_to, seq)`` of the latest committed batch."""
         if self._last is None:
-            self._last = self._read_log() or (0, -1, None, None)
+            self._last = self._read_log() or (0, -1, None, None, None)
         return self._last
 
     def done(self, batch_id: int) -> bool:
@@ -54,6 +56,11 @@ class BatchState:
     def emitted_to(self) -> int | None:
         return self.last()[3]
 
+    @property
+    def seq(self) -> int | None:
+        """The highest arrival number handled."""
+        return self.last()[4]
+
     def part(self, name: str) -> DataFrame:
         v = self.last()[0]
         if v == 0:
@@ -70,12 +77,12 @@ class BatchState:
             staged[name] = self.spark.read.schema(self.parts[name]).parquet(path)
         return staged
 
-    def commit(self, batch_id: int, newest: int | None, emitted_to: int | None) -> None:
+    def commit(self, batch_id: int, newest: int | None, emitted_to: int | None, seq: int | None) -> None:
         """Make the staged version current for ``batch_id``."""
         v = self.last()[0] + 1
-        self.spark.createDataFrame([(v, batch_id, newest, emitted_to)], LOG_SCHEMA) \
+        self.spark.createDataFrame([(v, batch_id, newest, emitted_to, seq)], LOG_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_log"))
-        self._last = (v, batch_id, newest, emitted_to)
+        self._last = (v, batch_id, newest, emitted_to, seq)
 
 
 def write_output(df: DataFrame, out_root: str, name: str, batch_id: int) -> None:
