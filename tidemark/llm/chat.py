@@ -65,8 +65,9 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     while reach <= 2 * most and not (hop := best.where("up IS NOT NULL").select("tree", "id", "up")).isEmpty():
         hops.append(hop)
         above = best.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("length").alias("further"))
-        total = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-        best, reach = stored(best.join(above, ["tree", "up"], "left").select("tree", "id", F.col("next").alias("up"), total("score", "more"), total("length", "further")), "paths"), 2 * reach
+        total = lambda a, b: (F.col(a) + F.col(b)).alias(a)
+        going = best.where("up IS NOT NULL").join(above, ["tree", "up"]).select("tree", "id", F.col("next").alias("up"), total("score", "more"), total("length", "further"))
+        best, reach = stored(best.where("up IS NULL").unionByName(going), "paths"), 2 * reach
 
     leaves = best.where("up IS NULL").join(messages.select("tree", F.col("parent").alias("id")), ["tree", "id"], "left_anti")
     order = Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.col("length")), F.desc("length"), "id")
