@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import day_of_s
+from tidemark.functions.time import day_of_s, duration_s, floor_to
 from tidemark.operators import caps
 from tidemark.operators.order import prior_max
 from tidemark.operators.ranking import top_n
@@ -76,8 +76,6 @@ def late_ad_clicks(spark: SparkSession, folder: str, size="1 hour", slide="5 sec
     ``P`` is the latest event time among all earlier arrivals (kept or not);
     a click is late when ``P`` reaches the end of its last window.
     """
-    from tidemark.functions.time import duration_s
-
     size_s, slide_s = duration_s(size), duration_s(slide)
     clicks = prior_max(ad_clicks(spark, folder), "seq", "ts_s", "_p")
     kept = caps.kept_clicks(clicks, cap)
@@ -86,6 +84,15 @@ def late_ad_clicks(spark: SparkSession, folder: str, size="1 hour", slide="5 sec
         "seq", "user_id", "ad_id", "province", "ts_s", (F.col("_p") - F.col("ts_s")).alias("behind_s"))
 
 
+def ad_clicks_by_province_late_audit(spark: SparkSession, folder: str, size="1 hour", slide="5 seconds", cap: int = 100) -> DataFrame:
+    """Kept clicks that arrive after some, but not all, of their windows have closed, and how many they miss."""
+    size_s, slide_s = duration_s(size), duration_s(slide)
+    kept = caps.kept_clicks(prior_max(ad_clicks(spark, folder), "seq", "ts_s", "_p"), cap)
+    missed = F.floor((F.col("_p") - floor_to("ts_s", slide_s)) / slide_s).cast("int")
+    return kept.select(*STORED, (F.col("_p") - F.col("ts_s")).alias("behind_s"), missed.alias("missed_windows")) \
+        .where(F.col("missed_windows").between(1, size_s // slide_s - 1))
+
+
 def merge_into_blacklist(table: VersionedTable, increment: DataFrame, increment_id: str,
                          cap: int = 100, zone_hours: float = 8) -> bool:
     """Upsert one increment of clicks into the stored blacklist; a retry is a no-op."""
@@ -153,3 +160,10 @@ AD_BLACKLIST_TABLE_SQL = f"""
 SELECT user_id, ad_id, day, count(*) AS clicks, count(*) - 100 AS dropped,
        max(CASE WHEN click_no = 101 THEN seq END) AS first_blocked_seq, max(ts_s) AS last_ts_s
 FROM ({_NUMBERED}) GROUP BY user_id, ad_id, day HAVING count(*) > 100"""
+
+AD_CLICKS_BY_PROVINCE_LATE_AUDIT_SQL = f"""
+SELECT seq, user_id, ad_id, province, city, ts_s, p - ts_s AS behind_s, CAST((p - ts_s // 5 * 5) // 5 AS INTEGER) AS missed_windows
+FROM ({_NUMBERED}) JOIN (
+  SELECT seq AS arrival, max(max(ts_s)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p FROM ad_clicks GROUP BY seq
+) ON seq = arrival
+WHERE click_no <= 100 AND (p - ts_s // 5 * 5) // 5 BETWEEN 1 AND 719"""

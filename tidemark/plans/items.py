@@ -163,17 +163,22 @@ def late_behavior_events(spark: SparkSession, folder: str, size="1 hour", slide=
         "seq", "user_id", "item_id", "ts_s", (F.col("newest_before") - F.col("ts_s")).alias("behind_s"))
 
 # The hot-items ranking as one SQL statement over a named view of behaviour
-# events with an event-time column ``ts``.
+# events with an event-time column ``ts``. Views are counted per pane first, so that
+# only these counts, not the events, are spread over the windows.
 HOT_ITEMS_STATEMENT = """
 SELECT item_id, window_end, cnt, row_num
 FROM (
   SELECT item_id, window_end, cnt,
          row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
   FROM (
-    SELECT item_id, window(ts, '{size}', '{slide}').end AS window_end, count(item_id) AS cnt
-    FROM {view}
-    WHERE behavior = 'pv'
-    GROUP BY item_id, window(ts, '{size}', '{slide}')
+    SELECT item_id, window(pane, '{size}', '{slide}').end AS window_end, sum(views) AS cnt
+    FROM (
+      SELECT item_id, window(ts, '{pane_s} seconds').start AS pane, count(*) AS views
+      FROM {view}
+      WHERE behavior = 'pv'
+      GROUP BY item_id, window(ts, '{pane_s} seconds')
+    )
+    GROUP BY item_id, window(pane, '{size}', '{slide}')
   )
 )
 WHERE row_num <= {n}
@@ -191,7 +196,7 @@ def hot_items_sql(spark: SparkSession, folder: str, size="1 hour", slide="5 minu
                   view: str = "behavior_events") -> DataFrame:
     """The hot-items ranking stated as SQL over a registered view."""
     register_behavior_view(behavior_events(spark, folder), view)
-    return spark.sql(HOT_ITEMS_STATEMENT.format(size=size, slide=slide, n=n, view=view))
+    return spark.sql(HOT_ITEMS_STATEMENT.format(pane_s=PaneSpec(size, slide).width, size=size, slide=slide, n=n, view=view))
 
 
 # DuckDB statements over the raw tables (registered as views under their

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.histories import latest_value
 from tidemark.operators.windows import sliding_sum, tumbling_end
 from tidemark.sources.tables import read_log
 
@@ -61,6 +62,16 @@ def channel_unique_users_hourly(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users"))
 
 
+def installs_by_last_touch(spark: SparkSession, folder: str) -> DataFrame:
+    """Installs per day, credited to the channel where the user last viewed or downloaded the app before."""
+    touch = F.when(F.col("behavior").isin("view", "download"), F.struct("channel"))
+    events = latest_value(market_events(spark, folder), ["user_id"], "ts_ms", touch, "touch", ties=("seq",), span=3_600_000)
+    return events.where("behavior = 'install'").groupBy(
+        F.date_from_unix_date(F.floor(F.col("ts_ms") / 86_400_000).cast("int")).alias("day"),
+        F.col("touch").isNotNull().alias("touched"), F.col("touch.channel").alias("channel"),
+    ).agg(F.count("*").alias("installs"))
+
+
 def _slide_sql(keys: str) -> str:
     k = f"{keys}, " if keys else ""
     return f"""
@@ -91,3 +102,11 @@ w AS (SELECT channel, behavior, newest_before, (ts_ms // 5000 - i) * 5000 AS s
 SELECT make_timestamp(s * 1000) AS window_start, make_timestamp((s + 3600000) * 1000) AS window_end,
        channel, behavior, count(*) AS cnt
 FROM w WHERE newest_before IS NULL OR newest_before < s + 3600000 GROUP BY ALL"""
+
+INSTALLS_BY_LAST_TOUCH_SQL = """
+SELECT CAST(DATE '1970-01-01' + CAST(ts_ms // 86400000 AS INTEGER) AS DATE) AS day, touch IS NOT NULL AS touched, touch.channel AS channel, count(*) AS installs
+FROM (
+  SELECT *, last_value(CASE WHEN behavior IN ('view', 'download') THEN {'channel': channel} END IGNORE NULLS)
+              OVER (PARTITION BY user_id ORDER BY ts_ms, seq ROWS UNBOUNDED PRECEDING) AS touch
+  FROM market_events
+) WHERE behavior = 'install' GROUP BY ALL"""
