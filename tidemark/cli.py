@@ -9,7 +9,10 @@ after the last committed micro-batch, so no row is lost or counted twice.
 Without ``--follow`` the job handles the rows present in arrival order and
 emits open windows and bursts as they stand; run again after more rows have
 landed, it goes on where it stopped. Jobs named ``...-table`` compute one
-table over the whole log and write it to ``--output``, a new folder.
+table over the whole log and write it to ``--output``, a new folder. Jobs named ``ingest-...``
+append newly landed lines to the table below ``--output``, its rejected lines included.
+``publish-behavior`` and ``topic-ingest`` take the topic's Spark format and options, for
+example ``--topic-format kafka --topic-option kafka.bootstrap.servers=HOST:PORT``.
 """
 
 from __future__ import annotations
@@ -17,10 +20,11 @@ from __future__ import annotations
 import argparse
 import os
 
-from tidemark.plans import items, landing, live, marketing, traffic
+from tidemark.operators.ingest import ADCLICK, BEHAVIOR, LOGIN
+from tidemark.plans import items, landing, live, marketing, pages, traffic
 from tidemark.session import build_session
 from tidemark.sources.tables import read_log, stream_log
-from tidemark.sources.topic import FileTopic
+from tidemark.sources.topic import Topic
 from tidemark.streaming import jobs
 
 
@@ -68,9 +72,12 @@ BATCH_JOBS = {
 }
 
 
+INGEST_JOBS = {"ingest-behavior": BEHAVIOR, "ingest-ad-clicks": ADCLICK, "ingest-logins": LOGIN}
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
-    p.add_argument("job", choices=[*STREAM_JOBS, *BATCH_JOBS, "publish-behavior", "topic-ingest"])
+    p.add_argument("job", choices=[*STREAM_JOBS, *BATCH_JOBS, *INGEST_JOBS, "ingest-access-log", "publish-behavior", "topic-ingest"])
     p.add_argument("--input", required=True, help="folder of raw logs (or of landed lines)")
     p.add_argument("--output", required=True, help="the job's folder in shared storage")
     p.add_argument("--master", default=None, help="Spark master; default: as configured by spark-submit")
@@ -79,19 +86,24 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--size"), p.add_argument("--slide")
     p.add_argument("--top", type=int), p.add_argument("--cap", type=int), p.add_argument("--lateness", type=int)
     p.add_argument("--within", type=int), p.add_argument("--delay", type=int)
-    p.add_argument("--topic-root", help="folder of topics (publish-behavior, topic-ingest)")
-    p.add_argument("--publish-id", default="landed", help="id of a publish run; a retried id publishes nothing")
+    p.add_argument("--topic-format", default="parquet", help="Spark format of the topic (publish-behavior, topic-ingest)")
+    p.add_argument("--topic-option", action="append", default=[], metavar="KEY=VALUE", help="option of that format, such as path; may be repeated")
     args = p.parse_args(argv)
     spark = build_session(args.master)
 
     if args.job in ("publish-behavior", "topic-ingest"):
-        topic = FileTopic(spark, args.topic_root or os.path.join(args.output, "topics"), landing.BEHAVIOR_TOPIC)
+        topic = Topic(args.topic_format, dict(option.split("=", 1) for option in args.topic_option))
         if args.job == "publish-behavior":
-            done = landing.publish_behavior_lines(spark, args.input, topic, args.publish_id)
-            print("published" if done else "already published", args.publish_id)
+            landing.publish_behavior_lines(spark, args.input, topic, f"{args.output}/published")
         else:
-            events, rejected = landing.ingest_topic(spark, topic, args.output)
-            print("events", events.count(), "rejected", rejected.count())
+            landing.ingest_topic(spark, topic, args.output)
+        return
+
+    if args.job in INGEST_JOBS:
+        landing.ingest_format(spark, args.input, INGEST_JOBS[args.job], args.output)
+        return
+    if args.job == "ingest-access-log":
+        pages.ingest_access_lines(spark, args.input, args.output)
         return
 
     if args.job in BATCH_JOBS:

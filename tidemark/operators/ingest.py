@@ -1,9 +1,9 @@
 """Typed events from raw log lines, with malformed lines set aside.
 
-Every parser returns two DataFrames over the same input: the parsed rows
-and the rejected lines. Both are plain projections and filters of one
-scan, so the parse runs in generated code with no shuffle, and parsed plus
-rejected rows always add up to the input.
+``typed_lines`` and ``typed_access_lines`` turn each line into one row that says whether the
+line was ``rejected``. They are projections of one scan, in generated code and without
+a shuffle, so they work on streams too. :func:`append_new` writes such rows to a
+table as lines land; its rejected rows are the quarantine.
 """
 
 from __future__ import annotations
@@ -64,13 +64,34 @@ def _reason(parts: Column, fmt: LineFormat) -> Column:
     )
 
 
-def parse_lines(lines: DataFrame, fmt: LineFormat, keys: tuple[str, ...] = ("file", "line_no")) -> tuple[DataFrame, DataFrame]:
-    """Split lines of one format into (parsed rows, rejected lines with a reason)."""
+def typed_lines(lines: DataFrame, fmt: LineFormat, keys: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
+    """The fields of each line of one format; a rejected line keeps its text and has a reason instead."""
     parts = F.split(F.col("line"), ",", -1)
-    staged = lines.select(*keys, "line", _reason(parts, fmt).alias("reason"), *_typed(parts, fmt))
-    parsed = staged.where(F.col("reason").isNull()).select(*keys, *[c[0] for c in fmt.columns])
-    rejected = staged.where(F.col("reason").isNotNull()).select(*keys, "line", "reason")
-    return parsed, rejected
+    reason = _reason(parts, fmt)
+    return lines.select(*keys, *_typed(parts, fmt), F.when(reason.isNotNull(), F.col("line")).alias("line"), reason.alias("reason"),
+                        reason.isNotNull().alias("rejected"))
+
+
+def append_new(rows: DataFrame, root: str) -> DataFrame:
+    """Append the rows of a stream that arrived since the last run to the table below ``root``; returns that table.
+
+    The checkpoint beside the table remembers the files that were read and written, so a run
+    that was stopped goes on without skipping or repeating a file.
+    """
+    path = f"{root}/lines"
+    (rows.writeStream.format("parquet").partitionBy("rejected").option("path", path).option("checkpointLocation", f"{root}/progress")
+     .trigger(availableNow=True).start().awaitTermination())
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def accepted(table: DataFrame) -> DataFrame:
+    """The parsed rows of a table of typed lines."""
+    return table.where("NOT rejected").drop("line", "reason", "rejected")
+
+
+def quarantined(table: DataFrame) -> DataFrame:
+    """The rejected lines of such a table, with what names them."""
+    return table.where("rejected").select(*(c for c in ("seq", "file", "line_no", "line", "reason") if c in table.columns))
 
 
 def landed_of(lines: DataFrame, fmt: LineFormat) -> DataFrame:
@@ -90,8 +111,8 @@ def rejected_landed_lines(lines: DataFrame) -> DataFrame:
     return staged.where(F.col("reason").isNotNull())
 
 
-def parse_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw access-log lines into request events and rejected lines.
+def typed_access_lines(lines: DataFrame) -> DataFrame:
+    """The request that each raw access-log line describes; a rejected line keeps its text instead.
 
     Fields are separated by single spaces (two spaces make an empty field).
     A line parses with at least 7 fields and a real ``d/M/yyyy:H:m:s`` time
@@ -106,7 +127,5 @@ def parse_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         field(parts, 0).alias("ip"), field(parts, 1).alias("user_id"), ts.alias("ts"),
         field(parts, 5).alias("method"), field(parts, 6).alias("url"),
     )
-    ok = F.col("_enough") & F.col("ts").isNotNull()
-    parsed = staged.where(ok).select("seq", "ip", "user_id", "ts", "method", "url")
-    rejected = staged.where(~ok).select("seq", "line")
-    return parsed, rejected
+    rejected = ~F.col("_enough") | F.col("ts").isNull()
+    return staged.select("seq", "ip", "user_id", "ts", "method", "url", F.when(rejected, F.col("line")).alias("line"), rejected.alias("rejected"))

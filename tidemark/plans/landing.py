@@ -1,45 +1,49 @@
 """Ingestion of landed comma-separated log files into typed tables.
 
-The raw lines carry ``(file, line_no)``, the key of a line. Parsing is a
-projection of one scan; the reject output is the quarantine table.
+The raw lines carry ``(file, line_no)``, the key of a line. Each run picks up the files that
+landed since the last one with the same ``root`` and appends their lines to a table.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.ingest import ADCLICK, BEHAVIOR, LOGIN, LineFormat, landed_of, parse_lines, rejected_landed_lines
+from tidemark.operators.ingest import ADCLICK, BEHAVIOR, LOGIN, LineFormat, accepted, append_new, landed_of, rejected_landed_lines, typed_lines
 from tidemark.session import scratch_dir
-from tidemark.sources.tables import read_log
-from tidemark.sources.topic import FileTopic
+from tidemark.sources.tables import read_log, stream_log
+from tidemark.sources.topic import Topic
 
-BEHAVIOR_TOPIC = "user-behavior"
+#: Landed files that one micro-batch takes at most, which bounds its planning, not its results.
+FILES_PER_BATCH = 10_000
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, folder, "log_lines")
 
 
-def _parsed(spark: SparkSession, folder: str, fmt: LineFormat) -> DataFrame:
-    return parse_lines(landed_of(landed_lines(spark, folder), fmt), fmt)[0]
+def ingest_format(spark: SparkSession, folder: str, fmt: LineFormat, root: str | None = None) -> DataFrame:
+    """Append newly landed lines of one format to its table below ``root``, each file once; returns the table.
+
+    ``accepted`` and ``quarantined`` of that table are the typed events and the rejected lines.
+    """
+    landed = landed_of(stream_log(spark, folder, "log_lines", FILES_PER_BATCH), fmt)
+    return append_new(typed_lines(landed, fmt), root or scratch_dir(spark, f"{fmt.name}-lines"))
 
 
-def ingest_behavior(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_behavior(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Typed behaviour events from landed ``behavior/`` lines."""
-    return _parsed(spark, folder, BEHAVIOR)
+    return accepted(ingest_format(spark, folder, BEHAVIOR, root))
 
 
-def ingest_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_ad_clicks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Typed ad clicks from landed ``adclick/`` lines."""
-    return _parsed(spark, folder, ADCLICK)
+    return accepted(ingest_format(spark, folder, ADCLICK, root))
 
 
-def ingest_logins(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_logins(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Typed login events from landed ``login/`` lines."""
-    return _parsed(spark, folder, LOGIN)
+    return accepted(ingest_format(spark, folder, LOGIN, root))
 
 
 def ingest_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,45 +51,30 @@ def ingest_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_landed_lines(landed_lines(spark, folder))
 
 
-def publish_behavior_lines(spark: SparkSession, folder: str, topic: FileTopic, publish_id: str) -> bool:
-    """Publish every landed ``behavior/`` line, malformed and empty ones too, as one unkeyed record."""
-    lines = landed_of(landed_lines(spark, folder), BEHAVIOR).select(F.col("line").alias("value"))
-    return topic.publish(lines, publish_id)
+def publish_behavior_lines(spark: SparkSession, folder: str, topic: Topic, checkpoint: str) -> None:
+    """Publish each newly landed ``behavior/`` line, malformed and empty ones too, as one record without key."""
+    topic.publish(landed_of(stream_log(spark, folder, "log_lines", FILES_PER_BATCH), BEHAVIOR).select(F.col("line").alias("value")), checkpoint)
 
 
-def publish_behavior_log(spark: SparkSession, folder: str, root: str | None = None,
-                         publish_id: str = "landed") -> DataFrame:
-    """Publish the landed behaviour lines to the behaviour topic; the records written, one row each."""
-    topic = FileTopic(spark, root or scratch_dir(spark, "topics"), BEHAVIOR_TOPIC)
-    publish_behavior_lines(spark, folder, topic, publish_id)
-    return topic.read(publish_id).select("value")
+def publish_behavior_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the landed behaviour lines to a topic of files below ``root``; the records there, one row each."""
+    root = root or scratch_dir(spark, "topic")
+    topic = Topic(options={"path": f"{root}/records"})
+    publish_behavior_lines(spark, folder, topic, f"{root}/published")
+    return topic.read(spark).select("value")
 
 
-def ingest_topic(spark: SparkSession, topic: FileTopic, out: str) -> tuple[DataFrame, DataFrame]:
-    """Parse the behaviour topic as a stream into typed events, malformed records set aside.
-
-    Runs until the records available now are handled; the file sinks and
-    their checkpoints under ``out`` make a rerun pick up only records not
-    yet handled. Returns ``(events, rejected)`` as written so far.
-    """
-    parsed, rejected = parse_lines(topic.stream().select(F.col("value").alias("line")), BEHAVIOR, keys=())
-    for name, df in (("events", parsed), ("rejected", rejected)):
-        (df.writeStream.format("parquet")
-         .option("path", os.path.join(out, name))
-         .option("checkpointLocation", os.path.join(out, "_checkpoints", name))
-         .trigger(availableNow=True).start().awaitTermination())
-    events = spark.read.schema("user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts_s BIGINT") \
-        .parquet(os.path.join(out, "events"))
-    bad = spark.read.schema("line STRING, reason STRING").parquet(os.path.join(out, "rejected"))
-    return events, bad
+def ingest_topic(spark: SparkSession, topic: Topic, root: str) -> DataFrame:
+    """Append the topic's new behaviour records to the table of typed lines below ``root``; returns the table."""
+    return append_new(typed_lines(topic.stream(spark).select(F.col("value").alias("line")), BEHAVIOR, keys=()), root)
 
 
 def behavior_topic_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the landed behaviour lines, then read the topic as a stream into typed events."""
     root = root or scratch_dir(spark, "topic-ingest")
-    topic = FileTopic(spark, os.path.join(root, "topics"), BEHAVIOR_TOPIC)
-    publish_behavior_lines(spark, folder, topic, "landed")
-    return ingest_topic(spark, topic, os.path.join(root, "ingested"))[0]
+    topic = Topic(options={"path": f"{root}/records"})
+    publish_behavior_lines(spark, folder, topic, f"{root}/published")
+    return accepted(ingest_topic(spark, topic, f"{root}/ingested"))
 
 
 _INT = "regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS {t}) IS NOT NULL"

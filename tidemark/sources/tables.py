@@ -31,14 +31,12 @@ def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_source_path(path: str) -> str:
-    """A path a file stream can watch: a folder as it is, one file as a glob matching only it.
+    """A path a file stream can watch, be it a folder or a single file.
 
-    A file stream watches a folder for new files; a single landed file is
-    given as a pattern whose last character is a one-letter class.
+    A file stream takes single files only from a pattern, so the last character
+    becomes a one-letter class, which also fits a folder of that name.
     """
-    if os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    return path[:-1] + "[" + path[-1] + "]"
 
 
 def stream_log(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:

@@ -1,18 +1,14 @@
-"""A message topic kept as record files in shared storage.
-
-Records have the usual topic shape: a binary ``key`` (null when unkeyed)
-and a string ``value``. Each publish run writes its records under
-``<root>/<topic>/publish=<id>`` in one distributed write; Spark's commit
-protocol moves the files into place only when every task has finished, and
-a ``_SUCCESS`` marker ends the run. A retried run with the same id finds
-the marker and publishes nothing, so no record is published twice.
-Consumers read the topic as an unbounded stream of record files with
-``spark.readStream``, which picks up each publish run once.
+"""Message topics, read and written by Spark's own streaming sources and sinks.
+
+A topic is a Spark format with its options: ``kafka`` where a broker exists, or a folder of
+Parquet files in shared storage. Records have a binary ``key`` and a text ``value``. The sink's
+checkpoint remembers what was published; over files, a stopped or retried run publishes no
+record twice, while Kafka may repeat the records of a batch that was cut off.
 """
 
 from __future__ import annotations
 
-import os
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,35 +16,29 @@ from pyspark.sql import functions as F
 RECORD_SCHEMA = "key BINARY, value STRING"
 
 
-class FileTopic:
-    def __init__(self, spark: SparkSession, root: str, topic: str):
-        self.spark = spark
-        self.path = os.path.join(root, topic)
-
-    def _run_path(self, publish_id: str) -> str:
-        return os.path.join(self.path, f"publish={publish_id}")
-
-    def published(self, publish_id: str) -> bool:
-        return os.path.exists(os.path.join(self._run_path(publish_id), "_SUCCESS"))
-
-    def publish(self, values: DataFrame, publish_id: str, value_col: str = "value") -> bool:
-        """Publish one record per row of ``values`` (key null); False if this run id was already published."""
-        if self.published(publish_id):
-            return False
-        records = values.select(F.lit(None).cast("binary").alias("key"), F.col(value_col).cast("string").alias("value"))
-        records.write.mode("overwrite").parquet(self._run_path(publish_id))
-        return True
-
-    def read(self, publish_id: str | None = None) -> DataFrame:
-        """The records of one publish run, or of the whole topic."""
-        path = self._run_path(publish_id) if publish_id else self.path
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(path).select("key", "value")
-
-    def stream(self, files_per_trigger: int = 1) -> DataFrame:
-        """The topic as an unbounded stream of records, each publish run read once."""
-        return (
-            self.spark.readStream.schema(RECORD_SCHEMA + ", publish STRING")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(self.path)
-            .select("key", "value")
-        )
+@dataclass(frozen=True)
+class Topic:
+    """``options`` go to source and sink alike, such as ``path``, or for Kafka
+    ``kafka.bootstrap.servers``, ``topic``, ``subscribe`` and ``startingOffsets``."""
+
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+
+    def publish(self, values: DataFrame, checkpoint: str) -> None:
+        """Publish the column ``value`` of a stream, as far as it has arrived, as records without key."""
+        records = values.select(F.lit(None).cast("binary").alias("key"), "value")
+        (records.writeStream.format(self.format).options(**self.options).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start().awaitTermination())
+
+    def _load(self, reader) -> DataFrame:
+        if self.format != "kafka":  # its records bring their schema
+            reader = reader.schema(RECORD_SCHEMA)
+        return reader.format(self.format).options(**self.options).load().select("key", F.col("value").cast("string").alias("value"))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All records present now."""
+        return self._load(spark.read)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The records as an unbounded stream."""
+        return self._load(spark.readStream)
