@@ -25,8 +25,10 @@ from tidemark.llm.words import Words, mix, pieces, runs
 #: Counters of the table of n-gram frequencies. N-grams may share one, which only changes their order.
 COUNTERS = 1 << 18
 SLICE = 1 << 12
-#: Parts by which the overlap of two sets is bounded.
-PARTS = 32
+#: Parts by which the overlap of two sets is bounded, as a power of two, and the largest size of a part that is told apart.
+PART_BITS = 5
+PARTS = 1 << PART_BITS
+FULL = 32767
 SET = "key_a long, key_b long, size int, set_a long, set_b long, prefix array<long>, parts array<short>"
 
 
@@ -86,13 +88,13 @@ def ordered_sets(n: int, percent: int, counts: np.ndarray):
                 for i, d in enumerate(digest):
                     d[some] = np.add.reduceat(mix(hashes + np.uint64(i + 1)), first[some])
             prefix = hashes[np.arange(len(hashes)) - np.repeat(first, size) < np.repeat(ahead, size)]
-            parts = np.bincount(of * PARTS + (hashes >> np.uint64(59)).astype(np.int64), minlength=len(batch) * PARTS)
+            parts = np.bincount(of * PARTS + (hashes >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=len(batch) * PARTS)
             offsets = np.concatenate([[0], np.cumsum(ahead)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("key_a"), batch.column("key_b"), pa.array(size.astype(np.int32)), *(pa.array(d.view(np.int64)) for d in digest),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(prefix.view(np.int64))),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * PARTS), pa.array(np.minimum(parts, 32767).astype(np.int16))),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * PARTS), pa.array(np.minimum(parts, FULL).astype(np.int16))),
                 ],
                 ["key_a", "key_b", "size", "set_a", "set_b", "prefix", "parts"],
             )
@@ -152,8 +154,10 @@ def can_be_similar(x: str, y: str, percent: int) -> Column:
 
 def can_overlap(x: str, y: str, percent: int) -> Column:
     """Suffix filter: whether the overlap is large enough if all parts of two sets overlap as far as their sizes allow."""
-    bound = F.aggregate(F.zip_with(f"{x}.parts", f"{y}.parts", lambda a, b: F.least(a, b).cast("int")), F.lit(0), lambda a, b: a + b)
-    return (100 + percent) * bound >= percent * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+    shared = F.zip_with(f"{x}.parts", f"{y}.parts", lambda a, b: F.least(a, b).cast("int"))
+    bound = F.aggregate(shared, F.lit(0), lambda a, b: a + b)
+    # Two full parts may share more than they tell, so they rule nothing out.
+    return ((100 + percent) * bound >= percent * (F.col(f"{x}.size") + F.col(f"{y}.size"))) | F.array_contains(shared, F.lit(FULL))
 
 
 def near_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -198,7 +202,11 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     label = F.coalesce("label", "node")
     apart = grams.join(labels, "node", "left").select("gram", "node", "size", "pos", label.alias("label"))
-    apart = stored(apart.withColumn("mixed", F.min("label").over(sharing) != F.max("label").over(sharing)).where("mixed").join(nodes.select("node", "parts"), "node"), "apart")
+    # N-grams of one passage are mostly shared by the same sets. The first of them finds the same pairs as all of them.
+    owners = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "node")).over(sharing) for seed in (0, 1)))
+    apart = apart.withColumn("mixed", F.min("label").over(sharing) != F.max("label").over(sharing)).withColumn("owners", owners).where("mixed")
+    apart = apart.groupBy("node", "size", "label", "owners").agg(F.min(F.struct("pos", "gram")).alias("at")).select("node", "size", "label", "at.*")
+    apart = stored(apart.join(nodes.select("node", "parts"), "node"), "apart")
     rest = apart.alias("x").join(apart.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (x < y) & (F.col("x.label") != F.col("y.label")) & can_be_similar("x", "y", percent) & can_overlap("x", "y", percent))
     more = links(rest.select(x.alias("x"), y.alias("y")).distinct().join(central, ["x", "y"], "left_anti"))
     labels = components(found.unionAll(more))
