@@ -29,6 +29,8 @@ SLICE = 1 << 12
 PART_BITS = 5
 PARTS = 1 << PART_BITS
 FULL = 32767
+#: Bits that mark the keys of wanted texts.
+MARKS = 1 << 25
 SET = "key_a long, key_b long, size int, set_a long, set_b long, prefix array<long>, parts array<short>"
 
 
@@ -145,6 +147,18 @@ def components(links: DataFrame) -> DataFrame:
             return labels.select("node", "label")
 
 
+def perhaps_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose key_a is not in ``wanted``, so that few texts are shuffled in vain.
+
+    The marks that tell them apart take MARKS / 8 bytes whatever the input, which bounds the broadcast. If nearly all are set, more rows pass.
+    """
+    slot = F.pmod("key_a", F.lit(MARKS)) + 1
+    bucket, place = F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot)
+    marks = wanted.groupBy(bucket).agg(F.bitmap_construct_agg(place).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.select("*", bucket).join(F.broadcast(marks), "bucket").where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def can_be_similar(x: str, y: str, percent: int) -> Column:
     """Whether two sets that first meet at their ``pos`` can have the overlap that they need: length and position filter."""
     size, pos = (lambda of: F.col(f"{of}.size")), (lambda of: F.col(f"{of}.pos"))
@@ -188,8 +202,8 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         part = nodes.select("node", F.struct("size", "parts").alias("set"))
         of = lambda x: part.select(F.col("node").alias(x), F.col("set").alias(f"of_{x}"))
         close = stored(pairs.distinct().join(of("x"), "x").join(of("y"), "y").where(can_overlap("of_x", "of_y", percent)).select("x", "y"), "pairs")
-        wanted = close.select(F.col("x").alias("node")).unionAll(close.select("y")).distinct().join(nodes.select("node", "text_of.*"), "node")
-        texts = rows.join(wanted, ["key_a", "key_b"]).dropDuplicates(["node"]).select("node", "text")
+        wanted = stored(close.select(F.col("x").alias("node")).unionAll(close.select("y")).distinct().join(nodes.select("node", "text_of.*"), "node"), "wanted")
+        texts = perhaps_in(rows, wanted).join(wanted, ["key_a", "key_b"]).dropDuplicates(["node"]).select("node", "text")
         hashes = stored(texts.mapInArrow(full_sets(n), "node long, hashes binary"), "hashes")
         of = lambda x: hashes.select(F.col("node").alias(x), F.col("hashes").alias(f"of_{x}"))
         return stored(close.join(of("x"), "x").join(of("y"), "y").mapInArrow(verified(percent), "x long, y long"), "verified")
