@@ -1,6 +1,7 @@
 """Failed-login bursts checked against a direct, row-by-row reading of each rule."""
 
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,6 +95,20 @@ def test_arrival_bursts_small(spark):
     assert got == brute_arrival(_dicts(ROWS))
 
 
+def test_bursts_of_one_busy_user(spark):
+    """Made-up logins of one attacked account: long runs of failures, copies and few other events, over several hours."""
+    rng = random.Random(5)
+    rows, ts = [], 0
+    for seq in range(1500):
+        ts += rng.choice([0, 0, 0, 1, 1, 2, 3, 9, 40])
+        row = (seq, 1, "a", rng.choice(["fail"] * 9 + ["success", None]), max(0, ts - rng.choice([0, 0, 0, 2, 5])))
+        rows += [row] * rng.choice([1, 1, 1, 1, 2])
+    df = spark.createDataFrame(rows, SCHEMA)
+    by_time = event_time_bursts(df, "user_id", with_users=True)
+    assert sorted(tuple(r) for r in by_time.collect()) == brute_event_time(_dicts(rows), "user_id")
+    assert sorted(tuple(r) for r in arrival_bursts(df).collect()) == brute_arrival(_dicts(rows))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_login_jobs_on_tables(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)

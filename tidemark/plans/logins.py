@@ -1,8 +1,8 @@
 """Login monitoring: failed-login bursts and hourly login statistics.
 
-Burst detection is a sequential rule per key, so rows are hash-partitioned
-by user (or address) and scanned in order by one Arrow-batched pass per
-partition (see :mod:`tidemark.operators.bursts`). The hourly statistics
+Burst detection is a sequential rule between two events that are no failures,
+so each such run of failures is scanned in order on its own, in one
+Arrow-batched pass per partition (see :mod:`tidemark.operators.bursts`). The hourly statistics
 are plain two-phase aggregations.
 """
 
