@@ -78,6 +78,33 @@ def test_without_repeats(docs, rows):
     same(repeats.without_repeats(docs).collect(), wanted)
 
 
+def test_quoted_passage_is_divided(spark, monkeypatch):
+    """Made-up documents quote one passage amid words of their own: no task may hold all that is around its edges."""
+    most, subtrees = 280, repeats.subtrees
+    monkeypatch.setattr(repeats, "PART", most)
+
+    def watched(size):
+        def work(batches):
+            held = Counter()
+
+            def counted():
+                for batch in batches:
+                    for anchor, codes in zip(batch.column("anchor").to_pylist(), batch.column("codes").to_pylist(), strict=True):
+                        held[anchor] += len(codes) // 4 - size + 1
+                    assert max(held.values()) <= most
+                    yield batch
+
+            yield from subtrees(size)(counted())
+
+        return work
+
+    monkeypatch.setattr(repeats, "subtrees", watched)
+    own, passage = lambda i, side: " ".join(f"{side}{i}-{j}" for j in range(40)), prose(2, 60)
+    made = [(i, f"{own(i, 'a')} {passage} {own(i, 'b')}") for i in range(60)]
+    found = repeats.without_repeats(spark.createDataFrame(made, "doc_id long, text string").repartition(3)).collect()
+    same(found, [(i, 140, 60, " ".join(text.split()[:40] + text.split()[100:])) for i, text in made])
+
+
 def test_mixed(docs):
     found = mixing.mixed(docs).toPandas()
     assert (found["taken"] <= 2 * found["size"]).all() and (found["taken"] == found["copies"] * found["size"]).all()

@@ -8,6 +8,8 @@ corpus's suffix tree. The tree is built in parts that fit into memory:
    once can own a repeat. A bitmap of fixed size marks these.
 2. Subtrees. The word codes around each marked anchor go to the part of the tree that holds the anchor. There the suffixes are
    sorted, which lists the subtree's leaves in order; neighbours that agree in ``size`` words hang below one deep node.
+   An anchor with more suffixes than a part may hold, as at the edges of a passage that many documents quote amid words of their
+   own, is divided further: its suffixes are dealt by their whole first ``size`` words and only counted.
 3. The repeated windows return to their documents, whose words they cover.
 
 Copies of a passage are merged before they are sent, so a passage that a third of all documents share
@@ -27,7 +29,7 @@ from tidemark.llm.common import content_key, stored, table
 from tidemark.llm.words import Words, mix, pieces, powers, runs, text_bytes
 
 ANCHOR = 8
-#: Suffixes that a part of the tree holds at a time, about.
+#: Suffixes that a part of the tree holds at a time, about. Anchors with more are divided.
 PART = 300_000
 SPAN = "key_a long, key_b long, start long, anchor long, span long, n long, codes binary"
 
@@ -137,6 +139,31 @@ def subtrees(size: int):
     return work
 
 
+def whole_windows(size: int):
+    """Each window of each span with a hash of all its words: anchor, span, low (its first word), window, n."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "codes"):
+            data, offsets = text_bytes(batch.column("codes"))
+            begin, count = offsets[:-1] // 4, np.diff(offsets) // 4 - size + 1
+            of, low = np.repeat(np.arange(len(batch)), count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            window = runs(mix(data.view(np.uint32).astype(np.uint64)), size)[begin[of] + low]
+            anchor, span, n = (batch.column(c).take(pa.array(of)) for c in ("anchor", "span", "n"))
+            yield pa.RecordBatch.from_arrays([anchor, span, pa.array(low), pa.array(window.view(np.int64)), n], ["anchor", "span", "low", "window", "n"])
+
+    return work
+
+
+def counted_stretches(spans: DataFrame, size: int) -> DataFrame:
+    """What ``subtrees`` finds, for anchors with any number of spans: no task needs to hold the windows of one anchor.
+
+    All windows of a span hold its anchor, so the repeated ones overlap and cover one stretch, from the first to the last.
+    """
+    windows = spans.mapInArrow(whole_windows(size), "anchor long, span long, low long, window long, n long")
+    repeated = stored(windows.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").select("anchor", "window"), "windows")
+    return windows.join(repeated, ["anchor", "window"]).groupBy("anchor", "span").agg(F.min("low").alias("low"), (F.max("low") + size).alias("high"))
+
+
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each text that no stretch covers, joined by single blanks."""
     for batch in pieces(batches):
@@ -171,8 +198,14 @@ def without_repeats(docs: DataFrame, size: int = 35, mark_bits: int = 26) -> Dat
     marked[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
 
     found = stored(rows.select("text", "key_a", "key_b").mapInArrow(spans(size, marked), SPAN), "spans")
-    different = found.where("n > 0").select("anchor", "span", "n", "codes").repartition("anchor").sortWithinPartitions("anchor")
-    stretches = different.mapInArrow(subtrees(size), "anchor long, span long, low long, high long")
+    different = found.where("n > 0").select("anchor", "span", "n", "codes")
+    # A span has at most size - ANCHOR + 1 suffixes. At most one anchor in PART suffixes is crowded: a short list.
+    crowded = stored(different.groupBy("anchor").count().where(F.col("count") * (size - ANCHOR + 1) > PART).select("anchor"), "crowded-anchors")
+    divided = not crowded.isEmpty()
+    whole = different.join(F.broadcast(crowded), "anchor", "left_anti") if divided else different
+    stretches = whole.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(subtrees(size), "anchor long, span long, low long, high long")
+    if divided:
+        stretches = stretches.unionByName(counted_stretches(different.join(F.broadcast(crowded), "anchor", "left_semi"), size))
     stretch = F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
     per_text = found.select("key_a", "key_b", "start", "anchor", "span").join(stretches, ["anchor", "span"]).groupBy("key_a", "key_b").agg(F.collect_set(stretch).alias("stretches"))
     covered = rows.join(per_text, ["key_a", "key_b"], "left").select("doc_id", "text", "stretches")
