@@ -140,6 +140,17 @@ def test_top_products(spark):
     same([r for r in found.itertuples(index=False) if r.query_id != 250], [tuple(map(int, r)) for r in wanted])
 
 
+@pytest.mark.parametrize("n", range(5, 14))
+def test_top_products_of_few_vectors(spark, n):
+    """Few vectors of one length beside many of another."""
+    draw = np.random.default_rng(n)
+    few, many = draw.integers(-9, 9, (n, 3)), draw.integers(-9, 9, (40, 4))
+    vectors = [(i, [float(x) for x in v]) for i, v in enumerate([*few, *many])]
+    found = topk.top_products(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"), scale=1).where("query_id = 0").collect()
+    score = few @ few[0]
+    same(found, [(0, rank + 1, i, score[i]) for rank, i in enumerate([i for i in np.lexsort((np.arange(n), -score)) if i][:5])])
+
+
 def test_judged_urls(spark):
     urls = [None, "x", "http://A.Example.COM/en/1", "http://www.example.com/en/", "https://m.b.net/es/?q", "https://m.b.net/de/", "http://good.org/", "http://c.com?x/"]
     pages = spark.createDataFrame([(i, url, '<a href="http://good.org/">') for i, url in enumerate(urls)], "page_id long, url string, html string")

@@ -34,6 +34,7 @@ class SortedLists:
         up = query >= 0
         worst = np.where(up, self.sorted[-1], self.sorted[0]) * query
         low, high, done, depth = np.full(n, worst.sum()), np.zeros(n), 0, max(k, n // 16)
+        left = every  # of a few candidates, all stay: k is over half of them
         while depth <= n // 2:
             # Read rows done to depth of each list, from its top or, for negative weights, its bottom.
             at = np.where(up, np.arange(done, depth)[:, None], n - 1 - np.arange(done, depth)[:, None])
