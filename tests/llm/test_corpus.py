@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -114,14 +115,18 @@ def test_mixed(docs):
     assert found.groupby("source_size")["target"].first().sum() == pytest.approx(1.5 * found["size"].sum())
 
 
-def test_packed(docs, rows):
+def test_packed(spark, docs, rows):
+    """Besides the documents, made-up texts that hold the tokenizer's own markers."""
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    found = packing.packed(docs, path, size=512).toPandas()
-    ids = [len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1 for _, text, *_ in rows]
+    marked = [(900, "one <|endoftext|> two"), (901, "One<|startoftext|>two<|endoftext|><|endoftext|> it's\n<|endoftext|>"), (902, "<|ENDOFTEXT|> <|endoftext |>")]
+    found = packing.packed(docs.select("doc_id", "text").unionByName(spark.createDataFrame(marked, "doc_id long, text string")), path, size=512).toPandas()
+    encoded = lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+    ids = [len(encoded(text)) for text in [*(row[1] for row in rows), *(text for _, text in marked)]]
+    sums = found.set_index("doc_id")["ids_crc32"]
+    assert [sums[i] for i, _ in marked] == [zlib.crc32(np.array(encoded(text), "<u4").tobytes()) for _, text in marked]
     assert found["length"].sum() == sum(ids) and Counter(found.loc[found["start"] == 0, "doc_tokens"]) == Counter(ids)
     for _, pack in found.sort_values("offset").groupby("sequence_id"):
         assert [*pack["offset"], pack["length"].sum()] == [0, *pack["length"].cumsum()] and pack["length"].sum() <= 512
