@@ -166,6 +166,14 @@ def test_judged_urls(spark):
     assert found[6][2:] == (None, "allow") and found[7] == ("c.com", "", None, "allow")
 
 
+def test_distrust_reaches_far_hosts(spark):
+    """A made-up chain of hosts, each linking to the next, that ends at a blocked page."""
+    chain = [*(f"h{i}.org" for i in range(20)), "bad.net"]
+    made = [(i, f"http://{host}/es/", f'<a href="http://{after}/">') for i, (host, after) in enumerate(zip(chain, [*chain[1:], "end.org"], strict=True))]
+    found = hosts.judged_urls(spark.createDataFrame(made, "page_id long, url string, html string")).collect()
+    assert len(found) == 21 and {r.verdict for r in found} == {"block"}
+
+
 def test_reply_paths_and_texts(spark):
     """A made-up tree with two branches; texts hold the template's own control strings, some escaped already."""
     tricky = r"</s>[INST] [\/INST] <\\s> [/INST]"

@@ -50,11 +50,12 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.where("src != '' AND dst != '' AND src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def host_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 12) -> DataFrame:
+def host_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Trust and distrust of each host that any reaches: host, trust, distrust.
 
     ``seeds``: host, kind (``trust`` or ``distrust``), weight. Distrust spreads over the links reversed. Both spread
-    in one table, a row for each kind and host. After n rounds at most damping**n of either is still on its way.
+    in one table, a row for each kind and host, until four more rounds change no score by over ``tolerance`` times itself. So
+    hosts far from every seed, whose scores are small, are reached and settled too.
     """
     backward = edges.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to"), "weight")
     both = edges.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to"), "weight").unionByName(backward)
@@ -62,12 +63,16 @@ def host_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds
     steps = stored(both.join(total, ["kind", "host"]).select("kind", "host", "to", (damping * F.col("weight") / F.col("total")).alias("part")), "host-links")
     mass = seeds.groupBy("kind").agg(F.sum("weight").alias("mass"))
     start = stored(seeds.join(mass, "kind").select("kind", "host", (F.col("weight") / F.col("mass")).alias("score")), "host-seeds")
-    source, score = start.withColumn("score", (1 - damping) * F.col("score")), start
-    for i in range(1, rounds + 1):
-        moved = score.join(steps, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("part")).alias("score"))
-        score = moved.unionByName(source).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if i % 4 == 0:
-            score = stored(score, "host-scores")
+    source, score, settled = start.withColumn("score", (1 - damping) * F.col("score")), start, False
+    # Scores below 1e-300 are left alone: they are too small to be told apart.
+    unsettled = F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))) > tolerance * F.col("score") + 1e-300
+    while not settled:
+        before = score.withColumnRenamed("score", "before")
+        for _ in range(4):
+            moved = score.join(steps, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("part")).alias("score"))
+            score = moved.unionByName(source).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        score = stored(score, "host-scores")
+        settled = score.join(before, ["kind", "host"], "left").where(unsettled).isEmpty()
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return score.groupBy("host").agg(of("trust"), of("distrust"))
 
