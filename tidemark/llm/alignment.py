@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored, table
 from tidemark.llm.packing import Numbers
-from tidemark.llm.words import pieces
+from tidemark.llm.words import byte_alphabet, pieces
 
 #: Texts are tokenised in parts of about this many characters, cut only where no token can reach across.
 PART = 1 << 15
@@ -29,6 +29,8 @@ SAFE = re.compile(r"(?<=[A-Za-z0-9]) (?=[A-Za-z0-9])")
 #: Ids of all windows that a task remembers, and pairs of ids whose counts a task looks up at a time.
 KNOWN_IDS = 4_000_000
 PAIRS = 2_000_000
+#: How byte-level tokenizers of this kind part a text before they merge bytes.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROW = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 
 
@@ -41,12 +43,6 @@ def parts(text: str) -> list[str]:
     return [*found, text[start:]]
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The byte for each character of a byte-level vocabulary: printable bytes stand for themselves, others follow from 256 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-
-
 class Vocabulary:
     """The bytes of a tokenizer's tokens, by id."""
 
@@ -60,36 +56,39 @@ class Aligner:
     """Two tokenizers, and the windows that they have aligned so far."""
 
     def __init__(self, first: str, second: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.first, self.second = Tokenizer.from_file(first), SentencePieceProcessor(model_file=second)
-        self.first.encode_special_tokens = True
         alphabet = byte_alphabet()
-        own = {i: bytes(alphabet[c] for c in t) for t, i in self.first.get_vocab().items()}
+        vocabulary = Tokenizer.from_file(first).get_vocab(with_added_tokens=False).items()
+        own = {bytes(alphabet[c] for c in t): i for t, i in vocabulary if alphabet.keys() >= {*t}}
+        # The same vocabulary and merges, in a library that encodes several times faster.
+        self.first = tiktoken.Encoding("first", pat_str=PARTS, mergeable_ranks=own, special_tokens={})
+        self.second = SentencePieceProcessor(model_file=second)
         piece = lambda i: bytes([int(self.second.id_to_piece(i)[3:5], 16)]) if self.second.is_byte(i) else self.second.id_to_piece(i).replace("▁", " ").encode()
-        self.a = Vocabulary([own.get(i, b"") for i in range(max(own) + 1)])
+        names = {i: t for t, i in own.items()}
+        self.a = Vocabulary([names.get(i, b"") for i in range(max(names) + 1)])
         self.b = Vocabulary([piece(i) for i in range(self.second.get_piece_size())])
+        self.names = [f"{i}{sign}" for tokens, signs in ((self.a.tokens, ",|"), (self.b.tokens, ",;")) for i in range(len(tokens)) for sign in signs]
         self.forget()
 
     def forget(self) -> None:
         self.number, self.texts, self.known = Numbers(), [], 0
         self.pairs, self.first_pair, self.groups = np.empty(0, np.int64), np.zeros(1, np.int64), np.empty(0, np.int64)
 
-    def tokenised(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+    def tokenised(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Both tokenizers' ids of each text with a space before it; none if their bytes aren't the text's."""
         cut = [parts(f" {t}") if t else [] for t in texts]
-        every = [p for c in cut for p in c]
-        ids = iter(zip([e.ids for e in self.first.encode_batch(every, add_special_tokens=False)], self.second.encode([p[1:] for p in every], num_threads=1), strict=True))
+        second = iter(self.second.encode([p[1:] for own in cut for p in own], num_threads=1))
+        found, none = [], np.empty(0, np.int32)
         for text, own in zip(texts, cut, strict=True):
-            found = [*islice(ids, len(own))]
-            a, b = ([i for part in found for i in part[k]] for k in range(2))
+            a = [i for p in own for i in self.first.encode_ordinary(p)]
+            b = [i for ids in islice(second, len(own)) for i in ids]
             whole = f" {text}".encode()
-            if a and b and b"".join(map(self.a.tokens.__getitem__, a)) == whole == b"".join(map(self.b.tokens.__getitem__, b)):
-                yield a, b
-            else:
-                yield [], []
+            same = a and b and b"".join(map(self.a.tokens.__getitem__, a)) == whole == b"".join(map(self.b.tokens.__getitem__, b))
+            found.append((np.array(a, np.int32), np.array(b, np.int32)) if same else (none, none))
+        return found
 
     def align(self, windows: list[tuple[bytes, bytes]]) -> None:
         """Align new windows: their groups as text, their number of groups, and their pairs of overlapping tokens."""
@@ -97,13 +96,18 @@ class Aligner:
         end_a, end_b = np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b])
         last = end_a[np.cumsum([len(w[0]) // 4 for w in windows]) - 1]
         # Between two neighbouring ends, of either tokenizer, lies the overlap of exactly one pair.
-        ends = np.union1d(end_a, end_b)
+        ends = np.sort(np.concatenate([end_a, end_b]), kind="stable")
+        twice = np.append(ends[1:] == ends[:-1], False)
+        shared, ends = ends[twice], ends[~twice]
         pairs = a[np.searchsorted(end_a, ends)].astype(np.int64) * len(self.b.tokens) + b[np.searchsorted(end_b, ends)]
-        shared = np.intersect1d(end_a, end_b)
-        name = lambda ids, ends: [",".join(x) for x in cut_at([*map(str, ids.tolist())], np.searchsorted(ends, shared, "right"))]
-        groups = [f"{x}|{y}" for x, y in zip(name(a, end_a), name(b, end_b), strict=True)]
+        # The ids of a group's tokens of the first tokenizer come before those of the second, each with the sign after it.
+        of_a, of_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + np.searchsorted(of_b, of_a)] = 2 * a + (np.diff(of_a, append=-1) != 0)
+        written[np.arange(len(b)) + np.searchsorted(of_a, of_b, "right")] = 2 * (b + len(self.a.tokens)) + (np.diff(of_b, append=-1) != 0)
+        written = [*map(self.names.__getitem__, written.tolist())]
+        self.texts += ["".join(x) for x in cut_at(written, np.cumsum([len(w[0]) + len(w[1]) for w in windows]) // 4)]
         up_to = np.searchsorted(shared, last, "right")
-        self.texts += [";".join(x) for x in cut_at(groups, up_to)]
         self.groups = np.append(self.groups, np.diff(up_to, prepend=0))
         self.pairs = np.append(self.pairs, pairs)
         self.first_pair = np.append(self.first_pair, self.first_pair[-1] + np.searchsorted(ends, last, "right"))
@@ -113,27 +117,27 @@ class Aligner:
         """For each text its numbers of tokens, groups and links, its groups' digest, and its different pairs with their times."""
         if self.known > KNOWN_IDS:
             self.forget()
-        ids = [*self.tokenised(texts)]
+        ids = self.tokenised(texts)
         n = [np.array([len(x[k]) for x in ids]) for k in range(2)]
-        a, b = (np.fromiter((i for x in ids for i in x[k]), np.int32, n[k].sum()) for k in range(2))
+        a, b = (np.concatenate([x[k] for x in ids]) for k in range(2))
         end_a, end_b = np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b])
         # Anchors, as the numbers of tokens up to them: the ends of texts, and shared ends before two tokens that begin with a space.
-        at_a = np.flatnonzero(np.isin(end_a, end_b)) + 1
-        at_b = np.searchsorted(end_b, end_a[at_a - 1]) + 1
+        at_b = np.searchsorted(end_b, end_a) + 1
+        at_a = np.flatnonzero(np.append(end_b, -1)[at_b - 1] == end_a) + 1
+        at_b = at_b[at_a - 1]
         anchor = self.a.spaced[np.append(a, 0)[at_a]] & self.b.spaced[np.append(b, 0)[at_b]] | np.isin(at_a, np.cumsum(n[0]))
         at_a, at_b = at_a[anchor], at_b[anchor]
 
         known = len(self.number)
         cuts = [zip([0, *(4 * at[:-1]).tolist()], (4 * at).tolist(), strict=False) for at in (at_a, at_b)]
         bytes_a, bytes_b = a.tobytes(), b.tobytes()
-        keys = ((bytes_a[i:j], bytes_b[k:m]) for (i, j), (k, m) in zip(*cuts, strict=True))
-        window = np.fromiter(map(self.number.__getitem__, keys), np.int64, len(at_a))
+        window = np.fromiter((self.number[bytes_a[i:j], bytes_b[k:m]] for (i, j), (k, m) in zip(*cuts, strict=True)), np.int64, len(at_a))
         if len(self.number) > known:
             self.align([*islice(self.number, known, None)])
 
         first = np.concatenate([[0], np.searchsorted(at_a, np.cumsum(n[0]), "right")])
         text_of = self.texts.__getitem__
-        digests = [hashlib.sha256(";".join(map(text_of, own)).encode()).hexdigest() if own else "" for own in cut_at(window.tolist(), first[1:])]
+        digests = [hashlib.sha256("".join(map(text_of, own))[:-1].encode()).hexdigest() if own else "" for own in cut_at(window.tolist(), first[1:])]
         begin, links = self.first_pair[window], self.first_pair[window + 1] - self.first_pair[window]
         of = np.repeat(np.arange(len(texts)), np.diff(first))
         pairs = self.pairs[np.repeat(begin - (np.cumsum(links) - links), links) + np.arange(links.sum())]

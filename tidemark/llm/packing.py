@@ -10,25 +10,32 @@ its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored, table
-from tidemark.llm.words import pieces
+from tidemark.llm.words import byte_alphabet, pieces
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, slice int, nth long"
 #: Words whose ids a task remembers at a time.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
+#: Words that need no normalisation but lower case, and the parts into which tokenizers with word ends divide them.
+PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9\n]+")
+#: Made-up words that show whether a tokenizer treats plain words so.
+SAMPLE = "It's 1st-rate; WE'LL (re)use 'd'Été' ÀÖß-Übung, can't... x_y=42%"
 
 
 class Numbers(dict):
@@ -44,37 +51,63 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.forget()
+        # The same vocabulary for a library that encodes several times faster: a zero byte stands for the end of a part.
+        end, alphabet = self.tokenizer.model.end_of_word_suffix or "\n", byte_alphabet()
+        names = {(t.removesuffix(end), t.endswith(end)): i for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        ranks = {bytes(alphabet[c] for c in t) + b"\0" * ends: i for (t, ends), i in names.items() if alphabet.keys() >= {*t}}
+        self.quick = tiktoken.Encoding("words", pat_str=r"\n|[^\n\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.newline, sample = ranks[b"\n"], SAMPLE.split()
+        self.fits = all(np.array_equal(x, y) for x, y in zip(self.plain_ids(sample), self.other_ids(sample), strict=True))
 
     def forget(self) -> None:
         self.number = Numbers()
-        self.ids, self.first = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words, a thousand to a call; the tokens' offsets tell whose they are."""
-        texts, ids, counts = [w.decode() for w in words], [self.ids], []
-        for i in range(0, len(texts), 1000):
-            some = texts[i : i + 1000]
+        self.ids, self.first, self.count = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def plain_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words, one after the other, and how many each has."""
+        marked = PARTS.sub("\\g<0>\0", "\n".join([*words, ""]).lower())
+        ids = np.array(self.quick.encode_ordinary(marked), np.uint32)
+        ends = np.flatnonzero(ids == self.newline)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def other_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``plain_ids`` for any words, a thousand to a call; the tokens' offsets tell whose they are."""
+        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for i in range(0, len(words), 1000):
+            some = words[i : i + 1000]
             found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             begins = np.cumsum([0, *(len(x) + 1 for x in some)])
             counts.append(np.diff(np.searchsorted([a for a, _ in found.offsets], begins)))
             ids.append(np.array(found.ids, np.uint32))
-        self.ids, self.first = np.concatenate(ids), np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate([self.first[:0], *counts]))])
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode and number new words."""
+        texts = [w.decode() for w in words]
+        plain = np.array([self.fits and PLAIN.fullmatch(t) is not None and "<|" not in t for t in texts], bool)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        of_plain, of_others = self.plain_ids([*compress(texts, plain)]), self.other_ids([*compress(texts, ~plain)])
+        count, begin = np.concatenate([of_plain[1], of_others[1]]), np.empty((2, len(texts)), np.int64)
+        begin[:, order] = np.cumsum(count) - count + len(self.ids), count
+        self.first, self.count = np.concatenate([self.first, begin[0]]), np.concatenate([self.count, begin[1]])
+        self.ids = np.concatenate([self.ids, of_plain[0], of_others[0]])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column's texts, one after the other, and where each text's begin (one more for the end)."""
         if len(self.number) > KNOWN_WORDS:
             self.forget()
-        found, first, known = [], [0], len(self.number)
-        for text in column.cast(pa.binary()).to_pylist():
-            found += (text or b"").split()
-            first.append(len(found))
-        number = np.fromiter(map(self.number.__getitem__, found), np.int64, len(found))
+        words = pc.ascii_split_whitespace(column.fill_null(""))
+        found = words.flatten().dictionary_encode()
+        known = len(self.number)
+        number = np.fromiter(map(self.number.__getitem__, found.dictionary.cast(pa.binary()).to_numpy(False)), np.int64, len(found.dictionary))
         self.learn([*islice(self.number, known, None)])
-        begin, count = self.first[number], self.first[number + 1] - self.first[number]
+        number, first = number[found.indices.to_numpy()], words.offsets.to_numpy() - words.offsets[0].as_py()
+        begin, count = self.first[number], self.count[number]
         ends = np.concatenate([[0], np.cumsum(count)])
         return self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], count)], ends[first]
 
