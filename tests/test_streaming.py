@@ -1,192 +1,166 @@
-"""Streaming jobs over several micro-batches, checked against one SQL reading of all rows."""
+"""Streaming jobs whose input lands in parts, with stops between, checked against one SQL reading of all rows."""
 
 import os
-import shutil
-import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.oracle import duck, canon, rows_of
-from tidemark.plans import ads, items, live, logins, pages
-from tidemark.sources.store import VersionedTable, seq_increments
+from tests.oracle import assert_same
+from tidemark.cli import main, parser
+from tidemark.plans import ads, items, live, logins, pages, traffic
 from tidemark.sources.tables import read_log, stream_log
-from tidemark.streaming.jobs import CappedClickJob, run
-
-
-def _land_in_parts(spark, src_folder, name, dest_root, cuts):
-    """Write a table as several files split by seq, landed one after another."""
-    df = read_log(spark, src_folder, name)
-    lo = None
-    folder = os.path.join(dest_root, f"{name}.parquet")
-    os.makedirs(folder)
-    bounds = list(cuts) + [None]
-    for i, hi in enumerate(bounds):
-        part = df
-        if lo is not None:
-            part = part.where(F.col("seq") >= lo)
-        if hi is not None:
-            part = part.where(F.col("seq") < hi)
-        rows = part.toPandas()
-        path = os.path.join(folder, f"part-{i:03d}.parquet")
-        rows.to_parquet(path, index=False)
-        os.utime(path, (1_000_000 + i, 1_000_000 + i))
-        lo = hi
-    return dest_root
-
-
-@pytest.fixture()
-def work():
-    d = tempfile.mkdtemp(prefix="tidemark-stream-test-")
-    yield d
-    shutil.rmtree(d)
-
-
-def _seq_cuts(spark, folder, n):
-    qs = read_log(spark, folder, "user_behavior").approxQuantile("seq", [i / n for i in range(1, n)], 0.0)
-    return [int(q) for q in qs]
-
-
-def _same(df, folder, sql):
-    scols, srows = rows_of(df)
-    dcols, drows = duck(folder, sql)
-    assert canon(srows, scols, scols) == canon(drows, dcols, scols)
-
-
-@pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_hot_items_over_many_batches(spark, data_dir, work, which):
-    src = os.path.join(data_dir, which)
-    landed = _land_in_parts(spark, src, "user_behavior", os.path.join(work, "in"), _seq_cuts(spark, src, 4))
-    out = live.stream_hot_items(spark, landed, root=os.path.join(work, "job"))
-    _same(out, src, items.STREAM_HOT_ITEMS_SQL)
-
-
-def test_hot_items_resumes_after_stop(spark, sf0001, work):
-    cuts = _seq_cuts(spark, sf0001, 3)
-    landed = _land_in_parts(spark, sf0001, "user_behavior", os.path.join(work, "in"), cuts)
-    folder = os.path.join(landed, "user_behavior.parquet")
-    last = sorted(os.listdir(folder))[-1]
-    held = os.path.join(work, last)
-    shutil.move(os.path.join(folder, last), held)
-    root = os.path.join(work, "job")
-    job = live.hot_items_job(spark, root)
-    run(job, stream_log(spark, landed, "user_behavior"), os.path.join(root, "source"), until_end=False,
-        processing_time="1 second").processAllAvailable()
-    for q in spark.streams.active:
-        q.stop()
-    first = job.output("ranking").count()
-    shutil.move(held, os.path.join(folder, last))
-    job = live.hot_items_job(spark, root)
-    run(job, stream_log(spark, landed, "user_behavior"), os.path.join(root, "source"))
-    assert first > 0
-    _same(job.output("ranking"), sf0001, items.STREAM_HOT_ITEMS_SQL)
-
-
-def test_retried_batch_is_a_no_op(spark, sf0001, work):
-    root = os.path.join(work, "job")
-    job = live.hot_items_job(spark, root)
-    batch = read_log(spark, sf0001, "user_behavior")
-    job.handle(batch, 0)
-    before = job.output("ranking").count()
-    job.handle(batch, 0)
-    job.flush()
-    job.flush()
-    _same(job.output("ranking"), sf0001, items.STREAM_HOT_ITEMS_SQL)
-    assert before <= job.output("ranking").count()
-
-
-def _cuts_of(spark, folder, name, n):
-    qs = read_log(spark, folder, name).approxQuantile("seq", [i / n for i in range(1, n)], 0.0)
-    return [int(q) for q in qs]
-
-
-@pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_hot_pages_over_many_batches(spark, data_dir, work, which):
-    src = os.path.join(data_dir, which)
-    landed = _land_in_parts(spark, src, "access_lines", os.path.join(work, "in"),
-                            _cuts_of(spark, src, "access_lines", 4))
-    job = live.run_hot_pages(spark, landed, root=os.path.join(work, "job"))
-    _same(job.output("ranking"), src, pages.STREAM_HOT_PAGES_SQL)
-    _same(job.output("late"), src, pages.LATE_PAGE_EVENTS_SQL)
-    # The last ranking printed for a window is its final ranking.
-    rev = job.output_with_batch("revisions")
-    last = rev.groupBy("window_end").agg(F.max("batch").alias("batch"))
-    final_printed = rev.join(last, ["window_end", "batch"]).drop("batch")
-    assert sorted(map(tuple, final_printed.collect())) == sorted(map(tuple, job.output("ranking").collect()))
-
-
-def test_page_window_counts_retried_increment(spark, sf0001, work):
-    root = os.path.join(work, "table")
-    first = pages.page_window_counts(spark, sf0001, root=root)
-    _same(first, sf0001, pages.PAGE_WINDOW_COUNTS_SQL)
-    table = VersionedTable(spark, root, pages.WINDOW_COUNTS_SCHEMA)
-    version = table.version()
-    events = pages.access_events(spark, sf0001)
-    inc_id, inc = seq_increments(events, 4)[-1]
-    assert not pages.merge_window_counts(table, inc, inc_id, None)
-    assert table.version() == version
-    _same(table.current(), sf0001, pages.PAGE_WINDOW_COUNTS_SQL)
-
-
-@pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_ad_statistics_over_many_batches(spark, data_dir, work, which):
-    src = os.path.join(data_dir, which)
-    landed = _land_in_parts(spark, src, "ad_clicks", os.path.join(work, "in"), _cuts_of(spark, src, "ad_clicks", 4))
-    job = live.run_ad_statistics(spark, landed, root=os.path.join(work, "job"))
-    _same(job.output("counts"), src, ads.STREAM_AD_CLICKS_BY_PROVINCE_SQL)
-    _same(job.output("warnings"), src, ads.AD_BLACKLIST_WARNINGS_SQL)
-
-
-@pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_login_fail_over_many_batches(spark, data_dir, work, which):
-    src = os.path.join(data_dir, which)
-    landed = _land_in_parts(spark, src, "logins", os.path.join(work, "in"), _cuts_of(spark, src, "logins", 4))
-    job = live.run_login_fail(spark, landed, root=os.path.join(work, "job"))
-    got = sorted(map(tuple, job.output_with_batch("warnings").drop("batch").collect()))
-    want = sorted(map(tuple, logins.login_fail_warnings(spark, src).select(*job.columns).collect()))
-    assert got == want
-    assert len(got) > 0
-    # A resumed run over the same input emits nothing twice.
-    job = live.run_login_fail(spark, landed, root=os.path.join(work, "job"))
-    assert sorted(map(tuple, job.output("warnings").collect())) == want
-
-
-def test_files_in_any_order_and_later_rows(spark, sf0001, work):
-    """A table that Spark wrote as many files, handled in two runs, gives what one run over one file gives."""
-    rows = read_log(spark, sf0001, "user_behavior")
-    half = _seq_cuts(spark, sf0001, 2)[0]
-    folder, root = os.path.join(work, "in"), os.path.join(work, "job")
-    table = os.path.join(folder, "user_behavior.parquet")
-    rows.where(F.col("seq") < half).repartition(5).write.parquet(table)
-    for build in (live.stream_hot_items, live.stream_page_views, live.stream_unique_visitors):
-        build(spark, folder, root=os.path.join(root, build.__name__))
-    rows.where(F.col("seq") >= half).repartition(5).write.mode("append").parquet(table)
-    for build in (live.stream_hot_items, live.stream_page_views, live.stream_unique_visitors):
-        again = build(spark, folder, root=os.path.join(root, build.__name__))
-        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, build(spark, sf0001).collect()))
-
-
-def test_first_batch_without_readable_lines(spark, work):
-    job = live.hot_pages_job(spark, os.path.join(work, "job"))
-    job.handle(live.access_rows(spark.createDataFrame([(1, "cut off")], "seq long, line string")), 0)
-    assert job.output("revisions").count() == 0
-
-
-def test_misdated_click_repeats_no_warning(spark, work):
-    """Made-up clicks: one key over the cap in two batches, a click dated ten days ahead between them."""
-    job = CappedClickJob(spark, os.path.join(work, "job"))
-    schema = "seq long, user_id long, ad_id long, province string, city string, ts_s long"
-    clicks = lambda low, high, at: spark.createDataFrame([(i, 1, None, "x", "y", at + i) for i in range(low, high)], schema)
-    for i, batch in enumerate((clicks(0, 150, 1_750_000_000), clicks(150, 151, 1_750_864_000), clicks(151, 300, 1_750_000_000))):
-        job.handle(batch.unionByName(clicks(0, 0, 0)), i)
-    assert job.output("warnings").where("seq < 300").groupBy("day").count().where("count > 1").isEmpty()
-
-
-def test_hot_items_changelog_folds_to_ranking(spark, sf0001, work):
-    landed = _land_in_parts(spark, sf0001, "user_behavior", os.path.join(work, "in"), _seq_cuts(spark, sf0001, 4))
-    changes = live.hot_items_changelog(spark, landed, root=os.path.join(work, "job"))
+from tidemark.streaming.clicks import cap_clicks
+from tidemark.streaming.logins import all_warnings, watch_logins
+
+JOBS = [
+    (live.stream_hot_items, "user_behavior", items.STREAM_HOT_ITEMS_SQL),
+    (live.stream_page_views, "user_behavior", traffic.STREAM_PAGE_VIEWS_SQL),
+    (live.stream_unique_visitors, "user_behavior", traffic.STREAM_UNIQUE_VISITORS_SQL),
+    (live.stream_hot_pages, "access_lines", pages.STREAM_HOT_PAGES_SQL),
+    (live.page_window_counts, "access_lines", pages.PAGE_WINDOW_COUNTS_SQL),
+    (live.stream_ad_clicks_by_province, "ad_clicks", ads.STREAM_AD_CLICKS_BY_PROVINCE_SQL),
+    (live.ad_blacklist_table, "ad_clicks", ads.AD_BLACKLIST_TABLE_SQL),
+]
+CLICKS = "seq long, user_id long, ad_id long, province string, city string, ts_s long"
+
+
+class Landing:
+    """A log that lands in three parts, each in files of no particular order."""
+
+    def __init__(self, source, name, folder):
+        self.source, self.name, self.folder = source, name, str(folder)
+        self.cuts = [int(x) for x in source.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)]
+
+    def land(self, part):
+        low, high = ([None, *self.cuts][part], [*self.cuts, None][part])
+        rows = self.source.where((F.lit(low is None) | (F.col("seq") >= (low or 0))) & (F.lit(high is None) | (F.col("seq") < (high or 0))))
+        rows.repartition(2).write.mode("append").parquet(f"{self.folder}/{self.name}.parquet")
+
+
+@pytest.mark.parametrize("job, name, statement", JOBS, ids=[j[0].__name__ for j in JOBS])
+def test_job_goes_on_after_each_part(spark, sf0001, tmp_path, job, name, statement):
+    log = Landing(read_log(spark, sf0001, name), name, tmp_path / "in")
+    for part in range(3):
+        log.land(part)
+        found = job(spark, log.folder, root=str(tmp_path / "job"))
+    assert_same(found, sf0001, statement)
+    assert_same(job(spark, log.folder, root=str(tmp_path / "job")), sf0001, statement)  # nothing new has landed
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_login_warnings_equal_the_batch_rule(spark, data_dir, tmp_path, sample):
+    folder, root = os.path.join(data_dir, sample), str(tmp_path / "job")
+    log = Landing(read_log(spark, folder, "logins"), "logins", tmp_path / "in")
+    given = []
+    for part in range(3):
+        log.land(part)
+        done = watch_logins(stream_log(spark, log.folder, "logins", 1000), root)
+        given.append(done.read().drop("batch").collect())
+    wanted = logins.login_fail_warnings(spark, folder)
+    assert sorted(map(tuple, all_warnings(done, root).select(*wanted.columns).collect())) == sorted(map(tuple, wanted.collect()))
+    # Warnings are given out before the end, and stay.
+    assert given[2] and {*given[0]} <= {*given[1]} <= {*given[2]}
+
+
+def test_warnings_and_late_requests_are_stored_beside_the_counts(spark, sf0001, tmp_path):
+    assert_same(live.watch_clicks(spark, sf0001, str(tmp_path / "clicks"))[1], sf0001, ads.AD_BLACKLIST_WARNINGS_SQL)
+    assert_same(live.watch_pages(spark, sf0001, str(tmp_path / "pages"))[1], sf0001, pages.LATE_PAGE_EVENTS_SQL)
+
+
+def test_late_clicks_continue_an_ended_day(spark, tmp_path):
+    """Made-up clicks: two users click on one day, then one click comes ten days later, then both click on that first day again."""
+    first, folder = 1_750_000_000, f"{tmp_path}/ad_clicks.parquet"
+    batches = [[(1, 150, first), (2, 60, first)], [(3, 1, first + 864_000)], [(1, 150, first), (2, 60, first)], [(2, 5, first), (4, 101, first)]]
+    seq = 0
+    for batch in batches:
+        rows = []
+        for user, times, at in batch:
+            rows += [(seq + i, user, 1, "x", "y", at + i) for i in range(times)]
+            seq += times
+        spark.createDataFrame(rows, CLICKS).coalesce(1).write.mode("append").parquet(folder)
+        tables = cap_clicks(stream_log(spark, str(tmp_path), "ad_clicks", 1000), f"{tmp_path}/job")
+    warned = tables["warnings"].read().orderBy("user_id").select("user_id", "seq").collect()
+    assert [tuple(r) for r in warned] == [(1, 100), (2, 150 + 60 + 1 + 150 + 40), (4, seq - 1)]
+    # Only the day of the newest click is still in the state.
+    left = spark.read.format("statestore").option("stateVarName", "clicks").load(f"{tmp_path}/job/capping")
+    assert [r.user_id for r in left.select("key.*").collect()] == [3]
+
+
+def test_rows_out_of_order_are_refused(spark, sf0001, tmp_path):
+    log = Landing(read_log(spark, sf0001, "user_behavior"), "user_behavior", tmp_path / "in")
+    log.land(1)
+    live.stream_page_views(spark, log.folder, root=str(tmp_path / "job"))
+    log.land(0)
+    with pytest.raises(StreamingQueryException, match="arrival order"):
+        live.stream_page_views(spark, log.folder, root=str(tmp_path / "job"))
+
+
+def test_lines_that_cannot_be_read(spark, tmp_path):
+    spark.createDataFrame([(1, "cut off")], "seq long, line string").write.parquet(f"{tmp_path}/access_lines.parquet")
+    assert live.stream_hot_pages(spark, str(tmp_path)).count() == 0
+
+
+def test_hot_items_changelog_folds_to_ranking(spark, sf0001, tmp_path):
+    log = Landing(read_log(spark, sf0001, "user_behavior"), "user_behavior", tmp_path / "in")
+    for part in range(3):
+        log.land(part)
+        changes = live.hot_items_changelog(spark, log.folder, root=str(tmp_path / "job"))
     assert changes.select("batch").distinct().count() > 1
     sign = F.when(F.col("op") == "+", 1).otherwise(-1)
     net = changes.groupBy("window_end", "item_id", "cnt", "row_num").agg(F.sum(sign).alias("net"))
     assert net.where("net NOT IN (0, 1)").count() == 0
-    _same(net.where("net = 1").drop("net"), sf0001, items.HOT_ITEMS_SQL)
+    assert_same(net.where("net = 1").drop("net"), sf0001, items.HOT_ITEMS_SQL)
+
+
+def plain_page_changes(requests, size=600, slide=5, lateness=60, n=3):
+    """The changes of each window's ranking, one arrival after the other. ``requests``: seq, url or None, event time; in order."""
+    newest, counts, published, found = None, {}, {}, []
+
+    def compare(seq, ends):
+        for e in sorted(ends):
+            now = {(u, c, i) for i, (u, c) in enumerate(sorted(counts.get(e, {}).items(), key=lambda x: (-x[1], x[0]))[:n], 1)}
+            before = published.get(e, set())
+            found.extend([(seq, e, False, *x) for x in before - now] + [(seq, e, True, *x) for x in now - before])
+            published[e] = now
+
+    for seq in sorted({r[0] for r in requests}):
+        arrived, before = [r for r in requests if r[0] == seq], newest
+        for _, url, t in arrived:
+            for e in range(t // slide * slide + slide, t // slide * slide + size + 1, slide):
+                if url and (before is None or before <= e + lateness):
+                    counts.setdefault(e, {})[url] = counts.get(e, {}).get(url, 0) + 1
+            newest = t if newest is None else max(newest, t)
+        compare(seq, [e for e in counts if newest >= e + 1])
+    compare(None, [e for e in counts if e not in published])
+    return found
+
+
+def test_page_changes_arrival_by_arrival(spark, tmp_path):
+    """Made-up lines of twenty minutes, many of them late, that land in two parts."""
+    import random
+
+    chance, rows = random.Random(3), []
+    for i in range(400):
+        t = 1_750_000_000 + 3 * i - (chance.choice([1, 4, 30, 70, 300]) if chance.random() < 0.3 else 0)
+        rows.append((i // 2, chance.choice(["/a", "/b", "/c", "/d", "/e.css"]), t))
+    stamp = lambda t: F.date_format(F.timestamp_seconds(t), "dd/MM/yyyy:HH:mm:ss")
+    lines = spark.createDataFrame(rows, "seq long, url string, t long").select("seq", F.concat(F.lit("1.1.1.1 - - "), stamp(F.col("t")), F.lit(" +0000 GET "), "url").alias("line"))
+    for part in ("seq < 90", "seq >= 90"):
+        lines.where(part).write.mode("append").parquet(f"{tmp_path}/access_lines.parquet")
+        found = live.hot_pages_changelog(spark, str(tmp_path), root=f"{tmp_path}/job")
+    found = found.select("seq", F.unix_seconds("window_end"), "is_add", "url", "cnt", "row_num").collect()
+    wanted = plain_page_changes([(s, None if u.endswith(".css") else u, t) for s, u, t in rows])
+    assert sorted(map(tuple, found), key=repr) == sorted(wanted, key=repr) and any(not x[2] for x in wanted)
+
+
+def test_command_line_passes_parameters(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.cli.build_session", lambda master: spark)
+    main(["hot-items-sql-table", "--input", sf0001, "--output", f"{tmp_path}/table", "--size", "30 minutes", "--slide", "10 minutes", "--top", "2"])
+    found = spark.read.parquet(f"{tmp_path}/table")
+    wanted = items.hot_items(spark, sf0001, size="30 minutes", slide="10 minutes", n=2).select(*found.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
+    main(["page-views", "--input", sf0001, "--output", f"{tmp_path}/job"])
+    assert_same(spark.read.parquet(f"{tmp_path}/job/result-*"), sf0001, traffic.STREAM_PAGE_VIEWS_SQL)
+    with pytest.raises(SystemExit):
+        parser().parse_args(["page-views", "--input", "a", "--output", "b", "--top", "3"])

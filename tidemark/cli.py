@@ -1,126 +1,98 @@
-"""Run a streaming job standalone: ``python -m tidemark.cli JOB --input FOLDER --output DIR``.
+"""Run a job standalone: ``python -m tidemark.cli JOB --input FOLDER --output DIR``.
 
-``--input`` is a folder of raw logs (files may keep landing there while a
-job runs with ``--follow``); ``--output`` is the job's own folder in shared
-storage, holding its state, its outputs (``out/<name>/batch=<id>``) and the
-stream checkpoint. With ``--follow`` the job keeps running on newly landed
-files; stopped and started again with the same ``--output``, it resumes
-after the last committed micro-batch, so no row is lost or counted twice.
-Without ``--follow`` the job handles the rows present in arrival order and
-emits open windows and bursts as they stand; run again after more rows have
-landed, it goes on where it stopped. Jobs named ``...-table`` compute one
-table over the whole log and write it to ``--output``, a new folder. Jobs named ``ingest-...``
-append newly landed lines to the table below ``--output``, its rejected lines included.
-``publish-behavior`` and ``topic-ingest`` take the topic's Spark format and options, for
-example ``--topic-format kafka --topic-option kafka.bootstrap.servers=HOST:PORT``.
+``--input`` is a folder of raw logs, to which files may be added; ``--output`` is the job's own folder in shared storage.
+
+* Streaming jobs handle what has landed since their last run with the same ``--output``, so they can be run
+  again and again, stopped, or left running with ``--follow``: no row is lost or counted twice. Their progress,
+  Spark's state and the tables of final results lie in that folder. Each run of a job that doesn't follow also writes the
+  result as it stands, open windows and bursts included, to a folder of its own there, ``result-TIME``.
+* Jobs named ``...-table`` compute one table over the whole log and write it to ``--output``, a new folder.
+* Jobs named ``ingest-...`` append newly landed lines to the table below ``--output``, its rejected lines included.
+* ``publish-behavior`` and ``topic-ingest`` take the topic's Spark format and options, for
+  example ``--topic-format kafka --topic-option kafka.bootstrap.servers=HOST:PORT``.
+
+A job takes only the parameters that its help names; others are an error.
 """
 
 from __future__ import annotations
 
 import argparse
-import os
+import time
 
+from tidemark.functions.time import duration_s
 from tidemark.operators.ingest import ADCLICK, BEHAVIOR, LOGIN
 from tidemark.plans import items, landing, live, marketing, pages, traffic
 from tidemark.session import build_session
-from tidemark.sources.tables import read_log, stream_log
 from tidemark.sources.topic import Topic
-from tidemark.streaming import jobs
-
-
-def given(value, default):
-    """``value`` unless it was left out; zero counts as given."""
-    return default if value is None else value
-
-
-def _window_job(args, spark):
-    if args.job == "hot-items":
-        return live.hot_items_job(spark, args.output, args.size or "1 hour", args.slide or "5 minutes", given(args.top, 5)), \
-            "user_behavior"
-    if args.job == "hot-pages":
-        return live.hot_pages_job(spark, args.output, args.size or "10 minutes", args.slide or "5 seconds",
-                                  given(args.top, 3), given(args.lateness, 60)), None
-    if args.job == "ad-statistics":
-        return jobs.CappedClickJob(spark, args.output, args.size or "1 hour", args.slide or "5 seconds",
-                                   given(args.cap, 100)), "ad_clicks"
-    if args.job == "login-fail":
-        return jobs.LoginBurstJob(spark, args.output, given(args.within, 2), given(args.delay, 3)), "logins"
-    if args.job == "page-views":
-        return live.page_views_job(spark, args.output), "user_behavior"
-    if args.job == "unique-visitors":
-        return live.unique_visitors_job(spark, args.output), "user_behavior"
-    if args.job == "marketing":
-        return live.marketing_job(spark, args.output, args.size or "1 hour", args.slide or "5 seconds"), \
-            "market_events"
-    if args.job == "hot-items-changelog":
-        return live.hot_items_changelog_job(spark, args.output, args.size or "1 hour", args.slide or "5 minutes",
-                                            given(args.top, 5)), "user_behavior"
-    raise ValueError(args.job)
-
-
-STREAM_JOBS = ["hot-items", "hot-pages", "ad-statistics", "login-fail", "page-views", "unique-visitors",
-               "marketing", "hot-items-changelog"]
-
 
-# Jobs over the whole stored log, with the parameters that each takes. Late rows count in full.
+#: Each job with the parameters that it takes.
+STREAM_JOBS = {
+    "hot-items": (live.stream_hot_items, ("size", "slide", "top")),
+    "hot-pages": (live.stream_hot_pages, ("size", "slide", "top", "lateness")),
+    "page-counts": (live.page_window_counts, ("size", "slide", "lateness")),
+    "hot-pages-changelog": (live.hot_pages_changelog, ()),
+    "ad-statistics": (live.stream_ad_clicks_by_province, ("size", "slide", "cap")),
+    "ad-blacklist": (live.ad_blacklist_table, ("cap",)),
+    "login-fail": (live.stream_login_fail_warnings, ("within", "delay")),
+    "page-views": (live.stream_page_views, ()),
+    "unique-visitors": (live.stream_unique_visitors, ()),
+    "marketing": (live.stream_marketing_by_channel, ("size", "slide")),
+    "hot-items-changelog": (live.hot_items_changelog, ("size", "slide", "top")),
+}
+#: Jobs over the whole stored log, in which late rows count in full.
 BATCH_JOBS = {
     "hot-items-table": (items.hot_items, ("size", "slide", "top")),
-    "hot-items-sql-table": (items.hot_items_sql, ()),
+    "hot-items-sql-table": (items.hot_items_sql, ("size", "slide", "top")),
     "page-views-table": (traffic.page_views, ()),
     "unique-visitors-table": (traffic.unique_visitors, ()),
     "marketing-table": (marketing.marketing_by_channel, ("size", "slide")),
 }
+INGEST_JOBS = {"ingest-behavior": BEHAVIOR, "ingest-ad-clicks": ADCLICK, "ingest-logins": LOGIN}
+PARAMETERS = {"size": str, "slide": str, "top": int, "cap": int, "lateness": int, "within": int, "delay": int}
 
 
-INGEST_JOBS = {"ingest-behavior": BEHAVIOR, "ingest-ad-clicks": ADCLICK, "ingest-logins": LOGIN}
+def parser() -> argparse.ArgumentParser:
+    p = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
+    jobs = p.add_subparsers(dest="job", required=True)
+    for name in (*STREAM_JOBS, *BATCH_JOBS, *INGEST_JOBS, "ingest-access-log", "publish-behavior", "topic-ingest"):
+        job = jobs.add_parser(name)
+        job.add_argument("--input", required=True, help="folder of raw logs (or of landed lines)")
+        job.add_argument("--output", required=True, help="the job's folder in shared storage")
+        job.add_argument("--master", help="Spark master; default: as configured by spark-submit")
+        for parameter in (STREAM_JOBS | BATCH_JOBS).get(name, (None, ()))[1]:
+            job.add_argument(f"--{parameter}", type=PARAMETERS[parameter])
+        if name in STREAM_JOBS:
+            job.add_argument("--follow", action="store_true", help="keep running on newly landed files")
+            job.add_argument("--every", default="10 seconds", help="how often to look for them")
+        if name in ("publish-behavior", "topic-ingest"):
+            job.add_argument("--topic-format", default="parquet", help="Spark format of the topic")
+            job.add_argument("--topic-option", action="append", default=[], metavar="KEY=VALUE", help="option of that format, such as path; may be repeated")
+    return p
 
 
 def main(argv: list[str] | None = None) -> None:
-    p = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
-    p.add_argument("job", choices=[*STREAM_JOBS, *BATCH_JOBS, *INGEST_JOBS, "ingest-access-log", "publish-behavior", "topic-ingest"])
-    p.add_argument("--input", required=True, help="folder of raw logs (or of landed lines)")
-    p.add_argument("--output", required=True, help="the job's folder in shared storage")
-    p.add_argument("--master", default=None, help="Spark master; default: as configured by spark-submit")
-    p.add_argument("--follow", action="store_true", help="keep running on newly landed files")
-    p.add_argument("--every", default="10 seconds", help="trigger interval with --follow")
-    p.add_argument("--size"), p.add_argument("--slide")
-    p.add_argument("--top", type=int), p.add_argument("--cap", type=int), p.add_argument("--lateness", type=int)
-    p.add_argument("--within", type=int), p.add_argument("--delay", type=int)
-    p.add_argument("--topic-format", default="parquet", help="Spark format of the topic (publish-behavior, topic-ingest)")
-    p.add_argument("--topic-option", action="append", default=[], metavar="KEY=VALUE", help="option of that format, such as path; may be repeated")
-    args = p.parse_args(argv)
+    args = parser().parse_args(argv)
     spark = build_session(args.master)
-
     if args.job in ("publish-behavior", "topic-ingest"):
         topic = Topic(args.topic_format, dict(option.split("=", 1) for option in args.topic_option))
         if args.job == "publish-behavior":
             landing.publish_behavior_lines(spark, args.input, topic, f"{args.output}/published")
         else:
             landing.ingest_topic(spark, topic, args.output)
-        return
-
-    if args.job in INGEST_JOBS:
+    elif args.job in INGEST_JOBS:
         landing.ingest_format(spark, args.input, INGEST_JOBS[args.job], args.output)
-        return
-    if args.job == "ingest-access-log":
+    elif args.job == "ingest-access-log":
         pages.ingest_access_lines(spark, args.input, args.output)
-        return
-
-    if args.job in BATCH_JOBS:
-        build, names = BATCH_JOBS[args.job]
+    else:
+        build, names = (STREAM_JOBS | BATCH_JOBS)[args.job]
         chosen = {"n" if name == "top" else name: getattr(args, name) for name in names if getattr(args, name) is not None}
-        build(spark, args.input, **chosen).write.mode("errorifexists").parquet(args.output)
-        return
-
-    job, table = _window_job(args, spark)
-    if not args.follow:
-        rows = live.access_rows(read_log(spark, args.input, "access_lines")) if table is None else read_log(spark, args.input, table)
-        jobs.run_stored(job, rows)
-        for name in job.outputs:
-            print(name, job.output(name).count(), "rows under", os.path.join(args.output, "out", name))
-        return
-    stream = live.access_rows(stream_log(spark, args.input, "access_lines")) if table is None else stream_log(spark, args.input, table)
-    jobs.run(job, stream, os.path.join(args.output, "source"), until_end=False, processing_time=args.every).awaitTermination()
+        if args.job in BATCH_JOBS:
+            build(spark, args.input, **chosen).write.parquet(args.output)
+            return
+        while args.follow:
+            build(spark, args.input, root=args.output, **chosen)
+            time.sleep(duration_s(args.every))
+        build(spark, args.input, root=args.output, **chosen).write.parquet(f"{args.output}/result-{time.time_ns()}")
 
 
 if __name__ == "__main__":

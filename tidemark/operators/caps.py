@@ -56,39 +56,3 @@ def warnings(clicks: DataFrame, cap: int = 100, zone_hours: float = 8) -> DataFr
         .where(F.col("click_no") == cap + 1)
         .select(*KEY, "seq", F.format_string(WARNING_TEMPLATE, F.lit(cap)).alias("warning_msg"))
     )
-
-
-BLACKLIST_SCHEMA = "user_id BIGINT, ad_id BIGINT, day DATE, clicks BIGINT, first_blocked_seq BIGINT, last_ts_s BIGINT"
-
-
-def merge_blacklist(old: DataFrame, increment: DataFrame, cap: int = 100, zone_hours: float = 8) -> DataFrame:
-    """Fold an increment of clicks, all later in arrival than ``old``, into the stored counts.
-
-    The stored table keeps every key's running total, the seq of its click
-    ``cap + 1`` once reached, and its latest event time. Only the first
-    ``cap + 1`` clicks of a key in the increment are needed for the blocked
-    seq, so they are gathered into a bounded array.
-    """
-    firsts = (
-        first_clicks(increment, cap + 1, zone_hours)
-        .groupBy(*KEY).agg(F.sort_array(F.collect_list("seq")).alias("_first"))
-    )
-    totals = with_day(increment, zone_hours).groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("_n"), F.max("ts_s").alias("_last"))
-    inc = join_null_safe(totals, firsts, KEY)
-    merged = join_null_safe(old, inc, KEY, "full")
-    before = F.coalesce(F.col("clicks"), F.lit(0))
-    pos = F.lit(cap + 1) - before  # position of click cap+1 within the increment
-    blocked_now = F.when((pos >= 1) & (pos <= F.size("_first")), F.element_at("_first", pos.cast("int")))
-    return merged.select(
-        *KEY,
-        (before + F.coalesce(F.col("_n"), F.lit(0))).alias("clicks"),
-        F.coalesce(F.col("first_blocked_seq"), blocked_now).alias("first_blocked_seq"),
-        F.greatest(F.col("last_ts_s"), F.col("_last")).alias("last_ts_s"),
-    )
-
-
-def blacklist_view(stored: DataFrame, cap: int = 100) -> DataFrame:
-    """Keys over the cap, with the number of dropped clicks."""
-    return stored.where(F.col("clicks") > cap).select(
-        *KEY, "clicks", (F.col("clicks") - F.lit(cap)).alias("dropped"), "first_blocked_seq", "last_ts_s")

@@ -1,9 +1,9 @@
 """Ad click statistics behind the click-fraud cap.
 
 Every statistic counts only the clicks that pass the cap (the first 100 per
-user, ad and UTC+8 day in arrival order); the warnings, the audit of dropped
-clicks and the stored blacklist report the rest. Provinces and cities are
-grouped exactly as stored, nulls forming their own group.
+user, ad and UTC+8 day in arrival order); the warnings and the audit of dropped
+clicks report the rest. Provinces and cities are grouped exactly as stored,
+nulls forming their own group.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from tidemark.operators import caps
 from tidemark.operators.order import prior_max
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import sliding_sum, tumbling_end
-from tidemark.session import scratch_dir
-from tidemark.sources.store import VersionedTable, seq_increments
 from tidemark.sources.tables import read_log
 
 STORED = ["seq", "user_id", "ad_id", "province", "city", "ts_s"]
@@ -93,24 +91,6 @@ def ad_clicks_by_province_late_audit(spark: SparkSession, folder: str, size="1 h
         .where(F.col("missed_windows").between(1, size_s // slide_s - 1))
 
 
-def merge_into_blacklist(table: VersionedTable, increment: DataFrame, increment_id: str,
-                         cap: int = 100, zone_hours: float = 8) -> bool:
-    """Upsert one increment of clicks into the stored blacklist; a retry is a no-op."""
-    if table.has(increment_id):
-        return False
-    merged = caps.merge_blacklist(table.current(), increment, cap, zone_hours)
-    return table.commit(merged, increment_id)
-
-
-def ad_blacklist_table(spark: SparkSession, folder: str, cap: int = 100, zone_hours: float = 8,
-                       increments: int = 4, root: str | None = None) -> DataFrame:
-    """The stored daily blacklist after merging the click log increment by increment."""
-    table = VersionedTable(spark, root or scratch_dir(spark, "blacklist"), caps.BLACKLIST_SCHEMA)
-    for inc_id, inc in seq_increments(ad_clicks(spark, folder), increments):
-        merge_into_blacklist(table, inc, inc_id, cap, zone_hours)
-    return caps.blacklist_view(table.current(), cap)
-
-
 _DAY8 = "CAST(DATE '1970-01-01' + CAST((ts_s + 28800) // 86400 AS INTEGER) AS DATE)"
 _NUMBERED = f"""
 SELECT *, CAST(row_number() OVER (PARTITION BY user_id, ad_id, day ORDER BY seq) AS INTEGER) AS click_no
