@@ -31,7 +31,12 @@ PARTS = 1 << PART_BITS
 FULL = 32767
 #: Bits that mark the keys of wanted texts.
 MARKS = 1 << 25
-SET = "key_a long, key_b long, size int, set_a long, set_b long, prefix array<long>, parts array<short>"
+SET = "key_a long, key_b long, size int, set_a long, set_b long, prefix array<long>, parts array<short>, profile binary"
+#: The last bits of an n-gram's hash that don't matter when it is looked for elsewhere, and the most bits that mark those found.
+LOOSE = 24
+MOST_MARKS = 1 << 30
+#: Sets that are compared with one other set in one place. A set with more pairs is sent to several places.
+NEIGHBOURS = 256
 
 
 def ngram_hashes(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,19 +96,56 @@ def ordered_sets(n: int, percent: int, counts: np.ndarray):
                     d[some] = np.add.reduceat(mix(hashes + np.uint64(i + 1)), first[some])
             prefix = hashes[np.arange(len(hashes)) - np.repeat(first, size) < np.repeat(ahead, size)]
             parts = np.bincount(of * PARTS + (hashes >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=len(batch) * PARTS)
+            # Finer parts for larger sets, about four n-grams to each, in a byte.
+            bits = np.ceil(np.log2(np.maximum(size / 4, 1))).astype(np.uint64)
+            ends = np.concatenate([[0], np.cumsum(1 << bits.astype(np.int64))])
+            part = np.where(bits[of] > 0, hashes >> (np.uint64(64) - np.maximum(bits[of], np.uint64(1))), np.uint64(0)).astype(np.int64)
+            profile = np.minimum(np.bincount(ends[of] + part, minlength=ends[-1]), 255).astype(np.uint8)
             offsets = np.concatenate([[0], np.cumsum(ahead)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("key_a"), batch.column("key_b"), pa.array(size.astype(np.int32)), *(pa.array(d.view(np.int64)) for d in digest),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(prefix.view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * PARTS), pa.array(np.minimum(parts, FULL).astype(np.int16))),
+                    pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(profile)]),
                 ],
-                ["key_a", "key_b", "size", "set_a", "set_b", "prefix", "parts"],
+                ["key_a", "key_b", "size", "set_a", "set_b", "prefix", "parts", "profile"],
             )
 
     return work
 
 
+def marks_of_shared(sets: DataFrame) -> np.ndarray:
+    """Bits that mark the n-grams in the prefixes of more than one row, at least sixteen for each as far as MOST_MARKS goes."""
+    slots = sets.select(F.explode("prefix").alias("gram")).select(F.shiftrightunsigned("gram", LOOSE).alias("slot"))
+    often = stored(slots.groupBy("slot").count().where("count > 1").select("slot"), "shared-grams")
+    size = min(MOST_MARKS, max(1 << 20, 1 << (16 * often.count()).bit_length()))
+    at, bit = F.shiftright(F.pmod("slot", F.lit(size)), 6).alias("at"), F.expr("shiftleft(1L, cast(pmod(slot, 64) AS int))")
+    bits = often.groupBy(at).agg(F.bit_or(bit).alias("bits")).toPandas()
+    marked = np.zeros(size >> 6, np.uint64)
+    marked[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    return marked
+
+
+def shared_prefixes(marked: np.ndarray):
+    """Leaves only marked n-grams in each prefix, with their positions: the others meet nobody."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            ends = prefix.offsets.to_numpy() - prefix.offsets[0].as_py()
+            grams = prefix.flatten().to_numpy()
+            slot = (grams.view(np.uint64) >> np.uint64(LOOSE)) % np.uint64(len(marked) * 64)
+            stay = np.flatnonzero(marked[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+            places = (stay - np.repeat(ends[:-1], np.diff(ends))[stay]).astype(np.int32)
+            offsets = pa.array(np.searchsorted(stay, ends).astype(np.int32))
+            at = batch.schema.get_field_index("prefix")
+            batch = batch.set_column(at, "prefix", pa.ListArray.from_arrays(offsets, pa.array(grams[stay])))
+            yield batch.append_column("places", pa.ListArray.from_arrays(offsets, pa.array(places)))
+
+    return work
+
+
 def full_sets(n: int):
     """Each text's sorted set of n-gram hashes."""
 
@@ -113,26 +155,62 @@ def full_sets(n: int):
             order = np.argsort(of, kind="stable")
             ends = np.searchsorted(of[order], np.arange(len(batch) + 1))
             sets = [np.unique(hashes[order[a:b]]).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], ["node", "hashes"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("homes"), pa.array(sets, pa.binary())], ["node", "homes", "hashes"])
 
     return work
 
 
 def verified(percent: int):
-    """Pairs whose sets are similar enough."""
+    """Pairs whose sets are similar enough. The set that a home is named after comes first, then those to compare with it."""
 
-    def similar(x: bytes, y: bytes) -> bool:
-        both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]), kind="stable")
+    def similar(x: np.ndarray, y: np.ndarray) -> bool:
+        both = np.sort(np.concatenate([x, y]), kind="stable")
         common = int((both[1:] == both[:-1]).sum())
         return 100 * common >= percent * (len(both) - common)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.empty(0, np.uint64)
         for batch in batches:
-            yield batch.filter(pa.array([similar(x.as_py(), y.as_py()) for x, y in zip(batch["of_x"], batch["of_y"], strict=True)], pa.bool_())).select(["x", "y"])
+            pairs = []
+            for home, node, hashes in zip(batch["home"].to_pylist(), batch["node"].to_pylist(), batch["hashes"], strict=True):
+                hashes = np.frombuffer(hashes.as_buffer(), np.uint64)
+                if home == node:
+                    own = hashes.copy()
+                elif similar(own, hashes):
+                    pairs.append((min(home, node), max(home, node)))
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in range(2)], ["x", "y"])
 
     return work
 
 
+def perhaps_similar(percent: int):
+    """Pairs whose profiles allow the overlap that they need: the suffix filter with parts as fine as the sets are large."""
+
+    def possible(x: dict, y: dict) -> bool:
+        small, large = sorted((np.frombuffer(z["profile"], np.uint8) for z in (x, y)), key=len)
+        if max(small.max(), large.max()) == 255:  # full parts may share more than they tell
+            return True
+        shared = np.minimum(small, large.reshape(len(small), -1).sum(axis=1)).sum()
+        return (100 + percent) * int(shared) >= percent * (x["size"] + y["size"])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = [possible(x, y) for x, y in zip(batch["of_x"].to_pylist(), batch["of_y"].to_pylist(), strict=True)]
+            yield batch.filter(pa.array(chosen, pa.bool_())).select(["x", "y"])
+
+    return work
+
+
+def homes(pairs: DataFrame) -> DataFrame:
+    """Where each set of some pairs (x, y) goes to be compared: node, homes. Of two sets, the one with more pairs is the other's home."""
+    degree = pairs.selectExpr("x AS node").unionAll(pairs.selectExpr("y")).groupBy("node").agg(F.count("*").alias("n"))
+    ranked = pairs.join(degree.selectExpr("node AS x", "struct(n, x AS node) AS of_x"), "x").join(degree.selectExpr("node AS y", "struct(n, y AS node) AS of_y"), "y")
+    ends = ranked.select(F.greatest("of_x", "of_y").alias("home"), F.least("of_x", "of_y").getField("node").alias("node"))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.n") / NEIGHBOURS)).cast("int").alias("part")
+    sent = ends.select("node", F.col("home.node").alias("home"), part)
+    return sent.unionAll(sent.select("home", "home", "part").distinct()).groupBy("node").agg(F.collect_list(F.struct("home", "part")).alias("homes"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: node, label. ``links``: x, y."""
     both = stored(links.selectExpr("x AS node", "y AS other").unionAll(links.selectExpr("y", "x")).distinct(), "links")
@@ -189,24 +267,25 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     keys = rows.select("doc_id", "key_a", "key_b")
     sets = stored(rows.select("key_a", "key_b", "text").mapInArrow(ordered_sets(n, percent, counts), SET), "sets")
     one = F.min(F.struct("key_a", "key_b")).alias("text_of")
-    same = sets.where("size > 0").groupBy("set_a", "set_b").agg(one, *(F.first(c).alias(c) for c in ("size", "prefix", "parts")))
+    shared = sets.where("size > 0").mapInArrow(shared_prefixes(marks_of_shared(sets)), f"{SET}, places array<int>")
+    same = shared.groupBy("set_a", "set_b").agg(one, *(F.first(c).alias(c) for c in ("size", "prefix", "places", "parts", "profile")))
     nodes = stored(same.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    grams = nodes.select("node", "size", F.posexplode("prefix").alias("pos", "gram"))
+    grams = nodes.select("node", "size", F.explode(F.arrays_zip("places", "prefix")).alias("at")).select("node", "size", F.col("at.places").alias("pos"), F.col("at.prefix").alias("gram"))
     sharing = Window.partitionBy("gram")
     center = F.min(F.struct("pos", "size", "node")).over(sharing)
     grams = stored(grams.withColumn("sharing", F.count("*").over(sharing)).where("sharing > 1").withColumn("center", center).drop("sharing"), "grams")
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (x, y) that are similar; each pair's sets are compared once."""
-        part = nodes.select("node", F.struct("size", "parts").alias("set"))
+        part = nodes.select("node", F.struct("size", "profile").alias("set"))
         of = lambda x: part.select(F.col("node").alias(x), F.col("set").alias(f"of_{x}"))
-        close = stored(pairs.distinct().join(of("x"), "x").join(of("y"), "y").where(can_overlap("of_x", "of_y", percent)).select("x", "y"), "pairs")
-        wanted = stored(close.select(F.col("x").alias("node")).unionAll(close.select("y")).distinct().join(nodes.select("node", "text_of.*"), "node"), "wanted")
-        texts = perhaps_in(rows, wanted).join(wanted, ["key_a", "key_b"]).dropDuplicates(["node"]).select("node", "text")
-        hashes = stored(texts.mapInArrow(full_sets(n), "node long, hashes binary"), "hashes")
-        of = lambda x: hashes.select(F.col("node").alias(x), F.col("hashes").alias(f"of_{x}"))
-        return stored(close.join(of("x"), "x").join(of("y"), "y").mapInArrow(verified(percent), "x long, y long"), "verified")
+        close = stored(pairs.distinct().join(of("x"), "x").join(of("y"), "y").select("x", "y", "of_x", "of_y").mapInArrow(perhaps_similar(percent), "x long, y long"), "pairs")
+        wanted = stored(homes(close).join(nodes.select("node", "text_of.*"), "node"), "wanted")
+        texts = perhaps_in(rows, wanted).join(wanted, ["key_a", "key_b"]).dropDuplicates(["key_a", "key_b"]).select("node", "homes", "text")
+        hashes = texts.mapInArrow(full_sets(n), "node long, homes array<struct<home:long,part:int>>, hashes binary")
+        sent = hashes.select("node", "hashes", F.explode("homes").alias("to")).select("to.*", "node", "hashes").repartition("home", "part")
+        return stored(sent.sortWithinPartitions("home", "part", F.col("node") != F.col("home")).mapInArrow(verified(percent), "x long, y long"), "verified")
 
     x, y = F.col("x.node"), F.col("y.node")
     met = grams.select(F.struct("node", "size", "pos").alias("x"), F.col("center").alias("y")).where(can_be_similar("x", "y", percent) & (x != y))
