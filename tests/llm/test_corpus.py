@@ -79,6 +79,17 @@ def test_without_repeats(docs, rows):
     same(repeats.without_repeats(docs).collect(), wanted)
 
 
+@pytest.mark.parametrize("most", [300_000, 5])
+def test_words_that_look_alike_are_told_apart(spark, monkeypatch, most):
+    """Made-up names whose hashes agree in many bits, in texts that are alike but for them; their words are nowhere twice in a row."""
+    monkeypatch.setattr(repeats, "PART", most)
+    rest = " ".join(f"w{i}" for i in range(20))
+    names = ["user145708", "user211034", *(f"user{i}" for i in range(3000))]
+    made = [(i, f"{rest} {name} {rest}") for i, name in enumerate(names)]
+    found = repeats.without_repeats(spark.createDataFrame(made, "doc_id long, text string").repartition(3))
+    assert found.where("n_removed > 0").isEmpty()
+
+
 def test_quoted_passage_is_divided(spark, monkeypatch):
     """Made-up documents quote one passage amid words of their own: no task may hold all that is around its edges."""
     most, subtrees = 280, repeats.subtrees

@@ -7,7 +7,8 @@ corpus's suffix tree. The tree is built in parts that fit into memory:
    at equal places, so windows are divided among anchors, about 14 to each, and only anchors that occur more than
    once can own a repeat. A bitmap of fixed size marks these.
 2. Subtrees. The word codes around each marked anchor go to the part of the tree that holds the anchor. There the suffixes are
-   sorted, which lists the subtree's leaves in order; neighbours that agree in ``size`` words hang below one deep node.
+   sorted, which lists the subtree's leaves in order; neighbours that agree in ``size`` words hang below one deep node. Codes
+   are short, so a 64-bit hash of the whole words of each window goes along, and has to agree too.
    An anchor with more suffixes than a part may hold, as at the edges of a passage that many documents quote amid words of their
    own, is divided further: its suffixes are dealt by their whole first ``size`` words and only counted.
 3. The repeated windows return to their documents, whose words they cover.
@@ -31,7 +32,7 @@ from tidemark.llm.words import Words, mix, pieces, powers, runs, text_bytes
 ANCHOR = 8
 #: Suffixes that a part of the tree holds at a time, about. Anchors with more are divided.
 PART = 300_000
-SPAN = "key_a long, key_b long, start long, anchor long, span long, n long, codes binary"
+SPAN = "key_a long, key_b long, start long, anchor long, span long, n long, codes binary, windows binary"
 
 
 def owned_windows(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +65,7 @@ def all_anchors(size: int):
 
 
 def spans(size: int, marked: np.ndarray):
-    """The words of all windows of each marked anchor, as 32-bit codes; ``n`` counts alike ones, at the first of them."""
+    """The words of all windows of each marked anchor, as 16-bit codes, and the windows' hashes; ``n`` counts alike ones, at the first of them."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, size=4 << 20):  # large, to meet many copies
@@ -83,21 +84,28 @@ def spans(size: int, marked: np.ndarray):
             copies = np.zeros(len(span), np.int64)
             copies[first] = n
             sent = np.repeat(copies > 0, length)
-            codes = (hashes >> np.uint64(32)).astype(np.uint32)[(place + np.repeat(start, length))[sent]]
-            ends = np.concatenate([[0], np.cumsum(np.where(copies > 0, 4 * length, 0))]).astype(np.int32)
-            binary = pa.Array.from_buffers(pa.binary(), len(span), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
+            codes = (hashes >> np.uint64(48)).astype(np.uint16)[(place + np.repeat(start, length))[sent]]
+            inside = sent & (place < np.repeat(length - size + 1, length))
+            windows = runs(hashes, size)[(place + np.repeat(start, length))[inside]]
+            binary = []
+            for values, numbers in ((codes, length), (windows, length - size + 1)):
+                ends = np.concatenate([[0], np.cumsum(np.where(copies > 0, values.itemsize * numbers, 0))]).astype(np.int32)
+                binary.append(pa.Array.from_buffers(pa.binary(), len(span), [None, pa.py_buffer(ends), pa.py_buffer(values)]))
             keys = [batch.column(k).take(pa.array(text)) for k in ("key_a", "key_b")]
             numbers = [pa.array(x.view(np.int64)) for x in (start - words.first[text], anchor, span, copies)]
-            yield pa.RecordBatch.from_arrays([*keys, *numbers, binary], [c.split()[0] for c in SPAN.split(", ")])
+            yield pa.RecordBatch.from_arrays([*keys, *numbers, *binary], [c.split()[0] for c in SPAN.split(", ")])
 
     return work
 
 
-def deep_nodes(codes: np.ndarray, begin: np.ndarray, count: np.ndarray, size: int) -> np.ndarray:
-    """Which suffixes share their first ``size`` words with another. Suffixes: ``count`` positions from each ``begin`` in ``codes``."""
+def deep_nodes(codes: np.ndarray, begin: np.ndarray, count: np.ndarray, windows: np.ndarray, size: int) -> np.ndarray:
+    """Which suffixes share their first ``size`` words with another.
+
+    Suffixes: ``count`` positions from each ``begin`` in ``codes``. ``windows`` has the hash of each one's first ``size`` words.
+    """
     at = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
-    suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(codes, size)[at])
-    leaves = np.argsort(suffixes.view(f"V{4 * size}").ravel())
+    suffixes = np.concatenate([np.lib.stride_tricks.sliding_window_view(codes, size)[at], windows.view(np.uint16).reshape(-1, 4)], axis=1)
+    leaves = np.argsort(suffixes.view(f"V{2 * suffixes.shape[1]}").ravel())
     joined = (suffixes[leaves[1:]] == suffixes[leaves[:-1]]).all(axis=1)
     shared = np.zeros(len(at), bool)
     shared[leaves[1:][joined]] = shared[leaves[:-1][joined]] = True
@@ -112,9 +120,11 @@ def subtrees(size: int):
         span, first, same = np.unique(part["span"].to_numpy(), return_index=True, return_inverse=True)
         copies = np.bincount(same, part["n"].to_numpy())
         data, offsets = text_bytes(part["codes"].chunk(0))
-        begin, count = offsets[:-1][first] // 4, np.diff(offsets)[first] // 4 - size + 1
-        shared = deep_nodes(data.view(np.uint32), begin, count, size) | np.repeat(copies > 1, count)
+        begin, count = offsets[:-1][first] // 2, np.diff(offsets)[first] // 2 - size + 1
         of, place = np.repeat(np.arange(len(span)), count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        hashes, offsets = text_bytes(part["windows"].chunk(0))
+        windows = hashes.view(np.uint64)[(offsets[:-1][first] // 8)[of] + place]
+        shared = deep_nodes(data.view(np.uint16), begin, count, windows, size) | np.repeat(copies > 1, count)
         of, place = of[shared], place[shared]
         head = np.flatnonzero((np.diff(place, prepend=-2) != 1) | (np.diff(of, prepend=-1) != 0))
         last = np.append(head[1:], len(place))[: len(head)] - 1
@@ -125,7 +135,7 @@ def subtrees(size: int):
         held, suffixes = [], 0
         for batch in batches:
             held.append(batch)
-            suffixes += text_bytes(batch.column("codes"))[1][-1] // 4 - (size - 1) * len(batch)
+            suffixes += text_bytes(batch.column("codes"))[1][-1] // 2 - (size - 1) * len(batch)
             if suffixes >= PART:
                 part = pa.Table.from_batches(held)
                 anchor = part["anchor"].to_numpy()
@@ -139,19 +149,14 @@ def subtrees(size: int):
     return work
 
 
-def whole_windows(size: int):
-    """Each window of each span with a hash of all its words: anchor, span, low (its first word), window, n."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "codes"):
-            data, offsets = text_bytes(batch.column("codes"))
-            begin, count = offsets[:-1] // 4, np.diff(offsets) // 4 - size + 1
-            of, low = np.repeat(np.arange(len(batch)), count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            window = runs(mix(data.view(np.uint32).astype(np.uint64)), size)[begin[of] + low]
-            anchor, span, n = (batch.column(c).take(pa.array(of)) for c in ("anchor", "span", "n"))
-            yield pa.RecordBatch.from_arrays([anchor, span, pa.array(low), pa.array(window.view(np.int64)), n], ["anchor", "span", "low", "window", "n"])
-
-    return work
+def whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of each span with the hash of all its words: anchor, span, low (its first word), window, n."""
+    for batch in pieces(batches, "windows"):
+        data, offsets = text_bytes(batch.column("windows"))
+        count = np.diff(offsets) // 8
+        of, low = np.repeat(np.arange(len(batch)), count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        anchor, span, n = (batch.column(c).take(pa.array(of)) for c in ("anchor", "span", "n"))
+        yield pa.RecordBatch.from_arrays([anchor, span, pa.array(low), pa.array(data.view(np.int64)), n], ["anchor", "span", "low", "window", "n"])
 
 
 def counted_stretches(spans: DataFrame, size: int) -> DataFrame:
@@ -159,7 +164,7 @@ def counted_stretches(spans: DataFrame, size: int) -> DataFrame:
 
     All windows of a span hold its anchor, so the repeated ones overlap and cover one stretch, from the first to the last.
     """
-    windows = spans.mapInArrow(whole_windows(size), "anchor long, span long, low long, window long, n long")
+    windows = spans.mapInArrow(whole_windows, "anchor long, span long, low long, window long, n long")
     repeated = stored(windows.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").select("anchor", "window"), "windows")
     return windows.join(repeated, ["anchor", "window"]).groupBy("anchor", "span").agg(F.min("low").alias("low"), (F.max("low") + size).alias("high"))
 
@@ -198,7 +203,7 @@ def without_repeats(docs: DataFrame, size: int = 35, mark_bits: int = 26) -> Dat
     marked[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
 
     found = stored(rows.select("text", "key_a", "key_b").mapInArrow(spans(size, marked), SPAN), "spans")
-    different = found.where("n > 0").select("anchor", "span", "n", "codes")
+    different = found.where("n > 0").select("anchor", "span", "n", "codes", "windows")
     # A span has at most size - ANCHOR + 1 suffixes. At most one anchor in PART suffixes is crowded: a short list.
     crowded = stored(different.groupBy("anchor").count().where(F.col("count") * (size - ANCHOR + 1) > PART).select("anchor"), "crowded-anchors")
     divided = not crowded.isEmpty()
