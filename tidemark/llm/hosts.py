@@ -40,12 +40,14 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
 def host_edges(pages: DataFrame) -> DataFrame:
     """Links between hosts with their number of pages: src, dst, weight.
 
-    Besides the links in ``html``, a host and its parent domain count as linked both ways, once, as one owner
-    runs both; so hosts that nobody links to are still reached through their domain.
+    Besides the links in ``html``, a host and its parent domain count as linked both ways, once, if the domain has pages
+    of its own: one owner runs both. Domains without pages may be public suffixes such as ``co.uk``, whose hosts are strangers.
     """
     links = pages.select(F.col("host").alias("src"), F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))).alias("dst"))
     links = links.withColumn("dst", F.translate("dst", UPPER, LOWER)).groupBy("src", "dst").agg(F.count("*").cast("double").alias("weight"))
-    own = pages.select("host").distinct().select(F.col("host").alias("src"), F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("dst"), F.lit(1.0).alias("weight")).where("dst != ''")
+    hosts = pages.select("host").distinct()
+    own = hosts.select(F.col("host").alias("src"), F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("dst"), F.lit(1.0).alias("weight"))
+    own = own.join(hosts.select(F.col("host").alias("dst")), "dst", "left_semi").select("src", "dst", "weight")
     edges = links.unionByName(own).unionByName(own.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     return edges.where("src != '' AND dst != '' AND src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
