@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,6 +178,21 @@ def test_judged_urls(spark):
     assert found[6][2:] == (None, "allow") and found[7] == ("c.com", "", None, "allow")
 
 
+def test_quality_learns_from_all_passages():
+    """A text of 100 passages, made up of one word, is trained on as a whole."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "label": [1.0], "text": ["word " * 64 * 100]})
+    (row,) = next(quality.bags_of(iter([batch]))).to_pylist()
+    assert len(row["bag"]) == 100 * quality.FEATURES * 4
+
+
+def test_neighbours_below_a_public_suffix_are_strangers(spark):
+    """Made-up hosts: a blocked page takes down its own domain's hosts, not those that only share a suffix with it."""
+    urls = ["http://evil.co.uk/bad/", "http://www.evil.co.uk/", "http://shop.co.uk/", "http://news.co.uk/"]
+    pages = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], "page_id long, url string, html string")
+    found = hosts.judged_urls(pages, rules=(("block", "evil.co.uk/bad/"),)).collect()
+    assert {r.host: r.verdict for r in found} == {"evil.co.uk": "block", "www.evil.co.uk": "block", "shop.co.uk": "allow", "news.co.uk": "allow"}
+
+
 def test_distrust_reaches_far_hosts(spark):
     """A made-up chain of hosts, each linking to the next, that ends at a blocked page."""
     chain = [*(f"h{i}.org" for i in range(20)), "bad.net"]

@@ -119,16 +119,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def bags_of(batches: Iterator[pa.RecordBatch], most: int = 64) -> Iterator[pa.RecordBatch]:
-    """Up to ``most`` passages of each labelled document, evenly spaced, as bytes: training data."""
+def bags_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All passages of each labelled document, as bytes: training data."""
     for batch in pieces(batches):
         x, first = passages(batch.column("text"))
-        chosen = [x[np.unique(np.linspace(a, b - 1, min(most, b - a)).astype(int))] for a, b in zip(first[:-1], first[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array([c.tobytes() for c in chosen], pa.binary())], ["doc_id", "label", "bag"])
+        bags = [x[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(bags, pa.binary())], ["doc_id", "label", "bag"])
 
 
 def trained(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> AttentionPooling | None:
-    """A classifier fitted on about ``sample`` labelled documents at most, none of them held out; None without any.
+    """A classifier fitted on the whole texts of about ``sample`` labelled documents at most, none of them held out; None without any.
 
     ``labels``: doc_id, quality. The sample depends on the doc_ids alone. Rows with a null are left out; of labels for
     one doc_id the highest counts.
