@@ -8,7 +8,8 @@
   result as it stands, open windows and bursts included, to a folder of its own there, ``result-TIME``.
 * Jobs named ``...-table`` compute one table over the whole log and write it to ``--output``, a new folder.
 * Jobs named ``ingest-...`` append newly landed lines to the table below ``--output``, its rejected lines included.
-* ``publish-behavior`` and ``topic-ingest`` take the topic's Spark format and options, for
+* ``logs-hourly`` takes a folder of text logs as ``--input`` and keeps an hourly table of them below ``--output``.
+* ``publish-behavior``, ``topic-ingest`` and ``logs-hourly`` take the topic's Spark format and options, for
   example ``--topic-format kafka --topic-option kafka.bootstrap.servers=HOST:PORT``.
 
 A job takes only the parameters that its help names; others are an error.
@@ -21,7 +22,7 @@ import time
 
 from tidemark.functions.time import duration_s
 from tidemark.operators.ingest import ADCLICK, BEHAVIOR, LOGIN
-from tidemark.plans import items, landing, live, marketing, pages, traffic
+from tidemark.plans import hourly, items, landing, live, marketing, pages, traffic
 from tidemark.session import build_session
 from tidemark.sources.topic import Topic
 
@@ -48,13 +49,14 @@ BATCH_JOBS = {
     "marketing-table": (marketing.marketing_by_channel, ("size", "slide")),
 }
 INGEST_JOBS = {"ingest-behavior": BEHAVIOR, "ingest-ad-clicks": ADCLICK, "ingest-logins": LOGIN}
+TOPIC_JOBS = ("publish-behavior", "topic-ingest", "logs-hourly")
 PARAMETERS = {"size": str, "slide": str, "top": int, "cap": int, "lateness": int, "within": int, "delay": int}
 
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
     jobs = p.add_subparsers(dest="job", required=True)
-    for name in (*STREAM_JOBS, *BATCH_JOBS, *INGEST_JOBS, "ingest-access-log", "publish-behavior", "topic-ingest"):
+    for name in (*STREAM_JOBS, *BATCH_JOBS, *INGEST_JOBS, "ingest-access-log", *TOPIC_JOBS):
         job = jobs.add_parser(name)
         job.add_argument("--input", required=True, help="folder of raw logs (or of landed lines)")
         job.add_argument("--output", required=True, help="the job's folder in shared storage")
@@ -64,7 +66,7 @@ def parser() -> argparse.ArgumentParser:
         if name in STREAM_JOBS:
             job.add_argument("--follow", action="store_true", help="keep running on newly landed files")
             job.add_argument("--every", default="10 seconds", help="how often to look for them")
-        if name in ("publish-behavior", "topic-ingest"):
+        if name in TOPIC_JOBS:
             job.add_argument("--topic-format", default="parquet", help="Spark format of the topic")
             job.add_argument("--topic-option", action="append", default=[], metavar="KEY=VALUE", help="option of that format, such as path; may be repeated")
     return p
@@ -73,10 +75,12 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
     spark = build_session(args.master)
-    if args.job in ("publish-behavior", "topic-ingest"):
+    if args.job in TOPIC_JOBS:
         topic = Topic(args.topic_format, dict(option.split("=", 1) for option in args.topic_option))
         if args.job == "publish-behavior":
             landing.publish_behavior_lines(spark, args.input, topic, f"{args.output}/published")
+        elif args.job == "logs-hourly":
+            hourly.landed_logs_hourly(spark, args.input, args.output, topic if args.topic_option else None)
         else:
             landing.ingest_topic(spark, topic, args.output)
     elif args.job in INGEST_JOBS:

@@ -101,14 +101,23 @@ def landed_of(lines: DataFrame, fmt: LineFormat) -> DataFrame:
 
 def rejected_landed_lines(lines: DataFrame) -> DataFrame:
     """Every landed line no format can parse, with reason format/fields/number."""
-    fmt_name = format_of(F.col("file"))
-    parts = F.split(F.col("line"), ",", -1)
+    reason = reason_by_format(format_of(F.col("file")), F.split(F.col("line"), ",", -1))
+    staged = lines.select("file", "line_no", "line", reason.alias("reason"))
+    return staged.where(F.col("reason").isNotNull())
+
+
+def reason_by_format(fmt_name: Column, parts: Column) -> Column:
+    """Why a line of the named format cannot be parsed; null if it can."""
     reason = F.lit("format")
     for fmt in FORMATS.values():
-        # a line of a known format that parses gets a null reason
         reason = F.when(fmt_name == fmt.name, _reason(parts, fmt)).otherwise(reason)
-    staged = lines.select("file", "line_no", "line", reason.alias("reason"))
-    return staged.where(F.col("reason").isNotNull())
+    return reason
+
+
+def field_by_format(fmt_name: Column, parts: Column, name: str) -> Column:
+    """The field that the named format calls ``name``; null if it has none."""
+    found = [F.when(fmt_name == fmt.name, column) for fmt in FORMATS.values() for column, (n, _, _) in zip(_typed(parts, fmt), fmt.columns, strict=True) if n == name]
+    return F.coalesce(*found)
 
 
 def typed_access_lines(lines: DataFrame) -> DataFrame:

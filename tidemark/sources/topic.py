@@ -25,8 +25,9 @@ class Topic:
     options: dict[str, str] = field(default_factory=dict)
 
     def publish(self, values: DataFrame, checkpoint: str) -> None:
-        """Publish the column ``value`` of a stream, as far as it has arrived, as records without key."""
-        records = values.select(F.lit(None).cast("binary").alias("key"), "value")
+        """Publish the column ``value`` of a stream, as far as it has arrived, with its column ``key`` if there is one."""
+        key = F.col("key") if "key" in values.columns else F.lit(None)
+        records = values.select(key.cast("binary").alias("key"), "value")
         (records.writeStream.format(self.format).options(**self.options).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
 
