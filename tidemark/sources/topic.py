@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_SCHEMA = "key BINARY, value STRING"
+PLACED_SCHEMA = f"{RECORD_SCHEMA}, partition INT, offset BIGINT"
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,11 @@ class Topic:
         (records.writeStream.format(self.format).options(**self.options).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader, schema: str = RECORD_SCHEMA) -> DataFrame:
         if self.format != "kafka":  # its records bring their schema
-            reader = reader.schema(RECORD_SCHEMA)
-        return reader.format(self.format).options(**self.options).load().select("key", F.col("value").cast("string").alias("value"))
+            reader = reader.schema(schema)
+        place = ["partition", "offset"] if schema == PLACED_SCHEMA else []
+        return reader.format(self.format).options(**self.options).load().select("key", F.col("value").cast("string").alias("value"), *place)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records present now."""
@@ -43,3 +45,7 @@ class Topic:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as an unbounded stream."""
         return self._load(spark.readStream)
+
+    def placed_stream(self, spark: SparkSession) -> DataFrame:
+        """The same with each record's ``partition`` and ``offset``, which files have to hold as columns."""
+        return self._load(spark.readStream, PLACED_SCHEMA)
