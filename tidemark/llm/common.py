@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,16 @@ def row_key(docs: DataFrame) -> list[Column]:
     return content_key(*(docs[f"`{c}`"] for c in plain))
 
 
+def marked_bits(values: DataFrame, column: str, size: int) -> np.ndarray:
+    """A bitmap of ``size`` bits, in words of 64, with the bit of each value (modulo ``size``) set. Spark builds it in blocks of 4096 bytes."""
+    slot = F.pmod(column, F.lit(size)) + 1
+    blocks = values.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    marked = np.zeros((max(1, size >> 15), 1 << 12), np.uint8)
+    for row in blocks.toLocalIterator():
+        marked[row.block - 1] = np.frombuffer(row.bits, np.uint8)
+    return marked.reshape(-1).view(np.uint64)[: size >> 6]
+
+
 def keep_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """``docs`` with each row as often as ``decisions`` (key_a, key_b, copies) says.
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import content_key, stored, table
+from tidemark.llm.common import content_key, marked_bits, stored, table
 from tidemark.llm.words import Words, mix, pieces, powers, runs, text_bytes
 
 ANCHOR = 8
@@ -196,11 +196,8 @@ def without_repeats(docs: DataFrame, size: int = 35, mark_bits: int = 26) -> Dat
     time and never changes the result.
     """
     rows = docs.select("doc_id", "text", *content_key(docs["doc_id"], docs["text"]))
-    anchor, bit = F.col("anchor"), F.pmod(F.col("anchor"), F.lit(1 << mark_bits))
-    often = rows.select("text").mapInArrow(all_anchors(size), "anchor long").groupBy(anchor).count().where("count > 1")
-    bits = often.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(anchor, 64) AS int))")).alias("bits")).toPandas()
-    marked = np.zeros(1 << mark_bits - 6, np.uint64)
-    marked[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    often = rows.select("text").mapInArrow(all_anchors(size), "anchor long").groupBy("anchor").count().where("count > 1")
+    marked = marked_bits(often, "anchor", 1 << mark_bits)
 
     found = stored(rows.select("text", "key_a", "key_b").mapInArrow(spans(size, marked), SPAN), "spans")
     different = found.where("n > 0").select("anchor", "span", "n", "codes", "windows")

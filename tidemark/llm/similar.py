@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import keep_copies, row_key, stored, table
+from tidemark.llm.common import keep_copies, marked_bits, row_key, stored, table
 from tidemark.llm.words import Words, mix, pieces, runs
 
 #: Counters of the table of n-gram frequencies. N-grams may share one, which only changes their order.
@@ -120,11 +120,7 @@ def marks_of_shared(sets: DataFrame) -> np.ndarray:
     slots = sets.select(F.explode("prefix").alias("gram")).select(F.shiftrightunsigned("gram", LOOSE).alias("slot"))
     often = stored(slots.groupBy("slot").count().where("count > 1").select("slot"), "shared-grams")
     size = min(MOST_MARKS, max(1 << 20, 1 << (16 * often.count()).bit_length()))
-    at, bit = F.shiftright(F.pmod("slot", F.lit(size)), 6).alias("at"), F.expr("shiftleft(1L, cast(pmod(slot, 64) AS int))")
-    bits = often.groupBy(at).agg(F.bit_or(bit).alias("bits")).toPandas()
-    marked = np.zeros(size >> 6, np.uint64)
-    marked[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-    return marked
+    return marked_bits(often, "slot", size)
 
 
 def shared_prefixes(marked: np.ndarray):
