@@ -164,3 +164,13 @@ def test_command_line_passes_parameters(spark, sf0001, tmp_path, monkeypatch):
     assert_same(spark.read.parquet(f"{tmp_path}/job/result-*"), sf0001, traffic.STREAM_PAGE_VIEWS_SQL)
     with pytest.raises(SystemExit):
         parser().parse_args(["page-views", "--input", "a", "--output", "b", "--top", "3"])
+
+
+def test_state_does_not_grow_with_the_overlap_of_windows(spark, tmp_path):
+    """One made-up request lies in 120 windows; the state holds only where its page's count changes."""
+    line = "1.1.1.1 - - 17/05/2025:10:05:03 +0000 GET /a"
+    spark.createDataFrame([(1, line)], "seq long, line string").write.parquet(f"{tmp_path}/access_lines.parquet")
+    assert live.stream_hot_pages(spark, str(tmp_path), root=f"{tmp_path}/ranked").count() == 120
+    assert live.page_window_counts(spark, str(tmp_path), root=f"{tmp_path}/counted").count() == 120
+    for checkpoint in ("ranked/counting", "counted/revising"):
+        assert spark.read.format("statestore").load(f"{tmp_path}/{checkpoint}").count() <= 3

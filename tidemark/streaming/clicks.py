@@ -88,7 +88,7 @@ def cap_clicks(stream: DataFrame, root: str, cap: int = 100, zone_hours: float =
 
     stamped = stamp(stream, root, "ts_s", outputs, first)
     warnings = Parts(spark, f"{root}/warnings", WARNING)
-    tables = {"warnings": warnings, "totals": stamped["totals"]} | ({"counted": Parts(spark, f"{root}/counted", how.counts)} if how else {})
+    tables = {"warnings": warnings, "totals": stamped["totals"]} | ({"counted": Parts(spark, f"{root}/counted", how.points)} if how else {})
     ended = f"{root}/ended-days"
 
     def settle(rows: DataFrame, batch: int) -> None:
