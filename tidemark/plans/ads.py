@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import day_of_s, duration_s, floor_to
 from tidemark.operators import caps
 from tidemark.operators.order import prior_max
-from tidemark.operators.ranking import top_n
-from tidemark.operators.windows import sliding_sum, tumbling_end
+from tidemark.operators.windows import sliding_sum, sliding_top, tumbling_end
 from tidemark.sources.tables import read_log
 
 STORED = ["seq", "user_id", "ad_id", "province", "city", "ts_s"]
@@ -64,8 +63,7 @@ def ad_clicks_by_city(spark: SparkSession, folder: str, cap: int = 100) -> DataF
 def hot_ads(spark: SparkSession, folder: str, size="1 hour", slide="5 minutes", n: int = 5, cap: int = 100) -> DataFrame:
     """Top ``n`` ads by kept clicks in every sliding window, ties by ad id."""
     kept = caps.kept_clicks(ad_clicks(spark, folder), cap).select("ad_id", "ts_s")
-    counts = sliding_sum(kept, "ts_s", ["ad_id"], size, slide)
-    return top_n(counts, ["window_end"], "cnt", ["ad_id"], n).select("window_end", "ad_id", "cnt", "row_num")
+    return sliding_top(kept, "ts_s", ["ad_id"], size, slide, n)
 
 
 def late_ad_clicks(spark: SparkSession, folder: str, size="1 hour", slide="5 seconds", cap: int = 100) -> DataFrame:

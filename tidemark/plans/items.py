@@ -14,7 +14,7 @@ from tidemark.functions.time import day_of_s, duration_s, floor_to, seconds_to_t
 from tidemark.operators.order import prior_max
 from tidemark.operators.ranking import top_n
 from tidemark.operators.reports import ITEM_LABEL, leaderboard
-from tidemark.operators.windows import PaneSpec, sliding_sum
+from tidemark.operators.windows import PaneSpec, sliding_sum, sliding_top
 from tidemark.sources.tables import read_log
 
 
@@ -37,20 +37,18 @@ def item_view_counts(spark: SparkSession, folder: str, size="1 hour", slide="5 m
         "window_start", "window_end", "item_id", "cnt")
 
 
-def rank_in_windows(counts: DataFrame, key: str, n: int) -> DataFrame:
-    return top_n(counts, ["window_end"], "cnt", [key], n).select("window_end", key, "cnt", "row_num")
+def most_viewed(events: DataFrame, key: str, size: str, slide: str, n: int) -> DataFrame:
+    return sliding_top(page_view_rows(events).select(key, "ts_s"), "ts_s", [key], size, slide, n)
 
 
 def hot_items(spark: SparkSession, folder: str, size="1 hour", slide="5 minutes", n: int = 5) -> DataFrame:
     """Top ``n`` items by page views in every sliding window, ties by item id."""
-    counts = item_window_counts(behavior_events(spark, folder), "item_id", size, slide)
-    return rank_in_windows(counts, "item_id", n)
+    return most_viewed(behavior_events(spark, folder), "item_id", size, slide, n)
 
 
 def hot_categories(spark: SparkSession, folder: str, size="1 hour", slide="5 minutes", n: int = 5) -> DataFrame:
     """Top ``n`` item categories by page views in every sliding window."""
-    counts = item_window_counts(behavior_events(spark, folder), "category_id", size, slide)
-    return rank_in_windows(counts, "category_id", n)
+    return most_viewed(behavior_events(spark, folder), "category_id", size, slide, n)
 
 
 def hot_items_report(spark: SparkSession, folder: str, size="1 hour", slide="5 minutes", n: int = 5,
@@ -137,21 +135,16 @@ def with_newest_before(events: DataFrame, time_col: str = "ts_s", out_col: str =
     return prior_max(events, "seq", time_col, out_col)
 
 
-def arrival_item_counts(events: DataFrame, key: str = "item_id", size="1 hour", slide="5 minutes") -> DataFrame:
-    """Item counts per window when time only moves forward in arrival order.
+def hot_items_in_arrival_order(spark: SparkSession, folder: str, size="1 hour", slide="5 minutes",
+                               n: int = 5) -> DataFrame:
+    """Final hot-items ranking per window when time only moves forward in arrival order.
 
     A page view counts in a window ending at ``e`` only if every earlier
     arrival has an event time before ``e``: windows already passed by the
     newest earlier event are closed to it.
     """
-    pv = page_view_rows(with_newest_before(events)).select(key, "ts_s", "newest_before")
-    return sliding_sum(pv, "ts_s", [key], size, slide, min_end=F.col("newest_before") + F.lit(1))
-
-
-def hot_items_in_arrival_order(spark: SparkSession, folder: str, size="1 hour", slide="5 minutes",
-                               n: int = 5) -> DataFrame:
-    """Final hot-items ranking per window with windows closing in arrival order."""
-    return rank_in_windows(arrival_item_counts(behavior_events(spark, folder), "item_id", size, slide), "item_id", n)
+    pv = page_view_rows(with_newest_before(behavior_events(spark, folder))).select("item_id", "ts_s", "newest_before")
+    return sliding_top(pv, "ts_s", ["item_id"], size, slide, n, min_end=F.col("newest_before") + F.lit(1))
 
 
 def late_behavior_events(spark: SparkSession, folder: str, size="1 hour", slide="5 minutes") -> DataFrame:
