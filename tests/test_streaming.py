@@ -84,7 +84,7 @@ def test_late_clicks_continue_an_ended_day(spark, tmp_path):
     assert [tuple(r) for r in warned] == [(1, 100), (2, 150 + 60 + 1 + 150 + 40), (4, seq - 1)]
     # Only the day of the newest click is still in the state.
     left = spark.read.format("statestore").option("stateVarName", "clicks").load(f"{tmp_path}/job/capping")
-    assert [r.user_id for r in left.select("key.*").collect()] == [3]
+    assert [r.user_id for r in left.select(F.explode("value.user_id").alias("user_id")).collect()] == [3]
 
 
 def test_rows_out_of_order_are_refused(spark, sf0001, tmp_path):

@@ -1,6 +1,7 @@
 """The click cap on a stream: at most so many clicks for each user, ad and day, with one warning beyond.
 
-Spark's state counts each key's clicks while its day lasts. A timer at the end of the day moves the count into a table of ended
+Spark's state counts each key's clicks while its day lasts. Keys are dealt into :data:`BUCKETS` for each day, and a bucket's counts
+are read and stored at once. A timer at the end of the day moves them into a table of ended
 days, which is partitioned by day, and frees the state. Later clicks of that day go on from there, however late they
 are, and add to the table. Only the clicks up to the cap and one more of a key leave a micro-batch's map tasks.
 """
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -28,38 +29,54 @@ ENDED = "user_id BIGINT, ad_id BIGINT, n BIGINT, day DATE, batch BIGINT"
 TOTAL = "user_id BIGINT, ad_id BIGINT, day DATE, clicks BIGINT, last_ts_s BIGINT"
 
 
+COLUMNS = [c.split()[0] for c in NUMBERED.split(", ")]
+WHO = ["user_id", "ad_id"]
+#: So many parts of a day's users and ads. A day with a hundred million of them has 100,000 in each.
+BUCKETS = 1024
+
+
+def bucket() -> Column:
+    """The part of the day that a user and ad belong to. Those without a user or an ad have parts of their own, so ids stay whole numbers."""
+    blank = F.col("user_id").isNull().cast("int") + F.col("ad_id").isNull().cast("int") * 2
+    return F.pmod(F.hash(*WHO), F.lit(BUCKETS)) + blank * BUCKETS
+
+
 class DayCount(StatefulProcessor):
-    """How many clicks one user, ad and day have had, up to ``limit``."""
+    """How many clicks each user and ad of one bucket have had on one day, up to ``limit``."""
 
     def __init__(self, limit: int, zone_hours: float):
         self.limit, self.zone_s = limit, int(zone_hours * 3600)
 
     def init(self, handle) -> None:
-        self.handle, self.count = handle, handle.getValueState("clicks", "n BIGINT")
+        self.handle, self.counts = handle, handle.getValueState("clicks", "user_id ARRAY<BIGINT>, ad_id ARRAY<BIGINT>, n ARRAY<BIGINT>")
 
     def day_end_ms(self, day) -> int:
         return ((day - pd.Timestamp(0).date()).days + 1) * 86_400_000 - self.zone_s * 1000
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        clicks = pd.concat(list(rows)).sort_values(["seq", "click_no"])
-        before, end = self.count.get(), self.day_end_ms(key[2])
-        live = before is not None or timerValues.getCurrentWatermarkInMs() < end
-        so_far = before[0] if before else 0
-        clicks["click_no"] = so_far + pd.RangeIndex(1, len(clicks) + 1)
+        clicks = pd.concat(list(rows)).sort_values(["seq", "click_no"], ignore_index=True)
+        stored, end = self.counts.get(), self.day_end_ms(key[0])
+        live = stored is not None or timerValues.getCurrentWatermarkInMs() < end
+        before = pd.DataFrame(dict(zip([*WHO, "n"], stored or ([], [], []), strict=True)), dtype="int64")
+        who = clicks[WHO].fillna(0).astype("int64")
+        clicks["click_no"] = who.merge(before, "left", WHO)["n"].fillna(0).astype("int64") + who.groupby(WHO).cumcount() + 1
         if live:
-            self.count.update((min(so_far + len(clicks), self.limit),))
-            if before is None:
+            after = pd.concat([before, who.assign(n=1)]).groupby(WHO, as_index=False)["n"].sum()
+            self.counts.update((after["user_id"].tolist(), after["ad_id"].tolist(), after["n"].clip(upper=self.limit).tolist()))
+            if stored is None:
                 self.handle.registerTimer(end)
-        clicks = clicks[clicks["click_no"] <= self.limit] if live else clicks
+            clicks = clicks[clicks["click_no"] <= self.limit]
         if len(clicks):
-            yield clicks.assign(counted=live)[[c.split()[0] for c in NUMBERED.split(", ")]]
+            yield clicks.assign(counted=live)[COLUMNS]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        count = self.count.get()
-        if count:
-            self.count.clear()
-            row = dict.fromkeys((c.split()[0] for c in NUMBERED.split(", ")), [None])
-            yield pd.DataFrame(row | {"user_id": [key[0]], "ad_id": [key[1]], "day": [key[2]], "click_no": [count[0]], "counted": [True]})
+        stored = self.counts.get()
+        if stored:
+            self.counts.clear()
+            users, ads, counts = stored
+            blank = key[1] // BUCKETS
+            ended = pd.DataFrame({"user_id": None if blank & 1 else users, "ad_id": None if blank & 2 else ads, "click_no": counts})
+            yield ended.assign(day=key[0], counted=True, **dict.fromkeys(["seq", "province", "ts_s", "newest_before"])).reindex(columns=COLUMNS)
 
     def close(self) -> None:
         pass
@@ -107,7 +124,7 @@ def cap_clicks(stream: DataFrame, root: str, cap: int = 100, zone_hours: float =
         more.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(ended)
         rows.unpersist()
 
-    numbered = stamped["clicks"].stream().withWatermark("newest", "1 millisecond").groupBy(*caps.KEY).transformWithStateInPandas(
+    numbered = stamped["clicks"].stream().withColumn("bucket", bucket()).withWatermark("newest", "1 millisecond").groupBy("day", "bucket").transformWithStateInPandas(
         DayCount(cap + 1, zone_hours), NUMBERED, "Append", "EventTime")
     run_available(numbered, settle, f"{root}/capping")
     return tables
