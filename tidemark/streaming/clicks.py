@@ -31,8 +31,8 @@ TOTAL = "user_id BIGINT, ad_id BIGINT, day DATE, clicks BIGINT, last_ts_s BIGINT
 
 COLUMNS = [c.split()[0] for c in NUMBERED.split(", ")]
 WHO = ["user_id", "ad_id"]
-#: So many parts of a day's users and ads. A day with a hundred million of them has 100,000 in each.
-BUCKETS = 1024
+#: So many parts of a day's users and ads. A day with a hundred million of them has 800,000 in each.
+BUCKETS = 128
 
 
 def bucket() -> Column:
