@@ -174,3 +174,16 @@ def test_state_does_not_grow_with_the_overlap_of_windows(spark, tmp_path):
     assert live.page_window_counts(spark, str(tmp_path), root=f"{tmp_path}/counted").count() == 120
     for checkpoint in ("ranked/counting", "counted/revising"):
         assert spark.read.format("statestore").load(f"{tmp_path}/{checkpoint}").count() <= 3
+
+
+def test_windows_that_ended_among_new_rows_never_enter_the_state(spark, tmp_path):
+    """Made-up requests, one a minute: after each landing only the windows around its edges go on to the state."""
+    stamp = F.date_format(F.timestamp_seconds(F.lit(1_750_000_000) + 60 * F.col("id")), "dd/MM/yyyy:HH:mm:ss")
+    lines = spark.range(600).select(F.col("id").alias("seq"), F.concat(F.lit("1.1.1.1 - - "), stamp, F.lit(" +0000 GET /a")).alias("line"))
+    for part in ("seq < 300", "seq >= 300"):
+        lines.where(part).write.mode("append").parquet(f"{tmp_path}/access_lines.parquet")
+        ranked = live.stream_hot_pages(spark, str(tmp_path), root=f"{tmp_path}/ranked")
+        counted = live.page_window_counts(spark, str(tmp_path), root=f"{tmp_path}/counted")
+    for found, job in ((ranked, "ranked"), (counted, "counted")):
+        assert found.count() == found.select("window_end").distinct().count() == (599 * 60 + 600) // 5
+        assert 0 < spark.read.parquet(f"{tmp_path}/{job}/open").count() < 200
