@@ -12,6 +12,8 @@ from tidemark.plans import ads, items, live, logins, pages, traffic
 from tidemark.sources.tables import read_log, stream_log
 from tidemark.streaming.clicks import cap_clicks
 from tidemark.streaming.logins import all_warnings, watch_logins
+from tidemark.streaming.revisions import Revisions
+from tidemark.streaming.windows import WindowCounts
 
 JOBS = [
     (live.stream_hot_items, "user_behavior", items.STREAM_HOT_ITEMS_SQL),
@@ -187,3 +189,17 @@ def test_windows_that_ended_among_new_rows_never_enter_the_state(spark, tmp_path
     for found, job in ((ranked, "ranked"), (counted, "counted")):
         assert found.count() == found.select("window_end").distinct().count() == (599 * 60 + 600) // 5
         assert 0 < spark.read.parquet(f"{tmp_path}/{job}/open").count() < 200
+
+
+def made_up_requests(spark):
+    """Made-up requests of one page a second, stamped; one of another page comes 30 s late and repeats."""
+    rows = [(i, "/a", 1_750_000_000 + i, 1_750_000_000 + i - 1 if i else None) for i in range(700)]
+    return spark.createDataFrame([*rows, *[(700, "/b", 1_750_000_669, 1_750_000_699)] * 2], "seq long, url string, ts_s long, newest_before long")
+
+
+def test_page_revisions_keep_no_row_for_each_window(spark):
+    how = Revisions(WindowCounts({"url": "STRING"}, "10 minutes", "5 seconds", lateness=60, top=3))
+    counted = how.counted(made_up_requests(spark))["counted"]
+    # A request changes a count at most three times. The late page's windows ending at 670, 675 .. 695 s were printed before it came.
+    assert counted.where("late_seq IS NULL").count() <= 3 * 702
+    assert counted.where("late_seq IS NOT NULL").count() == 6
