@@ -203,3 +203,11 @@ def test_page_revisions_keep_no_row_for_each_window(spark):
     # A request changes a count at most three times. The late page's windows ending at 670, 675 .. 695 s were printed before it came.
     assert counted.where("late_seq IS NULL").count() <= 3 * 702
     assert counted.where("late_seq IS NOT NULL").count() == 6
+
+
+def test_page_revisions_of_a_late_request(spark):
+    how = Revisions(WindowCounts({"url": "STRING"}, "10 minutes", "5 seconds", lateness=60, top=3))
+    parts = how.counted(made_up_requests(spark))
+    found = how.rankings(parts["counted"], parts["rises"]).where("window_end = timestamp_seconds(1750000690)").orderBy("seq", "row_num")
+    # The window ended at 690 s: printed a second later, and again with the late requests.
+    assert [tuple(r)[:1] + tuple(r)[2:] for r in found.collect()] == [(691, "/a", 600, 1), (700, "/a", 600, 1), (700, "/b", 2, 2)]
