@@ -1,5 +1,8 @@
 """Rankings per sliding window leave out keys that cannot rank before windows are expanded."""
 
+from pyspark.sql import functions as F
+
+from tidemark.operators.histories import latest_value
 from tidemark.operators.windows import PaneSpec, change_points, leading_stretches, pane_partials, sliding_sum, sliding_top, stretches
 from tidemark.operators.ranking import top_n
 
@@ -15,3 +18,12 @@ def test_seldom_seen_keys_are_left_out_before_ranking(spark):
         wanted = top_n(sliding_sum(rows, "t", ["key"], "1 hour", "5 minutes"), ["window_end"], "cnt", ["key"], n).drop("window_start")
         found = sliding_top(rows, "t", ["key"], "1 hour", "5 minutes", n).select(*wanted.columns)
         assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
+
+
+def test_histories_are_found_without_a_join(spark):
+    """Made-up rows of one user and of none, days apart, so that values are handed over between spans."""
+    rows = spark.createDataFrame([(u, t, v) for u in (1, None) for t, v in ((0, 5), (1, None), (90_000, None), (400_000, 7), (400_001, None))], "user long, t long, v long")
+    found = latest_value(rows, ["user"], "t", F.col("v"), "last")
+    assert sorted((r.t, r.last) for r in found.where("user IS NULL").collect()) == [(0, None), (1, 5), (90_000, 5), (400_000, 5), (400_001, 7)]
+    assert found.where("user = 1").count() == 5
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()

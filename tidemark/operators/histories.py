@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.order import join_null_safe
-
 
 def latest_value(df: DataFrame, keys: list[str], time_col: str, value: Column, out_col: str, ties: tuple[str, ...] = (),
                  span: int = 3600, inclusive: bool = False) -> DataFrame:
@@ -25,11 +23,8 @@ def latest_value(df: DataFrame, keys: list[str], time_col: str, value: Column, o
     ends = staged.groupBy(*keys, "_span").agg(
         F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_end"))
     earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(*keys, "_span", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
-    so_far = Window.partitionBy(*keys, "_span").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    scanned = staged.withColumn("_inside", F.last("_value", ignorenulls=True).over(so_far))
-    return (
-        join_null_safe(scanned, carried, [*keys, "_span"])
-        .withColumn(out_col, F.coalesce("_inside", "_carried"))
-        .drop("_value", "_span", "_inside", "_carried")
-    )
+    carried = ends.select(*keys, "_span", F.last("_end", ignorenulls=True).over(earlier).alias("_value")).where("_value IS NOT NULL")
+    # What earlier spans end with stands before a span's own rows, so one scan finds both, and the rows are shuffled once.
+    rows = staged.withColumn("_own", F.lit(True)).unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "_span").orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    return rows.withColumn(out_col, F.last("_value", ignorenulls=True).over(so_far)).where("_own").drop("_value", "_span", "_own")

@@ -14,11 +14,12 @@ from tidemark.plans.items import behavior_events, page_view_rows
 def user_sessions(spark: SparkSession, folder: str, gap_s: int = 1800) -> DataFrame:
     """Visits of each user: rows at most ``gap_s`` seconds apart, with their views, purchases and items."""
     events = behavior_events(spark, folder).select("user_id", "item_id", "behavior", "ts_s")
-    timed = latest_value(events, ["user_id"], "ts_s", F.col("ts_s"), "_previous")
+    # Most users do little in an hour, so days hand over far fewer ends than hours would.
+    timed = latest_value(events, ["user_id"], "ts_s", F.col("ts_s"), "_previous", span=86_400)
     opens = F.col("_previous").isNull() | (F.col("ts_s") - F.col("_previous") > gap_s)
     # Of rows at the same second the one that opens the visit comes first, so all of them join it.
     timed = timed.withColumn("_follows", ~opens)
-    visits = latest_value(timed, ["user_id"], "ts_s", F.when(~F.col("_follows"), F.col("ts_s")), "_start", ties=("_follows",), inclusive=True)
+    visits = latest_value(timed, ["user_id"], "ts_s", F.when(~F.col("_follows"), F.col("ts_s")), "_start", ties=("_follows",), span=86_400, inclusive=True)
     return visits.groupBy("user_id", "_start").agg(
         F.max("ts_s").alias("_end"),
         F.count("*").alias("events"),
