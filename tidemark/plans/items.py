@@ -156,23 +156,40 @@ def late_behavior_events(spark: SparkSession, folder: str, size="1 hour", slide=
         "seq", "user_id", "item_id", "ts_s", (F.col("newest_before") - F.col("ts_s")).alias("behind_s"))
 
 # The hot-items ranking as one SQL statement over a named view of behaviour
-# events with an event-time column ``ts``. Views are counted per pane first, so that
-# only these counts, not the events, are spread over the windows.
+# events with an event-time column ``ts``. Views are counted per pane first. An item's count changes
+# where a pane enters a window and where it leaves it, so a running sum gives the counts. An item has at least the views of any of
+# a window's panes there, so only items that reach the pane's n-th highest count are ranked.
 HOT_ITEMS_STATEMENT = """
+WITH panes AS (
+  SELECT item_id, window(ts, '{pane_s} seconds').start AS pane, count(*) AS views
+  FROM {view}
+  WHERE behavior = 'pv'
+  GROUP BY item_id, window(ts, '{pane_s} seconds')
+), bounds AS (
+  SELECT window(pane, '{size}', '{slide}').end AS window_end, max(views) AS least
+  FROM (SELECT pane, views, row_number() OVER (PARTITION BY pane ORDER BY views DESC) AS place FROM panes)
+  WHERE place = {n}
+  GROUP BY window(pane, '{size}', '{slide}')
+), changes AS (
+  SELECT item_id, change.at, change.views
+  FROM (SELECT * FROM panes DISTRIBUTE BY item_id) LATERAL VIEW explode(array(
+    named_struct('at', pane, 'views', views),
+    named_struct('at', pane + INTERVAL {size}, 'views', -views))) AS change
+), counts AS (
+  SELECT item_id, at, sum(views) OVER (PARTITION BY item_id ORDER BY at) AS cnt,
+         lead(at) OVER (PARTITION BY item_id ORDER BY at) AS until
+  FROM changes
+), windows AS (
+  SELECT item_id, cnt, explode(sequence(at + INTERVAL {pane_s} seconds, until, INTERVAL {pane_s} seconds)) AS window_end
+  FROM counts
+  WHERE cnt > 0 AND until > at
+)
 SELECT item_id, window_end, cnt, row_num
 FROM (
   SELECT item_id, window_end, cnt,
          row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
-  FROM (
-    SELECT item_id, window(pane, '{size}', '{slide}').end AS window_end, sum(views) AS cnt
-    FROM (
-      SELECT item_id, window(ts, '{pane_s} seconds').start AS pane, count(*) AS views
-      FROM {view}
-      WHERE behavior = 'pv'
-      GROUP BY item_id, window(ts, '{pane_s} seconds')
-    )
-    GROUP BY item_id, window(pane, '{size}', '{slide}')
-  )
+  FROM windows LEFT JOIN bounds USING (window_end)
+  WHERE cnt >= coalesce(least, 0) AND pmod(unix_seconds(window_end) - {size_s}, {slide_s}) = 0
 )
 WHERE row_num <= {n}
 """
@@ -189,7 +206,8 @@ def hot_items_sql(spark: SparkSession, folder: str, size="1 hour", slide="5 minu
                   view: str = "behavior_events") -> DataFrame:
     """The hot-items ranking stated as SQL over a registered view."""
     register_behavior_view(behavior_events(spark, folder), view)
-    return spark.sql(HOT_ITEMS_STATEMENT.format(pane_s=PaneSpec(size, slide).width, size=size, slide=slide, n=n, view=view))
+    spec = PaneSpec(size, slide)
+    return spark.sql(HOT_ITEMS_STATEMENT.format(pane_s=spec.width, size=size, slide=slide, size_s=spec.size_u, slide_s=spec.slide_u, n=n, view=view))
 
 
 # DuckDB statements over the raw tables (registered as views under their
