@@ -25,6 +25,8 @@ def latest_value(df: DataFrame, keys: list[str], time_col: str, value: Column, o
     earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select(*keys, "_span", F.last("_end", ignorenulls=True).over(earlier).alias("_value")).where("_value IS NOT NULL")
     # What earlier spans end with stands before a span's own rows, so one scan finds both, and the rows are shuffled once.
-    rows = staged.withColumn("_own", F.lit(True)).unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+    known = {*keys, "_span", "_value"}
+    handed = carried.select(*(F.col(c) if c in known else F.lit(None).alias(c) for c in staged.columns), F.lit(False).alias("_own"))
+    rows = staged.select("*", F.lit(True).alias("_own")).union(handed)
     so_far = Window.partitionBy(*keys, "_span").orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     return rows.withColumn(out_col, F.last("_value", ignorenulls=True).over(so_far)).where("_own").drop("_value", "_span", "_own")
