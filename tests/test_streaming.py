@@ -10,6 +10,7 @@ from tests.oracle import assert_same
 from tidemark.cli import main, parser
 from tidemark.plans import ads, items, live, logins, pages, traffic
 from tidemark.sources.tables import read_log, stream_log
+from tidemark.streaming.arrivals import stamp
 from tidemark.streaming.clicks import cap_clicks
 from tidemark.streaming.logins import all_warnings, watch_logins
 from tidemark.streaming.revisions import Revisions
@@ -89,6 +90,22 @@ def test_late_clicks_continue_an_ended_day(spark, tmp_path):
     assert [r.user_id for r in left.select(F.explode("value.user_id").alias("user_id")).collect()] == [3]
 
 
+def test_arrived_rows_are_parsed_once(spark, tmp_path):
+    """Made-up rows with a parser that counts them: parsing may not run again for each thing that is read from the rows."""
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def parse(value):
+        parsed.add(1)
+        return value
+
+    spark.range(100).select(F.col("id").alias("seq"), F.col("id").alias("ts_s")).write.parquet(f"{tmp_path}/rows")
+    rows = spark.readStream.schema("seq long, ts_s long").parquet(f"{tmp_path}/rows").withColumn("ts_s", parse("ts_s"))
+    found = stamp(rows, f"{tmp_path}/job", "ts_s", {"out": "seq long, newest_before long"}, lambda r: {"out": r.select("seq", "newest_before")})
+    assert found["out"].read().where("newest_before = seq - 1").count() == 99
+    assert parsed.value == 100
+
+
 def test_rows_out_of_order_are_refused(spark, sf0001, tmp_path):
     log = Landing(read_log(spark, sf0001, "user_behavior"), "user_behavior", tmp_path / "in")
     log.land(1)
