@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import day_of_s, seconds_to_ts
 from tidemark.operators.histories import latest_value
-from tidemark.operators.ranking import top_n
 from tidemark.plans.items import behavior_events, page_view_rows
 
+#: Pairs are written out for hours with up to so many items.
+FEW = 32
+
 
 def user_sessions(spark: SparkSession, folder: str, gap_s: int = 1800) -> DataFrame:
     """Visits of each user: rows at most ``gap_s`` seconds apart, with their views, purchases and items."""
@@ -48,16 +52,52 @@ def view_to_purchase_daily(spark: SparkSession, folder: str) -> DataFrame:
 def items_viewed_together(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """For each item the ``n`` others that most users viewed within the same hour.
 
-    Each pair of items of a user's hour is counted from one side only and mirrored after
-    counting, which halves the joined rows.
+    The pairs of an hour grow with the square of its items, so only those of hours with up to :data:`FEW` items are
+    written out and counted, each from one side and then mirrored. Fuller hours stay lists, which go to each block of items that
+    they touch, and are counted there item by item.
     """
-    views = page_view_rows(behavior_events(spark, folder)).select("user_id", F.floor(F.col("ts_s") / 3600).alias("hour"), "item_id").distinct()
-    others = views.withColumnRenamed("item_id", "other_item_id")
-    pairs = views.join(others, ["user_id", "hour"]).where("item_id < other_item_id").groupBy("item_id", "other_item_id").agg(F.count("*").alias("together"))
+    events = behavior_events(spark, folder)
+    hours = page_view_rows(events).where("user_id IS NOT NULL").groupBy("user_id", F.floor(F.col("ts_s") / 3600).alias("hour")).agg(F.collect_set("item_id").alias("items"))
+    pairs = hours.where(F.size("items") <= FEW).select(F.explode("items").alias("item_id"), "items").select("item_id", F.explode("items").alias("other_item_id"))
+    pairs = pairs.where("item_id < other_item_id").groupBy("item_id", "other_item_id").agg(F.count("*").alias("together"))
     mirrored = pairs.select("together", F.explode(F.array(
         F.struct("item_id", "other_item_id"),
         F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")))).alias("p")).select("p.*", "together")
-    return top_n(mirrored, ["item_id"], "together", ["other_item_id"], n).select("item_id", "other_item_id", "together", "row_num")
+    # A block has the items of about a million rows. An odd number spreads ids with a common even step, too.
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), events.count() >> 20) | 1
+    block = lambda item: F.pmod(item, F.lit(blocks))
+    full = hours.where(F.size("items") > FEW).select("items", F.explode(F.array_distinct(F.transform("items", block))).alias("block"))
+    few = mirrored.withColumn("block", block(F.col("item_id")))
+    return few.groupBy("block").cogroup(full.groupBy("block")).applyInPandas(
+        lambda key, few, full: leading_partners(few, [*full["items"]], key[0], blocks, n), "item_id BIGINT, other_item_id BIGINT, together BIGINT, row_num INT")
+
+
+def leading_partners(pairs: pd.DataFrame, hours: list[np.ndarray], block: int, blocks: int, n: int) -> pd.DataFrame:
+    """The ``n`` leading partners of each item of one block, from counted ``pairs`` and the item lists of full ``hours``."""
+    columns, found = ["item_id", "other_item_id", "together"], []
+    pairs = pairs[columns].sort_values("item_id", ignore_index=True)
+    own = [h[h % blocks == block] for h in hours]
+    items, at = np.concatenate([np.empty(0, "int64"), *own]), np.repeat(np.arange(len(own)), [len(x) for x in own])
+    order = np.argsort(items, kind="stable")
+    items, starts = np.unique(items[order], return_index=True)
+    low, high = (np.searchsorted(pairs["item_id"], items, side) for side in ("left", "right"))
+    others, counts = pairs["other_item_id"].to_numpy(), pairs["together"].to_numpy()
+    for item, visits, a, b in zip(items, np.split(at[order], starts)[1:], low, high, strict=True):
+        partners, together = np.unique(np.concatenate([hours[i] for i in visits]), return_counts=True)
+        together[np.searchsorted(partners, item)] = 0
+        if a < b:
+            partners, where = np.unique(np.concatenate([partners, others[a:b]]), return_inverse=True)
+            together = np.bincount(where, np.concatenate([together, counts[a:b]])).astype("int64")
+        if len(partners) > n:
+            high_enough = together >= np.partition(together, -n)[-n]
+            partners, together = partners[high_enough], together[high_enough]
+        best = np.argsort(-together, kind="stable")[:n]
+        found.append(np.stack([np.full(len(best), item), partners[best], together[best]], axis=1))
+    rest = pairs[~pairs["item_id"].isin(items)]
+    full = pd.DataFrame(np.concatenate([np.empty((0, 3), "int64"), *found]), columns=columns)
+    ranked = pd.concat([rest, full]).query("together > 0").sort_values(["item_id", "together", "other_item_id"], ascending=[True, False, True])
+    ranked["row_num"] = ranked.groupby("item_id").cumcount() + 1
+    return ranked[ranked["row_num"] <= n]
 
 
 # DuckDB statements stating each query's expected result.
