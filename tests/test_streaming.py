@@ -132,6 +132,16 @@ def test_hot_items_changelog_folds_to_ranking(spark, sf0001, tmp_path):
     assert_same(net.where("net = 1").drop("net"), sf0001, items.HOT_ITEMS_SQL)
 
 
+def test_hot_items_changelog_stores_views_by_pane(spark, tmp_path):
+    """One made-up view lies in 12 windows and is stored once; a later view changes those windows' rankings alone."""
+    for seq, at in enumerate([1_750_000_000, 1_750_001_800]):
+        spark.createDataFrame([(seq, 1, 7, 1, "pv", at)], "seq long, user_id long, item_id long, category_id int, behavior string, ts_s long").write.mode("append").parquet(f"{tmp_path}/user_behavior.parquet")
+        changes = live.hot_items_changelog(spark, str(tmp_path), root=f"{tmp_path}/job")
+    assert spark.read.parquet(f"{tmp_path}/job/counted").count() == 2
+    # Half an hour apart, they share six windows, whose count grows from 1 to 2.
+    assert sorted(map(tuple, changes.groupBy("batch", "op", "cnt").count().collect())) == [(0, "+", 1, 12), (1, "+", 1, 6), (1, "+", 2, 6), (1, "-", 1, 6)]
+
+
 def plain_page_changes(requests, size=600, slide=5, lateness=60, n=3):
     """The changes of each window's ranking, one arrival after the other. ``requests``: seq, url or None, event time; in order."""
     newest, counts, published, found = None, {}, {}, []

@@ -1,7 +1,7 @@
 """Rankings per window that change while rows arrive, as additions and retractions.
 
-Counts only grow. So a key enters a window's ranking only when its own count grows, and the ranking after a micro-batch lies within
-the ranking before and the highest of the counts that grew. Spark's state holds every count and, for each window, its ranking alone.
+Counts are stored per pane, the step by which windows move, so a row is stored once however many windows it lies in. A micro-batch
+ranks only the windows that its rows lie in, from the stored counts of their panes. Spark's state holds each window's ranking alone.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
-from tidemark.operators.ranking import top_n
-from tidemark.operators.windows import sliding_sum
+from tidemark.operators.windows import PaneSpec, change_points, pane_partials, top_of_points
 from tidemark.streaming.arrivals import Parts, run_available
 
 
@@ -52,14 +51,24 @@ def ranking_changes(stream: DataFrame, root: str, key: str, kind: str, size: str
     Returns all changes so far, with the micro-batch that made them: ``op`` is ``-`` for a row that left and ``+`` for one that
     entered. Every row counts however late, so applying all changes in order gives the ranking of all rows.
     """
-    spark = stream.sparkSession
+    spark, spec = stream.sparkSession, PaneSpec(size, slide)
     schema = f"window_end TIMESTAMP, {key} {kind}, cnt BIGINT"
-    counted, grown = (Parts(spark, f"{root}/{name}", schema) for name in ("counted", "grown"))
+    counted, grown = Parts(spark, f"{root}/counted", f"pane BIGINT, {key} {kind}, cnt BIGINT"), Parts(spark, f"{root}/grown", schema)
     changes = Parts(spark, f"{root}/changes", f"op STRING, {schema}, row_num INT")
-    chosen = select(stream).select(key, "ts_s")
-    run_available(chosen, lambda rows, batch: counted.write(sliding_sum(rows, "ts_s", [key], size, slide).drop("window_start"), batch), f"{root}/arrived")
-    totals = counted.stream().groupBy("window_end", key).agg(F.sum("cnt").alias("cnt"))
-    run_available(totals, lambda rows, batch: grown.write(top_n(rows, ["window_end"], "cnt", [key], n).drop("row_num"), batch), f"{root}/counting", "update")
+
+    def count(rows: DataFrame, batch: int) -> None:
+        pane = F.floor(F.col("ts_s") / spec.width).cast("bigint")
+        counted.write(rows.groupBy(pane.alias("pane"), key).agg(F.count(F.lit(1)).alias("cnt")), batch)
+        reached = counted.part(batch).select("pane").distinct()  # a row for each step of time
+        around = lambda last: F.broadcast(reached.select(F.explode(F.sequence(F.col("pane") - spec.k + 1, last)).alias("pane")).distinct())
+        needed = counted.read().where(F.col("batch") <= batch).join(around(F.col("pane") + spec.k - 1), "pane", "left_semi")
+        panes = pane_partials(needed.select(key, "cnt", (F.col("pane") * spec.width).alias("ts_s")), "ts_s", [key], spec, {"cnt": F.sum("cnt")})
+        ranked = top_of_points(change_points(panes, [key], spec, ["cnt"]), [key], spec, n)
+        # The other windows around have only a part of their panes here.
+        ends = around(F.col("pane")).select(spec.to_ts(F.col("pane") * spec.width + spec.size_u).alias("window_end"))
+        grown.write(ranked.join(ends, "window_end", "left_semi").drop("row_num"), batch)
+
+    run_available(select(stream).select(key, "ts_s"), count, f"{root}/arrived")
     ranked = grown.stream().groupBy("window_end").transformWithStateInPandas(Ranking(key, kind, n), changes.schema, "Update", "None")
     run_available(ranked, changes.write, f"{root}/ranking", "update")
     return changes
