@@ -4,12 +4,14 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tidemark.cli import main, parser
 from tidemark.plans import ads, items, live, logins, pages, traffic
 from tidemark.sources.tables import read_log, stream_log
+from tidemark.streaming import clicks
 from tidemark.streaming.arrivals import stamp
 from tidemark.streaming.clicks import cap_clicks
 from tidemark.streaming.logins import all_warnings, watch_logins
@@ -90,6 +92,23 @@ def test_late_clicks_continue_an_ended_day(spark, tmp_path):
     assert [r.user_id for r in left.select(F.explode("value.user_id").alias("user_id")).collect()] == [3]
 
 
+def test_clicks_are_numbered_once(spark, tmp_path, monkeypatch):
+    """Made-up clicks of one user, on executors that lose all cached rows: the day's state may not be asked again for what it has numbered."""
+    calls = spark.sparkContext.accumulator(0)
+
+    class Counted(clicks.DayCount):
+        def handleInputRows(self, key, rows, timerValues):
+            calls.add(1)
+            yield from super().handleInputRows(key, rows, timerValues)
+
+    monkeypatch.setattr(clicks, "DayCount", Counted)
+    monkeypatch.setattr(DataFrame, "persist", lambda rows, *level: rows)
+    spark.createDataFrame([(i, 1, 1, "x", "y", 1_750_000_000 + i) for i in range(5)], CLICKS).write.parquet(f"{tmp_path}/ad_clicks.parquet")
+    tables = cap_clicks(stream_log(spark, str(tmp_path), "ad_clicks", 1000), f"{tmp_path}/job", cap=3)
+    assert [r.seq for r in tables["warnings"].read().collect()] == [3]
+    assert calls.value == 1
+
+
 def test_arrived_rows_are_parsed_once(spark, tmp_path):
     """Made-up rows with a parser that counts them: parsing may not run again for each thing that is read from the rows."""
     parsed = spark.sparkContext.accumulator(0)

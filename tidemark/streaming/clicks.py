@@ -106,10 +106,11 @@ def cap_clicks(stream: DataFrame, root: str, cap: int = 100, zone_hours: float =
     stamped = stamp(stream, root, "ts_s", outputs, first)
     warnings = Parts(spark, f"{root}/warnings", WARNING)
     tables = {"warnings": warnings, "totals": stamped["totals"]} | ({"counted": Parts(spark, f"{root}/counted", how.points)} if how else {})
-    ended = f"{root}/ended-days"
+    ended, stored = f"{root}/ended-days", Parts(spark, f"{root}/numbered", NUMBERED)
 
     def settle(rows: DataFrame, batch: int) -> None:
-        rows = rows.persist()  # used four times, and computed from the state once
+        stored.write(rows, batch)  # used four times; lost cached rows would count on a state that has already moved on
+        rows = stored.part(batch)
         late = rows.where("seq IS NOT NULL AND NOT counted")
         days = F.broadcast(late.select("day").distinct())
         before = ended_days(spark, ended).where(F.col("batch") < batch).join(days, "day", "left_semi").groupBy(*caps.KEY).agg(F.sum("n").alias("n"))
@@ -122,7 +123,6 @@ def cap_clicks(stream: DataFrame, root: str, cap: int = 100, zone_hours: float =
         counts = rows.where("seq IS NULL").select(*caps.KEY, F.col("click_no").alias("n"))
         more = counts.unionByName(late.groupBy(*caps.KEY).agg(F.count(F.lit(1)).alias("n"))).withColumn("batch", F.lit(batch).cast("bigint"))
         more.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(ended)
-        rows.unpersist()
 
     numbered = stamped["clicks"].stream().withColumn("bucket", bucket()).withWatermark("newest", "1 millisecond").groupBy("day", "bucket").transformWithStateInPandas(
         DayCount(cap + 1, zone_hours), NUMBERED, "Append", "EventTime")
