@@ -68,6 +68,18 @@ def test_login_warnings_equal_the_batch_rule(spark, data_dir, tmp_path, sample):
     assert given[2] and {*given[0]} <= {*given[1]} <= {*given[2]}
 
 
+def test_open_bursts_are_stored_together(spark, tmp_path):
+    """Made-up logins: 600 users fail twice at the same time; only a later login of someone else closes their bursts."""
+    first, schema = 1_750_000_000, "seq long, user_id long, ip string, event_type string, ts_s long"
+    for rows in [(i, i // 2, "a", "fail", first) for i in range(1200)], [(1200, 9999, "a", "success", first + 10)]:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/logins.parquet")
+        done = watch_logins(stream_log(spark, str(tmp_path), "logins", 1000), f"{tmp_path}/job")
+        given = done.read().count()
+        kept = spark.read.format("statestore").option("stateVarName", "open").load(f"{tmp_path}/job/watching").count()
+        assert all_warnings(done, f"{tmp_path}/job").where("fail_count = 2").count() == 600
+        assert (given == 0 and 0 < kept < 300) if len(rows) > 1 else (given == 600 and kept == 0)
+
+
 def test_warnings_and_late_requests_are_stored_beside_the_counts(spark, sf0001, tmp_path):
     assert_same(live.watch_clicks(spark, sf0001, str(tmp_path / "clicks"))[1], sf0001, ads.AD_BLACKLIST_WARNINGS_SQL)
     assert_same(live.watch_pages(spark, sf0001, str(tmp_path / "pages"))[1], sf0001, pages.LATE_PAGE_EVENTS_SQL)
