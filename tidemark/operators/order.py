@@ -110,16 +110,15 @@ def number_within(
     each (key, bucket) group, which holds at most ``width`` order values.
     """
     w = _bucket_width(df, order_col, width)
-    staged = df.withColumn("_bkt", F.floor(F.col(order_col) / F.lit(w)).cast("bigint"))
-    sizes = staged.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        *keys, "_bkt",
-        (F.sum("_size").over(Window.partitionBy(*keys).orderBy("_bkt")) - F.col("_size")).alias("_offset"),
-    )
-    local = Window.partitionBy(*keys, "_bkt").orderBy(order_col)
+    # Structs are equal where the same fields are null, so numbering and join share one shuffle of the rows.
+    staged = df.withColumn("_key", F.struct(*keys, F.floor(F.col(order_col) / F.lit(w)).cast("bigint").alias("_bkt")))
+    sizes = staged.groupBy("_key").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*(F.col("_key").getField(k) for k in keys)).orderBy("_key._bkt")
+    offsets = sizes.select("_key", (F.sum("_size").over(earlier) - F.col("_size")).alias("_offset"))
+    local = Window.partitionBy("_key").orderBy(order_col)
     numbered = staged.withColumn("_local", F.row_number().over(local))
     return (
-        join_null_safe(numbered, offsets, [*keys, "_bkt"])
+        numbered.join(offsets, "_key")
         .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_bkt", "_local", "_offset")
+        .select(*keys, *(c for c in df.columns if c not in keys), out_col)
     )
